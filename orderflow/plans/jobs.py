@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.plans import checks, dashboard
+from orderflow.plans import checks, dashboard, loading, promotion
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,13 @@ JOBS: dict[str, Job] = {
     "ingestion_summary": checks.ingestion_summary,
     "validation_report": checks.validation_report,
     "report_write": checks.report_write,
+    "load_customers": loading.load_customers,
+    "load_inventory": loading.load_inventory,
+    "clean_orders": loading.clean_orders,
+    "batch_upsert": loading.batch_upsert,
+    "promotion_rejects": promotion.promotion_rejects,
+    "promote_flat_payloads": promotion.promote_flat_payloads,
+    "topic_to_orders": promotion.topic_to_orders,
+    "message_rejects": promotion.message_rejects,
+    "envelope_check": promotion.envelope_check,
 }

@@ -8,6 +8,7 @@ and Catalyst can prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schemas import TABLES
@@ -47,3 +48,13 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
+
+
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_row``: where each row sits in the stored files.
+
+    Ordering by ``(_file, _row)`` follows the files' own row order, which is
+    what "the row appearing last in the file" refers to.
+    """
+    return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.row_index").alias("_row"))
