@@ -103,6 +103,8 @@ def decode_messages(messages: DataFrame, arrival: Column | None = None) -> DataF
         .when(~J.is_object(v), F.lit(REASON_NOT_OBJECT))
     )
     event_type = F.coalesce(J.as_text(v, "$.event_type"), F.lit(EVENT_UNKNOWN))
+    sent_at = (F.col("timestamp").cast("timestamp_ntz") if "timestamp" in messages.columns
+               else F.lit(None).cast("timestamp_ntz"))
     return stage.select(
         *messages.columns,
         reason.alias("reason"),
@@ -110,13 +112,14 @@ def decode_messages(messages: DataFrame, arrival: Column | None = None) -> DataF
         event_type.alias("event_type"),
         J.parse(_with_order_member(F.col("_text"), v)).alias("payload"),
         arrival.alias("created_at"),
+        sent_at.alias("sent_at"),
     )
 
 
 def raw_events(decoded: DataFrame) -> DataFrame:
-    """Accepted messages as raw rows: position, event id, type, payload, arrival."""
+    """Accepted messages as raw rows: position, event id, type, payload, arrival and send time."""
     return decoded.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "event_id", "event_type", "payload", "created_at")
+        "topic", "partition", "offset", "event_id", "event_type", "payload", "created_at", "sent_at")
 
 
 def message_rejects(decoded: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import jsonpaths as J
 from orderflow.functions.timefmt import hours_before
 from orderflow.operators.analytics import REVENUE_TYPE, line_total
+from orderflow.operators.events import payload_variant
 
 PASS, WARN, FAIL, ERROR = "PASS", "WARN", "FAIL", "ERROR"
 
@@ -288,3 +289,33 @@ def status_column(statuses: Column) -> Column:
     """Column form of ``overall_status`` over an array of statuses."""
     bad = F.exists(statuses, lambda s: s.isin(FAIL, ERROR))
     return F.when(bad, FAIL).otherwise(PASS)
+
+
+def raw_order_id(raw: DataFrame) -> Column:
+    """Order id carried by a raw event: ``order.id`` of an envelope, ``id`` of a
+    bare order, as an integer; NULL when it does not convert."""
+    v = payload_variant(raw)
+    return F.when(J.member(v, "$.order").isNull(), J.as_long(v, "$.id")) \
+        .otherwise(J.as_long(v, "$.order.id"))
+
+
+def ingest_rates(prod: DataFrame, raw: DataFrame) -> DataFrame:
+    """Orders promoted per minute and the mean delay from first landing to promotion.
+
+    The first landing time per order id is a grouped minimum over the raw
+    events (partial aggregation folds a hot id inside each task), joined to
+    the typed orders on the id. Orders without a raw match count in
+    ``orders`` but not in the mean delay.
+    """
+    first_landed = (
+        raw.select(raw_order_id(raw).alias("order_id"), "created_at")
+        .filter(F.col("order_id").isNotNull())
+        .groupBy("order_id").agg(F.min("created_at").alias("_first_landed"))
+    )
+    promoted = prod.select("order_id", "ingested_at").filter(F.col("ingested_at").isNotNull())
+    delay = F.timestamp_diff("MICROSECOND", F.col("_first_landed"), F.col("ingested_at")) / F.lit(1e6)
+    return (
+        promoted.join(first_landed, "order_id", "left")
+        .groupBy(F.date_trunc("minute", "ingested_at").cast("timestamp_ntz").alias("minute_start"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.avg(delay).alias("avg_delay_seconds"))
+    )

@@ -156,41 +156,39 @@ def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.ingestion_summary(*_layers(spark, data_dir))
 
 
-# Checks of the report, in report order.
-REPORT_CHECKS: tuple[tuple[str, Callable[..., DataFrame]], ...] = (
-    ("raw_vs_prod_counts", check_counts),
-    ("duplicates", check_duplicates),
-    ("data_quality", check_quality),
-    ("recent_activity", check_activity),
-    ("task_status", check_run_status),
-)
-
-
-def _run_check(spark: SparkSession, data_dir: str, fn: Callable[..., DataFrame]) -> dict:
+def _run_check(build: Callable[[], DataFrame]) -> dict:
     """Run one check now; a failure while running it becomes an ERROR result."""
     try:
-        row = fn(spark, data_dir).first()
+        row = build().first()
         return {k: (v.isoformat() if isinstance(v, datetime) else v)
                 for k, v in row.asDict().items()}
     except Exception as exc:
         return {"status": Q.ERROR, "error": str(exc).splitlines()[0][:500]}
 
 
-def build_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> dict:
+def build_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None,
+                 as_of=LANDING_AS_OF, task_name: str = PROMOTION_TASK) -> dict:
     """Run every check and the summary; the report's overall status follows them.
 
     The report holds ``timestamp``, ``checks`` (each check's measures and
-    status), ``summary`` and ``status``. Only one small row per check reaches
-    the driver.
+    status, in report order), ``summary`` and ``status``. Only one small row
+    per check reaches the driver. ``as_of=None`` checks activity against now.
     """
     run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
-    checks = {name: _run_check(spark, data_dir, fn) for name, fn in REPORT_CHECKS}
-    summary = _run_check(spark, data_dir, ingestion_summary)
+    plan: dict[str, Callable[[], DataFrame]] = {
+        "raw_vs_prod_counts": lambda: check_counts(spark, data_dir),
+        "duplicates": lambda: check_duplicates(spark, data_dir),
+        "data_quality": lambda: check_quality(spark, data_dir),
+        "recent_activity": lambda: check_activity(spark, data_dir, as_of=as_of),
+        "task_status": lambda: check_run_status(spark, data_dir, task_name),
+    }
+    results = {name: _run_check(build) for name, build in plan.items()}
+    summary = _run_check(lambda: ingestion_summary(spark, data_dir))
     summary.pop("status", None)
     summary = {k: (str(v) if v is not None and not isinstance(v, (int, float, str)) else v)
                for k, v in summary.items()}
-    status = Q.overall_status([c["status"] for c in checks.values()])
-    return {"timestamp": run_time.isoformat(), "checks": checks,
+    status = Q.overall_status([c["status"] for c in results.values()])
+    return {"timestamp": run_time.isoformat(), "checks": results,
             "summary": summary, "status": status}
 
 

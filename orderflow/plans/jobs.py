@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.plans import checks, dashboard, loading, promotion
+from orderflow.plans import checks, dashboard, loading, promotion, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,16 @@ JOBS: dict[str, Job] = {
     "topic_to_orders": promotion.topic_to_orders,
     "message_rejects": promotion.message_rejects,
     "envelope_check": promotion.envelope_check,
+    "ingest_events": streams.ingest_events,
+    "promote_orders": streams.promote_orders,
+    "promote_orders_upsert": streams.promote_orders_upsert,
+    "stream_metrics": streams.stream_metrics,
+    "replay_orders": streams.replay_orders,
+    "replay_end_to_end": streams.replay_end_to_end,
+    "streaming_daily_orders": streams.streaming_daily_orders,
+    "streaming_product_sales": streams.streaming_product_sales,
+    "streaming_ingest_rates": streams.streaming_ingest_rates,
+    "streaming_payload_issues": streams.streaming_payload_issues,
+    "streaming_kpis": streams.streaming_kpis,
+    "ingest_rates": streams.ingest_rates,
 }

@@ -12,47 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderflow.operators import events as E
-from orderflow.operators.merge import earliest_per_key, new_keys_only
-from orderflow.schemas import TYPED_ORDERS
+from orderflow.schemas import LANDED_EVENTS, TYPED_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
+from orderflow.sources.orders_table import create_orders_table, insert_new_orders
 from orderflow.sources.tables import read_table
 
-RAW_LANDED = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("event_id", T.StringType()),
-    T.StructField("event_type", T.StringType()), T.StructField("payload", T.VariantType()),
-    T.StructField("created_at", T.TimestampNTZType()), T.StructField("sent_at", T.TimestampNTZType()),
-])
 RAW_COLUMNS = ["topic", "partition", "offset", "event_id", "event_type", "payload", "created_at"]
 
 
 def prepare_orders_target(spark: SparkSession, data_dir: str, target_path: str,
                           buckets: int = L.DEFAULT_BUCKETS) -> None:
     """Start the typed orders table at ``target_path`` as a copy of ``prod_orders``."""
-    if not L.table_exists(spark, target_path):
-        L.write_table(read_table(spark, data_dir, "prod_orders"), target_path, "overwrite",
-                      "order_id", buckets)
-
-
-def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: list, target_path: str,
-                      ingested_at=None, buckets: int = L.DEFAULT_BUCKETS) -> None:
-    """Append the earliest accepted row (under ``order``) of each order id
-    that the target does not hold yet.
-
-    The target's files are listed when the plan is built, so the rows
-    appended by this write are not part of the anti-join that chose them.
-    """
-    ingested_at = ingested_at if ingested_at is not None else F.localtimestamp()
-    extra = [c for c in order if c not in E.TYPED_FIELDS]
-    first = earliest_per_key(accepted.select(*E.TYPED_FIELDS, *extra), "order_id", order)
-    target = L.read_written(spark, target_path, TYPED_ORDERS)
-    fresh = new_keys_only(first, target, "order_id").select(
-        *E.TYPED_FIELDS, ingested_at.cast("timestamp_ntz").alias("ingested_at"))
-    L.write_table(fresh, target_path, "append", "order_id", buckets)
+    create_orders_table(spark, target_path, read_table(spark, data_dir, "prod_orders"), buckets)
 
 
 def promotion_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +55,9 @@ def promote_flat_payloads(spark: SparkSession, data_dir: str, root: str | None =
 def land_messages(spark: SparkSession, messages: DataFrame, raw_path: str, rejects_path: str) -> None:
     """Decode the distinct messages; overwrite the raw table (partitioned by
     landing date) with accepted ones and the rejects table with the rest."""
-    decoded = E.decode_messages(E.distinct_messages(messages)).withColumn(
-        "sent_at", F.col("timestamp").cast("timestamp_ntz"))
-    decoded = decoded.cache()
+    decoded = E.decode_messages(E.distinct_messages(messages)).cache()
     try:
-        (decoded.filter(F.col("reason").isNull()).select(*RAW_LANDED.fieldNames())
+        (decoded.filter(F.col("reason").isNull()).select(*LANDED_EVENTS.fieldNames())
          .withColumn("landing_date", F.to_date("created_at"))
          .write.mode("overwrite").partitionBy("landing_date").parquet(raw_path))
         E.message_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
@@ -106,7 +78,7 @@ def topic_to_orders(spark: SparkSession, data_dir: str, root: str | None = None,
     raw_path, target_path = f"{root}/raw/orders_events", f"{root}/prod/orders"
     land_messages(spark, read_table(spark, data_dir, "order_messages"), raw_path,
                   f"{root}/rejects/messages")
-    raw = spark.read.schema(RAW_LANDED).parquet(raw_path)
+    raw = spark.read.schema(LANDED_EVENTS).parquet(raw_path)
     extracted = E.extract_orders(raw)
     E.rejected_orders(extracted).select("event_id", "reasons") \
         .write.mode("overwrite").parquet(f"{root}/rejects/orders")

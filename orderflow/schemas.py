@@ -60,6 +60,19 @@ RAW_EVENTS = _schema(
     ("created_at", NTZ),
 )
 
+# Raw events as landed from the topic: the message position, the envelope as
+# a variant, the arrival time and the producer's send time.
+LANDED_EVENTS = _schema(
+    ("topic", T.StringType()),
+    ("partition", T.IntegerType()),
+    ("offset", T.LongType()),
+    ("event_id", T.StringType()),
+    ("event_type", T.StringType()),
+    ("payload", T.VariantType()),
+    ("created_at", NTZ),
+    ("sent_at", NTZ),
+)
+
 TYPED_ORDERS = _schema(
     ("order_id", T.LongType()),
     ("product_id", T.LongType()),
