@@ -313,9 +313,14 @@ def ingest_rates(prod: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("order_id").agg(F.min("created_at").alias("_first_landed"))
     )
     promoted = prod.select("order_id", "ingested_at").filter(F.col("ingested_at").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("_first_landed"), F.col("ingested_at")) / F.lit(1e6)
-    return (
+    # Delays are summed as exact microsecond counts; only the final mean is a double.
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("_first_landed"), F.col("ingested_at"))
+    per_minute = (
         promoted.join(first_landed, "order_id", "left")
         .groupBy(F.date_trunc("minute", "ingested_at").cast("timestamp_ntz").alias("minute_start"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.avg(delay).alias("avg_delay_seconds"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(delay_us).alias("_delay_us"),
+             F.count(delay_us).alias("_matched"))
     )
+    mean = F.when(F.col("_matched") > 0,
+                  F.col("_delay_us").cast("double") / F.col("_matched").cast("double") / F.lit(1e6))
+    return per_minute.select("minute_start", "orders", mean.alias("avg_delay_seconds"))
