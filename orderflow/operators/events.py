@@ -65,8 +65,25 @@ def topic_partition(key: Column, partitions: int) -> Column:
 # Decoding ---------------------------------------------------------------
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies in a dump are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset).
+
+    A topic position holds one record, so copies of it in a dump are
+    identical rows; dropping identical rows is a hash aggregation on the
+    row with no aggregation buffer, where keeping the first row per key
+    would need a sort-based aggregation over the binary columns.
+    """
+    return messages.distinct()
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated after ``df``'s columns.
+
+    A plain ``filter`` on a column computed from parsed JSON is pushed below
+    the projection and parses every row a second time; emitting the row
+    from a generator keeps one evaluation of each column.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
 
 
 def _with_order_member(text: Column, v: Column) -> Column:
@@ -110,7 +127,8 @@ def decode_messages(messages: DataFrame, arrival: Column | None = None) -> DataF
         reason.alias("reason"),
         message_event_id().alias("event_id"),
         event_type.alias("event_type"),
-        J.parse(_with_order_member(F.col("_text"), v)).alias("payload"),
+        F.when(J.member(v, "$.order").isNull(), J.parse(_with_order_member(F.col("_text"), v)))
+        .otherwise(v).alias("payload"),
         arrival.alias("created_at"),
         sent_at.alias("sent_at"),
     )
@@ -118,14 +136,15 @@ def decode_messages(messages: DataFrame, arrival: Column | None = None) -> DataF
 
 def raw_events(decoded: DataFrame) -> DataFrame:
     """Accepted messages as raw rows: position, event id, type, payload, arrival and send time."""
-    return decoded.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "event_id", "event_type", "payload", "created_at", "sent_at")
+    cols = decoded.select("topic", "partition", "offset", "event_id", "event_type", "payload",
+                          "created_at", "sent_at", "reason")
+    return keep_rows(cols, F.col("reason").isNull()).drop("reason")
 
 
 def message_rejects(decoded: DataFrame) -> DataFrame:
     """Rejected messages, bytes unchanged, with the reason."""
-    return decoded.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "reason")
+    cols = decoded.select("topic", "partition", "offset", "key", "value", "reason")
+    return keep_rows(cols, F.col("reason").isNotNull())
 
 
 def envelope_check(messages: DataFrame) -> DataFrame:
@@ -194,14 +213,16 @@ def extract_orders(raw: DataFrame, root: str = "$.order") -> DataFrame:
 
 
 def accepted_orders(extracted: DataFrame) -> DataFrame:
-    return extracted.filter(F.size("reasons") == 0).drop("reasons")
+    return keep_rows(extracted, F.size("reasons") == 0).drop("reasons")
 
 
 def rejected_orders(extracted: DataFrame) -> DataFrame:
-    return extracted.filter(F.size("reasons") > 0)
+    return keep_rows(extracted, F.size("reasons") > 0)
 
 
 def flat_payloads(raw: DataFrame) -> DataFrame:
-    """Raw events whose payload is an object without an ``order`` member."""
-    v = payload_variant(raw)
-    return raw.filter(J.is_object(v) & J.member(v, "$.order").isNull())
+    """Raw events whose payload is an object without an ``order`` member,
+    with the payload parsed once into a variant."""
+    staged = raw.select(*[c for c in raw.columns if c != "payload"], payload_variant(raw).alias("payload"))
+    v = F.col("payload")
+    return keep_rows(staged, J.is_object(v) & J.member(v, "$.order").isNull())

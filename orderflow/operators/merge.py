@@ -25,15 +25,21 @@ def _order_key(order: Sequence[str | Column]) -> Column:
 
 def one_per_key(df: DataFrame, key: str, order: Sequence[str | Column], latest: bool) -> DataFrame:
     """One row per non-null ``key``: the first (or, with ``latest``, the last)
-    under ``order`` ascending with NULLs last. Rows with a NULL key are dropped."""
-    cols = [c for c in df.columns if c != key]
+    under ``order`` ascending with NULLs last. Rows with a NULL key are dropped,
+    and so are the ordering columns, which only decide the pick.
+
+    With fixed-width ordering and value columns the pick is a hash
+    aggregation; a text column in the ordering makes it a sort-based one.
+    """
+    order_names = {c for c in order if isinstance(c, str)}
+    cols = [c for c in df.columns if c != key and c not in order_names]
     pick = F.max_by if latest else F.min_by
     chosen = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(pick(F.struct(*cols), _order_key(order)).alias("_row"))
     )
-    return chosen.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
+    return chosen.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def earliest_per_key(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:

@@ -291,10 +291,9 @@ def status_column(statuses: Column) -> Column:
     return F.when(bad, FAIL).otherwise(PASS)
 
 
-def raw_order_id(raw: DataFrame) -> Column:
-    """Order id carried by a raw event: ``order.id`` of an envelope, ``id`` of a
-    bare order, as an integer; NULL when it does not convert."""
-    v = payload_variant(raw)
+def raw_order_id(v: Column) -> Column:
+    """Order id carried by a parsed raw payload: ``order.id`` of an envelope,
+    ``id`` of a bare order, as an integer; NULL when it does not convert."""
     return F.when(J.member(v, "$.order").isNull(), J.as_long(v, "$.id")) \
         .otherwise(J.as_long(v, "$.order.id"))
 
@@ -307,11 +306,11 @@ def ingest_rates(prod: DataFrame, raw: DataFrame) -> DataFrame:
     the typed orders on the id. Orders without a raw match count in
     ``orders`` but not in the mean delay.
     """
+    parsed = raw.select(payload_variant(raw).alias("_v"), "created_at")
     first_landed = (
-        raw.select(raw_order_id(raw).alias("order_id"), "created_at")
-        .filter(F.col("order_id").isNotNull())
+        parsed.select(raw_order_id(F.col("_v")).alias("order_id"), "created_at")
         .groupBy("order_id").agg(F.min("created_at").alias("_first_landed"))
-    )
+    )  # the NULL id group is one row and never matches an order
     promoted = prod.select("order_id", "ingested_at").filter(F.col("ingested_at").isNotNull())
     # Delays are summed as exact microsecond counts; only the final mean is a double.
     delay_us = F.timestamp_diff("MICROSECOND", F.col("_first_landed"), F.col("ingested_at"))

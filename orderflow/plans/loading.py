@@ -68,8 +68,7 @@ def last_export_rows(seed_orders: DataFrame) -> DataFrame:
     """One row per exported id: the one appearing last in the files (a
     re-export supersedes earlier rows). Rows without an id are dropped."""
     positioned = with_file_position(seed_orders)
-    latest = latest_per_key(positioned, "id", ["_file", "_row"])
-    return latest.drop("_file", "_row")
+    return latest_per_key(positioned, "id", ["_file", "_row"])
 
 
 def staged_orders(seed_orders: DataFrame) -> DataFrame:

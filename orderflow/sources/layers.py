@@ -72,7 +72,13 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     """Write ``df`` to the table at ``path``, bucketed by ``bucket_key`` if given."""
     parts = list(partition_by or [])
     if bucket_key is not None:
-        df = df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        # Range-partition on (bucket, key): each task writes a contiguous key
+        # range of one or a few buckets, so a bucket gets a few balanced,
+        # key-sorted files (row-group statistics then prune key lookups)
+        # instead of one small file per input task.
+        df = (df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+              .repartitionByRange(BUCKET, bucket_key)
+              .sortWithinPartitions(BUCKET, bucket_key))
         parts = [BUCKET] + parts
     writer = df.write.mode(mode)
     if parts:
