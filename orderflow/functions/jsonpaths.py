@@ -48,14 +48,23 @@ def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False))
 
 
+# Variant kinds a number may be read from: JSON numbers and text.
+NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE", "STRING")
+
+
+def _numeric(v: Column, path: str, dtype: str) -> Column:
+    m = member(v, path)
+    return F.when(kind(m).isin(*NUMBER_KINDS), F.try_variant_get(m, "$", dtype))
+
+
 def as_long(v: Column, path: str) -> Column:
-    """Integer member: JSON integers or numeric text, fractions rounded half up."""
-    return F.try_variant_get(v, path, "decimal(38,0)").try_cast("bigint")
+    """Integer member: JSON numbers or numeric text, fractions rounded half up."""
+    return _numeric(v, path, "decimal(38,0)").try_cast("bigint")
 
 
 def as_money(v: Column, path: str) -> Column:
     """Money member as ``decimal(10,2)``, rounded half up; NULL if it does not fit."""
-    return F.try_variant_get(v, path, "decimal(10,2)")
+    return _numeric(v, path, "decimal(10,2)")
 
 
 def as_utc_time(v: Column, path: str) -> Column:

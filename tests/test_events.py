@@ -137,3 +137,9 @@ def test_encode_round_trips_the_order(spark):
     second = json.loads(encoded[1]["value"].decode())
     assert encoded[1]["key"] is None and second["order"]["id"] is None and "unit_price" in second["order"]
     assert first["timestamp"].endswith("+00:00")
+
+
+def test_booleans_and_objects_are_not_numbers(spark):
+    payload = json.dumps({"order": {**GOOD["order"], "quantity": True, "unit_price": {"v": 1}}})
+    out = E.extract_orders(raw_frame(spark, [payload])).first()
+    assert out["reasons"] == ["quantity:invalid", "unit_price:invalid"]
