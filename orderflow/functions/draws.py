@@ -1,0 +1,63 @@
+"""Reproducible random draws as column expressions.
+
+Each draw is a function of ``(seed, tag, id)`` only: the first 13 hex digits
+of ``md5("seed:tag:id")`` divided by 2**52 give a uniform value in [0, 1).
+The same row therefore gets the same values however the data is
+partitioned, on any number of executors, in any order.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCALE = float(2 ** 52)
+
+
+def uniform(seed: int, tag: str, id_col: Column | str) -> Column:
+    """Uniform double in [0, 1) for each id."""
+    idc = F.col(id_col) if isinstance(id_col, str) else id_col
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), idc.cast("string"))
+    digits = F.substring(F.md5(text), 1, 13)
+    return F.conv(digits, 16, 10).cast("double") / F.lit(_SCALE)
+
+
+def uniform_int(u: Column, low: int, high: int) -> Column:
+    """Integer uniform in [low, high], both ends included."""
+    return (F.lit(low) + F.floor(u * F.lit(high - low + 1))).cast("bigint")
+
+
+def pick(values: Sequence[str], u: Column) -> Column:
+    """One of ``values`` with equal chance."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * F.lit(len(values))) + 1).cast("int"))
+
+
+def weighted(values: Sequence, weights: Sequence[float], u: Column) -> Column:
+    """One of ``values`` with the given weights (a chain on cumulative weights)."""
+    total = float(sum(weights))
+    expr, acc = None, 0.0
+    for value, w in zip(values[:-1], weights[:-1]):
+        acc += w / total
+        expr = (F.when(u < F.lit(acc), F.lit(value)) if expr is None
+                else expr.when(u < F.lit(acc), F.lit(value)))
+    last = F.lit(values[-1])
+    return last if expr is None else expr.otherwise(last)
+
+
+def normal(u1: Column, u2: Column) -> Column:
+    """Standard normal draw from two uniforms (Box-Muller); ``1 - u1`` keeps the log finite."""
+    return F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def clamped_normal(u1: Column, u2: Column, mu: Column | float, sigma: Column | float,
+                   low: Column | float, high: Column | float) -> Column:
+    """``normal(mu, sigma)`` clamped to [low, high] (clamped, not redrawn)."""
+    def lit(x: Column | float) -> Column:
+        return x if isinstance(x, Column) else F.lit(x)
+
+    value = lit(mu) + lit(sigma) * normal(u1, u2)
+    return F.greatest(lit(low), F.least(lit(high), value))

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import conform as C
+from orderflow.operators.generate import generate_customers, generate_orders, generate_products
 from orderflow.operators.merge import latest_per_key, upsert
 from orderflow.schemas import CUSTOMERS, INVENTORY, SALES, STAGING_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
+from orderflow.sources.csv import csv_export
 from orderflow.sources.tables import read_table, with_file_position
 
 CUSTOMER_RULES = C.TableRules(
@@ -136,3 +138,20 @@ def batch_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
                       "order_id", buckets)
     upsert_sales(spark, staging, target_path, buckets=buckets)
     return L.read_written(spark, target_path, SALES)
+
+
+def seed_dataset(spark: SparkSession, out_dir: str, customers: int = 1000, products: int = 200,
+                 orders: int = 5000, seed: int = 42, start: str = "2024-01-01",
+                 end: str = "2025-09-01") -> dict[str, str]:
+    """Generate customers, the catalogue and orders over them, and export each
+    as headed CSV under ``out_dir``; every order refers to a generated customer
+    and product and carries its catalogue price. Returns the paths written."""
+    ensure_utc(spark)
+    cust = generate_customers(spark, customers, seed)
+    prod = generate_products(spark, products, seed)
+    ords = generate_orders(spark, orders, seed, start, end, products=prod, customers=cust)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in ("customers", "inventory", "orders")}
+    csv_export(cust, paths["customers"])
+    csv_export(prod, paths["inventory"])
+    csv_export(ords, paths["orders"])
+    return paths

@@ -1,0 +1,66 @@
+"""Synthetic seeds: independent of partitioning, inside the documented bounds."""
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from orderflow.operators import generate as G
+from orderflow.plans.loading import seed_dataset
+from orderflow.schemas import SEED_CUSTOMERS, SEED_ORDERS, SEED_PRODUCTS
+from orderflow.sources.csv import csv_scan
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_same_rows_for_any_partition_count(spark):
+    assert rows(G.generate_customers(spark, 300, partitions=1)) == rows(G.generate_customers(spark, 300, partitions=7))
+    assert rows(G.generate_products(spark, 120, partitions=1)) == rows(G.generate_products(spark, 120, partitions=5))
+    p1, p5 = G.generate_products(spark, 50, partitions=1), G.generate_products(spark, 50, partitions=5)
+    o1 = G.generate_orders(spark, 400, products=p1, partitions=1)
+    o7 = G.generate_orders(spark, 400, products=p5, partitions=7)
+    assert rows(o1) == rows(o7)
+
+
+def test_bounds_and_distributions(spark):
+    products = G.generate_products(spark, 2000).collect()
+    for r in products:
+        base = G.BASE_PRICES[r["category"]]
+        assert Decimal(str(round(base * 0.4, 2))) <= r["unit_price"] <= Decimal(str(round(base * 1.8, 2)))
+        assert 0 <= r["stock_quantity"] <= 400
+        adjective, noun = r["product_name"].split(" ", 1)
+        assert adjective in G.ADJECTIVES and noun in dict(G.CATEGORIES)[r["category"]]
+    customers = G.generate_customers(spark, 4000)
+    online = customers.filter(F.col("channel") == "online").count() / 4000
+    assert abs(online - 0.65) < 0.03
+    orders = G.generate_orders(spark, 5000)
+    stats = orders.agg(F.min("quantity"), F.max("quantity"), F.min("sold_at"), F.max("sold_at"),
+                       F.min("product_id"), F.max("product_id"), F.min("unit_price"), F.max("unit_price"),
+                       F.avg((F.col("quantity") == 1).cast("double"))).first()
+    assert (stats[0], stats[1]) == (1, 5)
+    assert dt.datetime(2024, 1, 1) <= stats[2] and stats[3] <= dt.datetime(2025, 9, 1)
+    assert 1000 <= stats[4] and stats[5] <= 1249
+    assert Decimal("5.00") <= stats[6] and stats[7] <= Decimal("500.00")
+    assert abs(stats[8] - 0.6) < 0.03
+
+
+def test_dense_index_over_gapped_ids(spark):
+    dim = spark.createDataFrame([(i * 7 + 3,) for i in range(100)], "k long").repartition(6)
+    indexed = sorted((r["k"], r["_idx"]) for r in G.dense_index(dim, "k").collect())
+    assert [i for _, i in indexed] == list(range(100))
+
+
+def test_seed_dataset_refers_to_real_rows_and_round_trips(spark, scratch):
+    paths = seed_dataset(spark, scratch, customers=50, products=20, orders=300)
+    cust = csv_scan(spark, paths["customers"], SEED_CUSTOMERS)
+    prod = csv_scan(spark, paths["inventory"], SEED_PRODUCTS)
+    ords = csv_scan(spark, paths["orders"], SEED_ORDERS)
+    assert ords.count() == 300
+    assert ords.join(cust, "customer_id", "left_anti").count() == 0
+    priced = ords.join(prod.select("product_id", F.col("unit_price").alias("p")), "product_id")
+    assert priced.count() == 300 and priced.filter("p <> unit_price").count() == 0
+    again = G.generate_orders(spark, 300, products=G.generate_products(spark, 20),
+                              customers=G.generate_customers(spark, 50))
+    assert rows(ords) == rows(again)
