@@ -27,6 +27,8 @@ from orderflow.streaming.ingest import IngestPaths, start_ingest
 from orderflow.streaming.promote import INSERT, UPSERT, PromotionPaths, start_promotion
 from orderflow.streaming.replay import ReplayPaths, start_replay
 
+INGEST_METRICS_SCHEMA = ("batch_id long, processed long, accepted long, rejected long, "
+                         "rows_per_second double")
 RAW_OUTPUT = ["topic", "partition", "offset", "event_id", "event_type", "payload", "created_at"]
 
 
@@ -43,7 +45,12 @@ def run_ingest(spark: SparkSession, messages: DataFrame, root: str,
     raw_q, rej_q = start_ingest(spark, messages, paths, trigger, dedupe)
     runner.run(raw_q, trigger)
     runner.run(rej_q, trigger)
-    return runner.progress_rows(raw_q, "ingest_events")
+    progress = runner.progress_rows(raw_q, "ingest_events")
+    if progress:
+        rows = [(p["batch_id"], p["observed"].get("processed", p["input_rows"]), p["observed"].get("accepted"),
+                 p["observed"].get("rejected"), p["processed_rows_per_second"]) for p in progress]
+        spark.createDataFrame(rows, INGEST_METRICS_SCHEMA).write.mode("append").parquet(f"{root}/metrics/ingest")
+    return progress
 
 
 def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -118,7 +125,7 @@ def stream_metrics(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def replay_orders(spark: SparkSession, data_dir: str, root: str | None = None,
-                  rows_per_trigger: int = 1000) -> DataFrame:
+                  rows_per_trigger: int = 10000) -> DataFrame:
     """Replay the exported orders onto a three-partition topic; returns the topic."""
     root = _root(spark, root, "replay_orders")
     paths = ReplayPaths(export=f"{root}/export/orders", topic=f"{root}/topic/order_events",
@@ -129,7 +136,7 @@ def replay_orders(spark: SparkSession, data_dir: str, root: str | None = None,
 
 
 def replay_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None,
-                      rows_per_trigger: int = 5000) -> DataFrame:
+                      rows_per_trigger: int = 10000) -> DataFrame:
     """Replay the exported orders through topic, raw landing and promotion into
     an empty orders table, then run the validation report over the result."""
     root = _root(spark, root, "replay_end_to_end")

@@ -19,8 +19,13 @@ def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None) -> No
     """Write ``df`` as headed CSV at ``path``, replacing what was there.
 
     ``rows_per_file`` caps the rows of each file, which bounds what a
-    streaming read of the export takes per trigger.
+    streaming read of the export takes per trigger; the rows are spread
+    evenly over ``ceil(rows / rows_per_file)`` files so each file is close
+    to the cap rather than one small file per input task.
     """
+    if rows_per_file:
+        total = df.count()
+        df = df.repartition(max(1, -(-total // rows_per_file)))
     cols = []
     for f in df.schema.fields:
         if f.name == "sold_at":

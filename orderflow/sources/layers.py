@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 from orderflow.schemas import CUSTOMERS, INVENTORY, RAW_EVENTS, RUNS, SALES, TYPED_ORDERS
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+# Buckets of a merge target; size them so one bucket holds about a file's worth
+# (hundreds of MB) of rows: 16 suits the bundled tables, thousands suit 100 TB.
+DEFAULT_BUCKETS = 16
 
 # Layer folders and the tables each holds, with their schemas.
 LAYOUT: dict[str, dict[str, T.StructType]] = {
@@ -72,12 +74,12 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     """Write ``df`` to the table at ``path``, bucketed by ``bucket_key`` if given."""
     parts = list(partition_by or [])
     if bucket_key is not None:
-        # Range-partition on (bucket, key): each task writes a contiguous key
-        # range of one or a few buckets, so a bucket gets a few balanced,
-        # key-sorted files (row-group statistics then prune key lookups)
-        # instead of one small file per input task.
+        # Rebalance on the bucket: adaptive execution packs small buckets
+        # into one task and splits a large one over several, so each bucket
+        # gets a few well-sized files instead of one small file per input
+        # task; sorting on the key lets row-group statistics prune lookups.
         df = (df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-              .repartitionByRange(BUCKET, bucket_key)
+              .hint("rebalance", BUCKET)
               .sortWithinPartitions(BUCKET, bucket_key))
         parts = [BUCKET] + parts
     writer = df.write.mode(mode)

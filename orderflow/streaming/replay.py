@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators import events as E
 from orderflow.schemas import SEED_ORDERS
 from orderflow.sources.csv import csv_export, csv_scan_stream
+from orderflow.sources.layers import path_exists
 from orderflow.sources.topic import PARTITIONS, TOPIC, kafka_sink_options
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger
 
@@ -55,8 +56,13 @@ def start_replay(spark: SparkSession, orders: DataFrame, paths: ReplayPaths,
                  rows_per_trigger: int = 1000, trigger: Trigger = AVAILABLE_NOW,
                  bootstrap_servers: str | None = None, topic: str = TOPIC,
                  partitions: int = PARTITIONS, name: str = "replay_orders") -> StreamingQuery:
-    """Export ``orders`` (seed schema) and start publishing them as events."""
-    csv_export(orders.select(*SEED_ORDERS.fieldNames()), paths.export, rows_per_trigger)
+    """Export ``orders`` (seed schema) and start publishing them as events.
+
+    A restart on the same paths keeps the existing export, so the checkpoint
+    resumes after the files already published instead of seeing new ones.
+    """
+    if not path_exists(spark, f"{paths.export}/_SUCCESS"):
+        csv_export(orders.select(*SEED_ORDERS.fieldNames()), paths.export, rows_per_trigger)
     stream = csv_scan_stream(spark, paths.export, SEED_ORDERS, max_files_per_trigger=1)
     events = E.encode_events(stream)
     if bootstrap_servers:

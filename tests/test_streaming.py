@@ -174,3 +174,12 @@ def test_stream_metrics_reports_counts(spark, sf001):
     assert sum(r["processed"] for r in ingest) == messages.count()
     assert sum(r["processed"] for r in promo) == spark.read.parquet(f"{sf001}/raw_order_events.parquet").count()
     assert all(r["accepted"] + r["rejected"] == r["processed"] for r in rows)
+
+
+def test_replay_restart_resumes_after_published_rows(spark, scratch):
+    rows = [(i, 1000, 5, 1, Decimal("1.00"), T0) for i in range(1, 31)]
+    add_file(spark, scratch, rows, SEED_ORDERS, "seed_orders.parquet")
+    root = f"{scratch}/run"
+    first = streams.replay_orders(spark, scratch, root=root, rows_per_trigger=10).count()
+    again = streams.replay_orders(spark, scratch, root=root, rows_per_trigger=10).count()
+    assert first == again == 30
