@@ -129,9 +129,7 @@ def batch_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
     source = staged_orders(read_table(spark, data_dir, "seed_orders"))
     if transform is not None:
         source = transform(source)
-    staging_path = f"{root}/staging/orders"
-    source.write.mode("overwrite").parquet(staging_path)
-    staging = spark.read.schema(STAGING_ORDERS).parquet(staging_path)
+    staging = L.staging_overwrite(spark, source, f"{root}/staging/orders", STAGING_ORDERS)
     target_path = f"{root}/prod/sales"
     if not L.table_exists(spark, target_path):
         L.write_table(read_table(spark, data_dir, "order_ledger"), target_path, "overwrite",

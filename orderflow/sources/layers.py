@@ -93,20 +93,30 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """Buckets holding ``keys``: at most ``buckets`` small integers reach the driver."""
+    rows = keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()
+    return sorted(r[BUCKET] for r in rows)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: list[int]) -> DataFrame:
+    """Rows of the listed buckets; the bucket list becomes a partition filter,
+    so the other buckets' files are not even listed for reading."""
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(full).parquet(path).filter(F.col(BUCKET).isin(only)).select(*schema.fieldNames())
+
+
 def rewrite_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str,
                     touched_keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame],
                     buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the buckets holding ``touched_keys`` with ``rebuild(rows of those buckets)``.
 
-    The list of touched buckets has at most ``buckets`` rows, so it is
-    broadcast to prune the target to those buckets. Untouched buckets are
-    neither read nor rewritten.
+    Untouched buckets are neither read nor rewritten.
     """
-    current = spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])) \
-        .parquet(path)
-    touched = touched_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
-    affected = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*schema.fieldNames())
-    rebuilt = rebuild(affected)
+    only = touched_buckets(touched_keys, key, buckets)
+    if not only:
+        return
+    rebuilt = rebuild(read_buckets(spark, path, schema, only))
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(rebuilt, staging, "errorifexists", key, buckets)
     try:
@@ -128,3 +138,20 @@ def layer_setup(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
             create_table(spark, path, schema, key, buckets)
             rows.append((layer, name, path))
     return spark.createDataFrame(rows, "layer string, table_name string, path string")
+
+
+def raw_append(raw_rows: DataFrame, path: str) -> None:
+    """Append raw events to the raw table, partitioned by landing date.
+
+    For batch landings only: a folder owned by a streaming file sink must be
+    written by that sink alone, because its readers see only the files in
+    the sink's log.
+    """
+    (raw_rows.withColumn("landing_date", F.to_date("created_at"))
+     .write.mode("append").partitionBy("landing_date").parquet(path))
+
+
+def staging_overwrite(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Replace the staging table at ``path`` with ``df`` cast to ``schema``; returns it read back."""
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)

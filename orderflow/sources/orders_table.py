@@ -2,8 +2,9 @@
 
 The table is bucketed by ``order_id`` (see ``orderflow.sources.layers``).
 Inserting new ids appends to it; an upsert rewrites only the buckets of the
-ids it touches. Both read the target when they run, so a retried batch
-finds its own earlier writes and inserts nothing twice.
+ids it touches. Both read only the buckets their ids fall in, and read them
+when they run, so a retried batch finds its own earlier writes and inserts
+nothing twice.
 """
 
 from __future__ import annotations
@@ -50,10 +51,17 @@ def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[
     write appends are not part of the anti-join that chose them.
     """
     ingested_at = ingested_at if ingested_at is not None else F.localtimestamp()
-    first = earliest_per_key(_fields(accepted, order), KEY, list(order))
-    fresh = new_keys_only(first, read_orders(spark, path), KEY).select(
-        *E.TYPED_FIELDS, ingested_at.cast("timestamp_ntz").alias("ingested_at"))
-    L.write_table(fresh, path, "append", KEY, buckets)
+    first = earliest_per_key(_fields(accepted, order), KEY, list(order)).cache()
+    try:
+        only = L.touched_buckets(first, KEY, buckets)
+        if not only:
+            return
+        existing = L.read_buckets(spark, path, TYPED_ORDERS, only)
+        fresh = new_keys_only(first, existing, KEY).select(
+            *E.TYPED_FIELDS, ingested_at.cast("timestamp_ntz").alias("ingested_at"))
+        L.write_table(fresh, path, "append", KEY, buckets)
+    finally:
+        first.unpersist()
 
 
 def upsert_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[str], path: str,

@@ -12,8 +12,10 @@ and ``maxFilesPerTrigger`` bounds each micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.operators.events import topic_partition
 from orderflow.schemas import TOPIC_MESSAGES
 from orderflow.sources.tables import stream_glob
 
@@ -73,3 +75,25 @@ def read_published_stream(spark: SparkSession, path: str,
 def read_topic_batch(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic folder written by a replay, as Kafka records."""
     return spark.read.schema(PUBLISHED_TOPIC).parquet(path).select(*TOPIC_MESSAGES.fieldNames())
+
+
+def publish_file_topic(events: DataFrame, path: str, topic: str = TOPIC,
+                       partitions: int = PARTITIONS, mode: str = "append") -> None:
+    """Batch-publish encoded events (``key, value``) to the file form of a topic.
+
+    Rows are routed to topic partitions by key hash, so equal keys share a
+    partition, and written one Spark task per topic partition; offsets
+    increase in write order within each partition.
+    """
+    routed = events.withColumn("partition", topic_partition(F.col("key"), partitions)) \
+        .repartition(partitions, "partition")
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    records = routed.select(
+        "key", "value", F.lit(topic).alias("topic"), "partition", local.alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    records.write.mode(mode).parquet(path)
+
+
+def publish_kafka(events: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
+    """Batch-publish encoded events to Kafka (needs the Kafka connector)."""
+    events.write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()

@@ -39,3 +39,17 @@ def test_report_file_is_named_by_run_time(spark, scratch):
     path = write_report(spark, report, scratch)
     assert path.endswith("validation_report_20250915_010203.json")
     assert json.loads(spark.read.text(path).first()[0])["status"] == "PASS"
+
+
+def test_file_topic_keeps_keys_on_one_partition(spark, scratch):
+    from orderflow.operators.events import encode_events
+    from orderflow.sources.topic import publish_file_topic
+    from orderflow.schemas import SEED_ORDERS as S
+    rows = [(i % 5, 1000, 1, 1, Decimal("1.00"), dt.datetime(2024, 1, 1)) for i in range(60)]
+    publish_file_topic(encode_events(spark.createDataFrame(rows, S)), f"{scratch}/topic")
+    out = spark.read.parquet(f"{scratch}/topic").collect()
+    parts, offsets = {}, set()
+    for r in out:
+        parts.setdefault(r["key"], set()).add(r["partition"])
+        offsets.add((r["partition"], r["offset"]))
+    assert len(out) == 60 and len(offsets) == 60 and all(len(p) == 1 for p in parts.values())
