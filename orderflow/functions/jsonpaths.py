@@ -35,13 +35,21 @@ def member_is_null(v: Column, path: str) -> Column:
     return m.isNull() | F.is_variant_null(m)
 
 
+def object_member(v: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON object, else SQL NULL."""
+    m = member(v, path)
+    return F.when(is_object(m), m)
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a variant: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, VOID."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    return F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v) == F.lit("OBJECT"), F.lit(False))
+    """True for a JSON object: only an object converts to a struct (here an
+    empty one), which needs no walk over the object's members."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_string(v: Column) -> Column:
@@ -52,26 +60,39 @@ def is_string(v: Column) -> Column:
 NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE", "STRING")
 
 
-def _numeric(v: Column, path: str, dtype: str) -> Column:
-    m = member(v, path)
-    return F.when(kind(m).isin(*NUMBER_KINDS), F.try_variant_get(m, "$", dtype))
+def long_value(m: Column) -> Column:
+    """A variant read as an integer: numbers or numeric text, halves rounded up."""
+    return F.when(kind(m).isin(*NUMBER_KINDS), F.try_variant_get(m, "$", "decimal(38,0)")).try_cast("bigint")
+
+
+def money_value(m: Column) -> Column:
+    """A variant read as ``decimal(10,2)``, halves rounded up; NULL if it does not fit."""
+    return F.when(kind(m).isin(*NUMBER_KINDS), F.try_variant_get(m, "$", "decimal(10,2)"))
+
+
+def utc_time_value(m: Column) -> Column:
+    """A variant read as ISO-8601 text and converted to a UTC wall time."""
+    return utc_from_text(F.when(is_string(m), F.try_variant_get(m, "$", "string")))
+
+
+def is_null_value(m: Column) -> Column:
+    """True for an absent member (SQL NULL) or a JSON null."""
+    return m.isNull() | F.is_variant_null(m)
 
 
 def as_long(v: Column, path: str) -> Column:
     """Integer member: JSON numbers or numeric text, fractions rounded half up."""
-    return _numeric(v, path, "decimal(38,0)").try_cast("bigint")
+    return long_value(member(v, path))
 
 
 def as_money(v: Column, path: str) -> Column:
     """Money member as ``decimal(10,2)``, rounded half up; NULL if it does not fit."""
-    return _numeric(v, path, "decimal(10,2)")
+    return money_value(member(v, path))
 
 
 def as_utc_time(v: Column, path: str) -> Column:
     """Time member: ISO-8601 text converted to a UTC wall time."""
-    m = member(v, path)
-    text = F.when(is_string(m), F.try_variant_get(m, "$", "string"))
-    return utc_from_text(text)
+    return utc_time_value(member(v, path))
 
 
 def as_text(v: Column, path: str) -> Column:

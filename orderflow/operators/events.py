@@ -173,12 +173,12 @@ def envelope_check(messages: DataFrame) -> DataFrame:
 
 # Typed order fields: output name, payload member and reader.
 ORDER_FIELD_READERS = (
-    ("order_id", "id", J.as_long),
-    ("product_id", "product_id", J.as_long),
-    ("customer_id", "customer_id", J.as_long),
-    ("quantity", "quantity", J.as_long),
-    ("unit_price", "unit_price", J.as_money),
-    ("sold_at", "sold_at", J.as_utc_time),
+    ("order_id", "id", J.long_value),
+    ("product_id", "product_id", J.long_value),
+    ("customer_id", "customer_id", J.long_value),
+    ("quantity", "quantity", J.long_value),
+    ("unit_price", "unit_price", J.money_value),
+    ("sold_at", "sold_at", J.utc_time_value),
 )
 TYPED_FIELDS = [name for name, _, _ in ORDER_FIELD_READERS]
 
@@ -197,19 +197,26 @@ def extract_orders(raw: DataFrame, root: str = "$.order") -> DataFrame:
     convertible); it is empty for a promotable event. Price sign, quantity
     and event type are not tested. All raw columns except the payload are
     kept.
+
+    The payload is walked once to the order object and once per member;
+    every test and conversion then works on that member's value.
     """
     keep = [c for c in raw.columns if c != "payload"]
-    stage = raw.select(*keep, payload_variant(raw).alias("_v"))
-    v = F.col("_v")
+    v = payload_variant(raw)
+    order = v if root == "$" else J.object_member(v, root)
+    stage = raw.select(*keep, J.object_member(order, "$").alias("_o") if root == "$" else order.alias("_o"))
+    members = stage.select(*keep, *[J.member(F.col("_o"), f"$.{m}").alias(f"_m_{name}")
+                                    for name, m, _ in ORDER_FIELD_READERS])
     fields, reasons = [], []
-    for name, member, reader in ORDER_FIELD_READERS:
-        path = f"{root}.{member}" if root != "$" else f"$.{member}"
-        value = reader(v, path)
+    for name, _, reader in ORDER_FIELD_READERS:
+        m = F.col(f"_m_{name}")
+        value = reader(m)
         fields.append(value.alias(name))
-        reasons.append(
-            F.when(J.member_is_null(v, path), F.lit(f"{name}:missing"))
-            .when(value.isNull(), F.lit(f"{name}:invalid")))
-    return stage.select(*keep, *fields, F.array_sort(F.array_compact(F.array(*reasons))).alias("reasons"))
+        reasons.append(F.when(J.is_null_value(m), F.lit(f"{name}:missing"))
+                       .when(value.isNull(), F.lit(f"{name}:invalid")))
+    typed = members.select(*keep, *fields, F.array(*reasons).alias("_reasons"))
+    return typed.select(*keep, *TYPED_FIELDS,
+                        F.array_sort(F.array_compact(F.col("_reasons"))).alias("reasons"))
 
 
 def accepted_orders(extracted: DataFrame) -> DataFrame:

@@ -143,3 +143,10 @@ def test_booleans_and_objects_are_not_numbers(spark):
     payload = json.dumps({"order": {**GOOD["order"], "quantity": True, "unit_price": {"v": 1}}})
     out = E.extract_orders(raw_frame(spark, [payload])).first()
     assert out["reasons"] == ["quantity:invalid", "unit_price:invalid"]
+
+
+def test_only_objects_count_as_objects(spark):
+    from orderflow.functions import jsonpaths as J
+    df = spark.createDataFrame([('{"a": {}}',), ('{"a": null}',), ('{"a": [1]}',), ('{"a": "x"}',), ('{}',)], "t string")
+    got = [r[0] for r in df.select(J.is_object(J.member(J.parse("t"), "$.a"))).collect()]
+    assert got == [True, False, False, False, False]
