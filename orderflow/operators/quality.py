@@ -96,8 +96,7 @@ def payload_issue_counts(raw: DataFrame, root: str = "$.order") -> DataFrame:
     negative after rounding half up to cents, and an unconvertible or
     overflowing price does not count.
     """
-    v = J.parse("payload")
-    parsed = raw.select(v.alias("_v"))
+    parsed = raw.select(payload_variant(raw).alias("_v"))
     p = F.col("_v")
     return parsed.agg(
         F.count_if(J.member_is_null(p, f"{root}.id")).alias("null_order_id"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.operators import analytics as A
 from orderflow.session import ensure_utc
@@ -106,6 +108,8 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """First ``n`` raw events by event id, landing time, type and payload."""
     ensure_utc(spark)
     raw = read_table(spark, data_dir, "raw_order_events")
+    if not isinstance(raw.schema["payload"].dataType, T.StringType):
+        raw = raw.withColumn("payload", F.to_json("payload"))
     return A.table_preview(raw, ["event_id", "created_at", "event_type", "payload"], n)
 
 

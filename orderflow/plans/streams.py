@@ -153,7 +153,7 @@ def replay_end_to_end(spark: SparkSession, data_dir: str, root: str | None = Non
     raw_stream = spark.readStream.schema(LANDED_EVENTS).parquet(f"{root}/raw/orders_events")
     run_promotion(spark, raw_stream, paths)
     landed = spark.read.schema(LANDED_EVENTS).parquet(f"{root}/raw/orders_events")
-    landed.select("event_id", "event_type", F.to_json("payload").alias("payload"), "created_at") \
+    landed.select("event_id", "event_type", "payload", "created_at") \
         .write.mode("overwrite").parquet(table_path(tables, "raw_order_events"))
     report = checks.build_report(spark, tables, as_of=None)
     return checks.report_rows(spark, report)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.schemas import CUSTOMERS, INVENTORY, RAW_EVENTS, RUNS, SALES, TYPED_ORDERS
+from orderflow.schemas import CUSTOMERS, INVENTORY, LANDED_EVENTS, RUNS, SALES, TYPED_ORDERS
 
 BUCKET = "_bucket"
 # Buckets of a merge target; size them so one bucket holds about a file's worth
@@ -26,7 +26,7 @@ DEFAULT_BUCKETS = 16
 
 # Layer folders and the tables each holds, with their schemas.
 LAYOUT: dict[str, dict[str, T.StructType]] = {
-    "raw": {"orders_events": RAW_EVENTS},
+    "raw": {"orders_events": LANDED_EVENTS},
     "staging": {"orders": T.StructType(SALES.fields[:-1])},
     "prod": {"customers": CUSTOMERS, "inventory": INVENTORY, "orders": TYPED_ORDERS,
              "sales": SALES, "runs": RUNS},

@@ -20,12 +20,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Batch read of table ``name`` from ``data_dir`` with its known schema."""
+    """Batch read of table ``name`` from ``data_dir`` with its known schema.
+
+    The raw events table keeps its payload as stored, JSON text or variant
+    (as the streaming ingest writes it); readers parse text when needed.
+    """
+    if name == "raw_order_events" and schema is None:
+        return read_raw_events(spark, table_path(data_dir, name))
     schema = schema or TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """Raw events with ``event_id, event_type, payload, created_at``; the
+    payload type is taken from the files (text or variant)."""
+    stored = spark.read.parquet(path)
+    payload_type = stored.schema["payload"].dataType if "payload" in stored.columns else T.StringType()
+    fields = [f if f.name != "payload" else T.StructField("payload", payload_type) for f in TABLES["raw_order_events"].fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 

@@ -71,3 +71,21 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = dashboard.dashboard_kpis(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_id:bigint,customer_id:bigint,quantity:bigint,unit_price:decimal(10,2)>" in plan
+
+
+def test_approximate_kpis_stay_within_five_percent(spark, sf001):
+    exact = dashboard.dashboard_kpis(spark, sf001).first()
+    approx = dashboard.kpis_approx(spark, sf001).first()
+    assert approx["total_orders"] == exact["total_orders"] and approx["total_revenue"] == exact["total_revenue"]
+    for col in ("unique_customers", "unique_products"):
+        assert abs(approx[col] - exact[col]) <= 0.05 * exact[col]
+
+
+def test_approximate_top_products_meet_the_error_bounds(spark, sf001):
+    exact = {r["product_id"]: float(r["total_revenue"]) for r in dashboard.product_sales(spark, sf001).collect()}
+    kth = sorted(exact.values(), reverse=True)[4]
+    top = dashboard.top_products_approx(spark, sf001).collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    for r in top:
+        assert abs(r["est_revenue"] - exact[r["product_id"]]) <= 0.01 * abs(exact[r["product_id"]])
+        assert exact[r["product_id"]] >= 0.99 * kth
