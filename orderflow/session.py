@@ -66,11 +66,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def build_session(app_name: str = "orderflow", master: str | None = None) -> SparkSession:
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(app_name: str = "orderflow", master: str | None = None,
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and shuffle sizes at run time (small
-    sides become broadcasts, skewed partitions are split); the UI is off.
+    sides become broadcasts, skewed partitions are split, small partitions
+    are merged); the UI is off. On a cluster, set ``shuffle_partitions`` to
+    a few times the total cores, and ``rocksdb_state`` for streaming state
+    (message positions, per-key figures) that should live on local disk
+    instead of executor memory; a query keeps the state store it started with.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -80,6 +88,10 @@ def build_session(app_name: str = "orderflow", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

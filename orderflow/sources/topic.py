@@ -40,7 +40,7 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC) -> dict[str, str]:
-    """Producer options matching the reference producer: gzip, full acks, retries."""
+    """Producer options: gzip compression, acknowledgement by all in-sync replicas, three retries."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "topic": topic,
