@@ -322,3 +322,35 @@ def ingest_rates(prod: DataFrame, raw: DataFrame) -> DataFrame:
     mean = F.when(F.col("_matched") > 0,
                   F.col("_delay_us").cast("double") / F.col("_matched").cast("double") / F.lit(1e6))
     return per_minute.select("minute_start", "orders", mean.alias("avg_delay_seconds"))
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Rejected topic messages per topic partition and reason."""
+    return rejects.groupBy("partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def task_run_summary(runs: DataFrame) -> DataFrame:
+    """Per task: runs by state, last scheduled time and run durations.
+
+    Durations (completion minus schedule) are summed as exact microseconds
+    over runs that completed; the mean is the only floating-point step.
+    """
+    duration_us = F.timestamp_diff("MICROSECOND", F.col("scheduled_time"), F.col("completed_time"))
+    state = F.col("state")
+    agg = runs.groupBy("task_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(state == "SUCCEEDED").alias("succeeded"),
+        F.count_if(state == "FAILED").alias("failed"),
+        F.count_if(state == "SKIPPED").alias("skipped"),
+        F.count_if(state == "CANCELLED").alias("cancelled"),
+        F.count_if(state == "EXECUTING").alias("executing"),
+        F.max("scheduled_time").alias("last_scheduled"),
+        F.sum(duration_us).alias("_us"),
+        F.count(duration_us).alias("_completed"),
+        F.max(duration_us).alias("_max_us"),
+    )
+    mean = F.when(F.col("_completed") > 0,
+                  F.col("_us").cast("double") / F.col("_completed").cast("double") / F.lit(1e6))
+    return agg.select("task_name", "runs", "succeeded", "failed", "skipped", "cancelled", "executing",
+                      "last_scheduled", mean.alias("avg_duration_seconds"),
+                      (F.col("_max_us").cast("double") / F.lit(1e6)).alias("max_duration_seconds"))

@@ -222,3 +222,9 @@ def report_write(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def report_json(report: dict) -> str:
     return json.dumps(report, sort_keys=True, default=str)
+
+
+def task_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per task by outcome, last scheduled time and run durations."""
+    ensure_utc(spark)
+    return Q.task_run_summary(read_table(spark, data_dir, "task_history"))

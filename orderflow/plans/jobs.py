@@ -52,6 +52,8 @@ JOBS: dict[str, Job] = {
     "topic_to_orders": promotion.topic_to_orders,
     "message_rejects": promotion.message_rejects,
     "envelope_check": promotion.envelope_check,
+    "rejects_by_reason": promotion.rejects_by_reason,
+    "task_run_summary": checks.task_run_summary,
     "ingest_events": streams.ingest_events,
     "promote_orders": streams.promote_orders,
     "promote_orders_upsert": streams.promote_orders_upsert,

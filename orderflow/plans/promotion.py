@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import events as E
+from orderflow.operators import quality as Q
 from orderflow.schemas import LANDED_EVENTS, TYPED_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
@@ -99,3 +100,8 @@ def envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct topic message, the envelope members of the wrong JSON kind."""
     ensure_utc(spark)
     return E.envelope_check(read_table(spark, data_dir, "order_messages"))
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable topic messages counted per topic partition and reason."""
+    return Q.rejects_by_reason(message_rejects(spark, data_dir))
