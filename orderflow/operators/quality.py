@@ -31,13 +31,8 @@ ISSUE_NULL_PRODUCT_ID = "NULL product_id"
 ISSUE_NEGATIVE_PRICE = "Negative unit_price"
 
 
-def _tagged_union(parts: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Union of frames that share columns, with a ``_part`` tag per source."""
-    out = None
-    for tag, df in parts:
-        tagged = df.withColumn("_part", F.lit(tag))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
+def _count_rows(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -50,41 +45,29 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_key_count(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """For each ``(table_name, df, key)``, how many key values repeat."""
-    parts = []
+    """For each ``(table_name, df, key)``, how many key values repeat.
+
+    A global aggregate yields one row even when nothing repeats, so every
+    table gets its row.
+    """
+    out = None
     for name, df, key in tables:
-        repeated = duplicate_keys(df, key).select(F.lit(1).alias("_one"))
-        parts.append((name, repeated))
-    union = _tagged_union(parts)
-    counted = union.groupBy("_part").agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    # Tables without repeats have no group; the list of tables gives them a zero.
-    catalogue = union.sparkSession.createDataFrame(
-        [(name, key) for name, _, key in tables], "table_name string, key_column string")
-    return (
-        catalogue.join(counted.withColumnRenamed("_part", "table_name"), "table_name", "left")
-        .select("table_name", "key_column",
-                F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"))
-    )
+        part = duplicate_keys(df, key).agg(F.count(F.lit(1)).alias("duplicate_keys")).select(
+            F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "duplicate_keys")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def layer_profile(raw: DataFrame, prod: DataFrame) -> DataFrame:
     """Row count and earliest/latest load time of the raw and production layers."""
-    union = _tagged_union([
-        ("Raw Events", raw.select(F.col("created_at").alias("_t"))),
-        ("Production Orders", prod.select(F.col("ingested_at").alias("_t"))),
-    ])
-    agg = union.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.min("_t").alias("earliest_record"),
-        F.max("_t").alias("latest_record"),
-    )
-    names = raw.sparkSession.createDataFrame(
-        [("Raw Events",), ("Production Orders",)], "table_name string")
-    return names.join(agg.withColumnRenamed("_part", "table_name"), "table_name", "left").select(
-        "table_name",
-        F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
-        "earliest_record", "latest_record",
-    )
+    def profile(name: str, df: DataFrame, col: str) -> DataFrame:
+        return df.agg(
+            F.count(F.lit(1)).alias("record_count"),
+            F.min(col).alias("earliest_record"),
+            F.max(col).alias("latest_record"),
+        ).select(F.lit(name).alias("table_name"), "record_count", "earliest_record", "latest_record")
+    return profile("Raw Events", raw, "created_at").unionByName(
+        profile("Production Orders", prod, "ingested_at"))
 
 
 def payload_issue_counts(raw: DataFrame, root: str = "$.order") -> DataFrame:
@@ -180,29 +163,20 @@ def latest_run(runs: DataFrame, task_name: str) -> DataFrame:
 def ingestion_summary(raw: DataFrame, prod: DataFrame) -> DataFrame:
     """Raw events, production orders, distinct customers and products, revenue.
 
-    Revenue over no rows is reported as 0.
+    Revenue over no rows is reported as 0. The raw count is a scalar
+    subquery, so raw rows never enter the distinct-count aggregation.
     """
-    union = _tagged_union([
-        ("raw", raw.select(F.lit(None).cast("bigint").alias("customer_id"))),
-        ("prod", prod.select("customer_id", "product_id", line_total().alias("_rev"))),
-    ])
-    is_raw, is_prod = F.col("_part") == "raw", F.col("_part") == "prod"
-    return union.agg(
-        F.count_if(is_raw).alias("raw_events"),
-        F.count_if(is_prod).alias("prod_orders"),
+    return prod.agg(
+        F.count(F.lit(1)).alias("prod_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products"),
-        F.coalesce(F.sum("_rev").cast(REVENUE_TYPE), F.lit(0).cast(REVENUE_TYPE))
-        .alias("total_revenue"),
-    )
+        F.coalesce(F.sum(line_total()).cast(REVENUE_TYPE), F.lit(0).cast(REVENUE_TYPE)).alias("total_revenue"),
+    ).select(_count_rows(raw).scalar().alias("raw_events"), "prod_orders", "unique_customers",
+             "unique_products", "total_revenue")
 
 
 def _row_counts(raw: DataFrame, prod: DataFrame) -> DataFrame:
-    union = _tagged_union([("raw", raw.select()), ("prod", prod.select())])
-    return union.agg(
-        F.count_if(F.col("_part") == "raw").alias("raw_count"),
-        F.count_if(F.col("_part") == "prod").alias("prod_count"),
-    )
+    return _count_rows(prod).select(_count_rows(raw).scalar().alias("raw_count"), F.col("n").alias("prod_count"))
 
 
 def check_counts(raw: DataFrame, prod: DataFrame) -> DataFrame:
@@ -226,14 +200,9 @@ def check_backlog(raw: DataFrame, prod: DataFrame) -> DataFrame:
 
 def check_duplicates(raw: DataFrame, prod: DataFrame) -> DataFrame:
     """PASS when event ids (raw) and order ids (production) are unique."""
-    union = _tagged_union([
-        ("raw", duplicate_keys(raw, "event_id").select()),
-        ("prod", duplicate_keys(prod, "order_id").select()),
-    ])
-    counts = union.agg(
-        F.count_if(F.col("_part") == "raw").alias("raw_duplicates"),
-        F.count_if(F.col("_part") == "prod").alias("prod_duplicates"),
-    )
+    counts = _count_rows(duplicate_keys(prod, "order_id")).select(
+        _count_rows(duplicate_keys(raw, "event_id")).scalar().alias("raw_duplicates"),
+        F.col("n").alias("prod_duplicates"))
     ok = (F.col("raw_duplicates") == 0) & (F.col("prod_duplicates") == 0)
     return counts.withColumn("status", F.when(ok, PASS).otherwise(FAIL))
 
