@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import events as E
 from orderflow.operators import quality as Q
-from orderflow.schemas import LANDED_EVENTS, TYPED_ORDERS
+from orderflow.schemas import TYPED_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import create_orders_table, insert_new_orders
 from orderflow.sources.tables import read_table
 
-RAW_COLUMNS = ["topic", "partition", "offset", "event_id", "event_type", "payload", "created_at"]
 
 
 def prepare_orders_target(spark: SparkSession, data_dir: str, target_path: str,
@@ -53,39 +52,41 @@ def promote_flat_payloads(spark: SparkSession, data_dir: str, root: str | None =
     return L.read_written(spark, target_path, TYPED_ORDERS)
 
 
-def land_messages(spark: SparkSession, messages: DataFrame, raw_path: str, rejects_path: str) -> None:
-    """Decode the distinct messages; overwrite the raw table (partitioned by
-    landing date) with accepted ones and the rejects table with the rest."""
-    decoded = E.decode_messages(E.distinct_messages(messages)).cache()
-    try:
-        (decoded.filter(F.col("reason").isNull()).select(*LANDED_EVENTS.fieldNames())
-         .withColumn("landing_date", F.to_date("created_at"))
-         .write.mode("overwrite").partitionBy("landing_date").parquet(raw_path))
-        E.message_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        decoded.unpersist()
+def land_messages(spark: SparkSession, decoded: DataFrame, raw_path: str, rejects_path: str) -> None:
+    """Overwrite the raw table (partitioned by landing date) with the accepted
+    decoded messages and the rejects table with the rest."""
+    (E.raw_events(decoded).withColumn("landing_date", F.to_date("created_at"))
+     .write.mode("overwrite").partitionBy("landing_date").parquet(raw_path))
+    E.message_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
 
 
 def topic_to_orders(spark: SparkSession, data_dir: str, root: str | None = None,
                     buckets: int = L.DEFAULT_BUCKETS) -> DataFrame:
     """Backfill the typed orders from the whole topic in one batch.
 
-    Messages are decoded and landed in a raw table, events are extracted and
-    validated, and per order id the message earliest by (send time,
-    partition, offset) is inserted when the id is new.
+    Messages are decoded once (kept in memory for the steps below) and
+    landed in a raw table; events are extracted and validated, and per order
+    id the message earliest by (send time, partition, offset) is inserted
+    when the id is new.
     """
     ensure_utc(spark)
     root = root or new_run_dir(spark, "topic_to_orders")
     raw_path, target_path = f"{root}/raw/orders_events", f"{root}/prod/orders"
-    land_messages(spark, read_table(spark, data_dir, "order_messages"), raw_path,
-                  f"{root}/rejects/messages")
-    raw = spark.read.schema(LANDED_EVENTS).parquet(raw_path)
-    extracted = E.extract_orders(raw)
-    E.rejected_orders(extracted).select("event_id", "reasons") \
-        .write.mode("overwrite").parquet(f"{root}/rejects/orders")
-    prepare_orders_target(spark, data_dir, target_path, buckets)
-    insert_new_orders(spark, E.accepted_orders(extracted), ["sent_at", "partition", "offset"],
-                      target_path, buckets=buckets)
+    messages = read_table(spark, data_dir, "order_messages")
+    decoded = E.decode_messages(E.distinct_messages(messages)).cache()
+    extracted = None
+    try:
+        land_messages(spark, decoded, raw_path, f"{root}/rejects/messages")
+        extracted = E.extract_orders(E.raw_events(decoded)).cache()
+        E.rejected_orders(extracted).select("event_id", "reasons") \
+            .write.mode("overwrite").parquet(f"{root}/rejects/orders")
+        prepare_orders_target(spark, data_dir, target_path, buckets)
+        insert_new_orders(spark, E.accepted_orders(extracted), ["sent_at", "partition", "offset"],
+                          target_path, buckets=buckets)
+    finally:
+        decoded.unpersist()
+        if extracted is not None:
+            extracted.unpersist()
     return L.read_written(spark, target_path, TYPED_ORDERS)
 
 
