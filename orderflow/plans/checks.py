@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,8 +183,13 @@ def build_report(spark: SparkSession, data_dir: str, run_time: datetime | None =
         "recent_activity": lambda: check_activity(spark, data_dir, as_of=as_of),
         "task_status": lambda: check_run_status(spark, data_dir, task_name),
     }
-    results = {name: _run_check(build) for name, build in plan.items()}
-    summary = _run_check(lambda: ingestion_summary(spark, data_dir))
+    plan["_summary"] = lambda: ingestion_summary(spark, data_dir)
+    # The checks are independent Spark jobs; submitting them from threads lets
+    # the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        futures = {name: pool.submit(_run_check, build) for name, build in plan.items()}
+        results = {name: f.result() for name, f in futures.items()}
+    summary = results.pop("_summary")
     summary.pop("status", None)
     summary = {k: (str(v) if v is not None and not isinstance(v, (int, float, str)) else v)
                for k, v in summary.items()}
