@@ -20,3 +20,16 @@ def test_job_runs_on_odd_tables(spark, odd, name):
     df = JOBS[name](spark, odd)
     rows = df.collect()
     assert df.columns and all(len(r) == len(df.columns) for r in rows)
+
+
+READ_ONLY = ["dashboard_kpis", "kpis_extended", "product_sales", "top_products", "recent_orders",
+             "daily_orders", "orders_enriched", "check_duplicates", "check_quality", "payload_issues",
+             "promotion_rejects", "message_rejects", "envelope_check", "ingest_rates", "fk_orphans",
+             "clean_orders", "ingestion_summary", "task_run_summary"]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_plans_have_no_python_functions(spark, odd, name):
+    plan = JOBS[name](spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython",
+                                             "FlatMapGroupsInPandas", "MapInPandas"))
