@@ -1,0 +1,34 @@
+"""Row numbers under a total order, computed without a global window."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rn", start: int = 1) -> DataFrame:
+    """Add ``name``: ``start, start+1, ...`` following ``order``.
+
+    The rows are range-partitioned and sorted on ``order``, so partitions
+    follow one another in order; one count per partition (one row per
+    partition reaches the driver) gives each partition's first number, and a
+    row's number is that plus its position in the partition. No task ever
+    holds more than its own range of rows.
+    """
+    spark = df.sparkSession
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+              .cache())
+    counts = sorted((r["_part"], r["n"]) for r in
+                    ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], start
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets or [(0, start)], "_part int, _first long")
+    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (ranged.join(F.broadcast(offset_df), "_part")
+            .withColumn(name, F.col("_first") + local)
+            .drop("_part", "_pos", "_first"))

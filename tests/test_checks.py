@@ -1,4 +1,7 @@
-"""Every status of every check, on small tables the tests write."""
+"""Every status of every check, on small tables the tests write.
+
+The events, orders and runs are made up for the test.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,8 @@
-"""Encoding, decoding and extraction of order events on small hand-built rows."""
+"""Encoding, decoding and extraction of order events on small hand-built rows.
+
+Every message and payload here is made up for the test, the deliberately
+broken ones (truncated JSON, NaN, invalid UTF-8) included.
+"""
 
 import json
 from decimal import Decimal

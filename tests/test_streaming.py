@@ -1,4 +1,7 @@
-"""Streaming jobs: restarts on one checkpoint, stream equals batch, retries."""
+"""Streaming jobs: restarts on one checkpoint, stream equals batch, retries.
+
+The orders, events and messages are made up for the test.
+"""
 
 import datetime as dt
 import json
