@@ -186,3 +186,17 @@ def test_replay_restart_resumes_after_published_rows(spark, scratch):
     first = streams.replay_orders(spark, scratch, root=root, rows_per_trigger=10).count()
     again = streams.replay_orders(spark, scratch, root=root, rows_per_trigger=10).count()
     assert first == again == 30
+
+
+def test_processing_time_run_stops_after_idle_window(spark, scratch):
+    import time
+    src = f"{scratch}/topic"
+    good = json.dumps({"event_type": "order_created", "timestamp": "t", "order": {"id": 1}}).encode()
+    add_file(spark, src, [(b"1", good, "order-events", 0, i, T0, 0) for i in range(3)], TOPIC_MESSAGES, "a")
+    trigger = runner.every("1 second", idle_stop_seconds=2)
+    started = time.monotonic()
+    streams.run_ingest(spark, spark.readStream.schema(TOPIC_MESSAGES).parquet(f"{src}/*"),
+                       f"{scratch}/run", trigger=trigger)
+    assert time.monotonic() - started < 60
+    assert spark.read.parquet(f"{scratch}/run/raw/orders_events").count() == 3
+    assert not any(q.isActive for q in spark.streams.active if q.name and q.name.startswith("ingest_events"))
