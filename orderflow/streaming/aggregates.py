@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators import analytics as A
 from orderflow.operators import quality as Q
 from orderflow.sources.layers import path_exists
-from orderflow.streaming.runner import AVAILABLE_NOW, Trigger
+from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 
 @dataclass
@@ -43,7 +43,7 @@ def start_complete_aggregate(aggregated: DataFrame, paths: AggregatePaths,
         finalize(batch).write.mode("overwrite").parquet(paths.result)
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", paths.checkpoint).queryName(name))
+              .option("checkpointLocation", paths.checkpoint).queryName(unique_name(name)))
     return trigger.apply(writer).start()
 
 
@@ -137,7 +137,7 @@ def start_running_kpis(spark: SparkSession, orders: DataFrame, paths: KpiPaths,
 
     writer = (orders.select("customer_id", "product_id", "quantity", "unit_price")
               .writeStream.foreachBatch(process)
-              .option("checkpointLocation", paths.checkpoint).queryName(name))
+              .option("checkpointLocation", paths.checkpoint).queryName(unique_name(name)))
     return trigger.apply(writer).start()
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import events as E
-from orderflow.streaming.runner import AVAILABLE_NOW, Trigger
+from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 INGEST_METRICS = "ingest"
 
@@ -56,14 +56,14 @@ def start_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
     raw_writer = (
         raw.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{paths.checkpoints}/raw")
-        .partitionBy("landing_date").queryName(f"{name}_raw")
+        .partitionBy("landing_date").queryName(unique_name(f"{name}_raw"))
     )
     rejected = E.message_rejects(E.decode_messages(
         messages.dropDuplicates(E.MESSAGE_KEY) if dedupe else messages))
     reject_writer = (
         rejected.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{paths.checkpoints}/rejects")
-        .queryName(f"{name}_rejects")
+        .queryName(unique_name(f"{name}_rejects"))
     )
     raw_query = trigger.apply(raw_writer).start(paths.raw)
     reject_query = trigger.apply(reject_writer).start(paths.rejects)

@@ -25,12 +25,11 @@ from orderflow.operators import events as E
 from orderflow.schemas import RUNS
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import insert_new_orders, upsert_orders
-from orderflow.streaming.runner import AVAILABLE_NOW, Trigger
+from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 PROMOTION_TASK = "INGEST_ORDERS_TASK"
 INSERT, UPSERT = "insert", "upsert"
 
-BATCH_METRICS = "batch_metrics"
 
 
 @dataclass
@@ -98,6 +97,6 @@ def start_promotion(spark: SparkSession, raw_stream: DataFrame, paths: Promotion
 
     writer = (
         raw_stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", paths.checkpoint).queryName(name)
+        .option("checkpointLocation", paths.checkpoint).queryName(unique_name(name))
     )
     return trigger.apply(writer).start()

@@ -25,7 +25,7 @@ from orderflow.schemas import SEED_ORDERS
 from orderflow.sources.csv import csv_export, csv_scan_stream
 from orderflow.sources.layers import path_exists
 from orderflow.sources.topic import PARTITIONS, TOPIC, kafka_sink_options
-from orderflow.streaming.runner import AVAILABLE_NOW, Trigger
+from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 
 @dataclass
@@ -72,5 +72,5 @@ def start_replay(spark: SparkSession, orders: DataFrame, paths: ReplayPaths,
             (file_topic_batch(batch, batch_id, rows_per_trigger, topic, partitions)
              .write.mode("overwrite").parquet(f"{paths.topic}/batch_id={batch_id}"))
         writer = events.writeStream.foreachBatch(publish)
-    writer = writer.option("checkpointLocation", paths.checkpoint).queryName(name)
+    writer = writer.option("checkpointLocation", paths.checkpoint).queryName(unique_name(name))
     return trigger.apply(writer).start()

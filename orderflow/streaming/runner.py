@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +33,11 @@ class Trigger:
 AVAILABLE_NOW = Trigger()
 
 
+def unique_name(name: str) -> str:
+    """A query name no other active query has: names must be unique per session."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def every(interval: str, idle_stop_seconds: float | None = 5.0) -> Trigger:
     return Trigger(available_now=False, every=interval, idle_stop_seconds=idle_stop_seconds)
 
