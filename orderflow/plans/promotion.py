@@ -20,6 +20,7 @@ from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import create_orders_table, insert_new_orders
 from orderflow.sources.tables import read_table
+from orderflow.streaming.ingest import landing_rows
 
 
 
@@ -52,12 +53,11 @@ def promote_flat_payloads(spark: SparkSession, data_dir: str, root: str | None =
     return L.read_written(spark, target_path, TYPED_ORDERS)
 
 
-def land_messages(spark: SparkSession, decoded: DataFrame, raw_path: str, rejects_path: str) -> None:
-    """Overwrite the raw table (partitioned by landing date) with the accepted
-    decoded messages and the rejects table with the rest."""
-    (E.raw_events(decoded).withColumn("landing_date", F.to_date("created_at"))
-     .write.mode("overwrite").partitionBy("landing_date").parquet(raw_path))
-    E.message_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
+def land_messages(spark: SparkSession, decoded: DataFrame, landing_path: str) -> None:
+    """Overwrite the landing table with the decoded messages: accepted ones as
+    raw events, the rest with their reason, partitioned by status and landing date."""
+    (landing_rows(decoded).write.mode("overwrite")
+     .partitionBy("status", "landing_date").parquet(landing_path))
 
 
 def topic_to_orders(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -71,12 +71,12 @@ def topic_to_orders(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     ensure_utc(spark)
     root = root or new_run_dir(spark, "topic_to_orders")
-    raw_path, target_path = f"{root}/raw/orders_events", f"{root}/prod/orders"
+    landing, target_path = f"{root}/raw/landing", f"{root}/prod/orders"
     messages = read_table(spark, data_dir, "order_messages")
     decoded = E.decode_messages(E.distinct_messages(messages)).cache()
     extracted = None
     try:
-        land_messages(spark, decoded, raw_path, f"{root}/rejects/messages")
+        land_messages(spark, decoded, landing)
         extracted = E.extract_orders(E.raw_events(decoded)).cache()
         E.rejected_orders(extracted).select("event_id", "reasons") \
             .write.mode("overwrite").parquet(f"{root}/rejects/orders")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import quality as Q
 from orderflow.plans import checks
-from orderflow.schemas import LANDED_EVENTS, RAW_EVENTS, SEED_ORDERS, TYPED_ORDERS
+from orderflow.schemas import RAW_EVENTS, SEED_ORDERS, TYPED_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import create_orders_table, read_orders
@@ -23,7 +23,8 @@ from orderflow.sources.tables import read_table, read_table_stream, table_path
 from orderflow.sources.topic import read_published_stream, read_topic_batch, read_topic_files
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
-from orderflow.streaming.ingest import IngestPaths, start_ingest
+from orderflow.streaming.ingest import (IngestPaths, read_landed_events, start_ingest,
+                                        stream_landed_events)
 from orderflow.streaming.promote import INSERT, UPSERT, PromotionPaths, start_promotion
 from orderflow.streaming.replay import ReplayPaths, start_replay
 
@@ -39,13 +40,12 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
 
 def run_ingest(spark: SparkSession, messages: DataFrame, root: str,
                trigger: runner.Trigger = runner.AVAILABLE_NOW, dedupe: bool = True) -> list[dict]:
-    """Land a message stream under ``root``; returns per-batch progress."""
-    paths = IngestPaths(raw=f"{root}/raw/orders_events", rejects=f"{root}/rejects/messages",
-                        checkpoints=f"{root}/checkpoints/ingest")
-    raw_q, rej_q = start_ingest(spark, messages, paths, trigger, dedupe)
-    runner.run(raw_q, trigger)
-    runner.run(rej_q, trigger)
-    progress = runner.progress_rows(raw_q, "ingest_events")
+    """Land a message stream in ``root/landing``; returns per-batch progress,
+    which is also appended to ``root/metrics/ingest``."""
+    paths = IngestPaths(landing=landing_path(root), checkpoint=f"{root}/checkpoints/ingest")
+    query = start_ingest(spark, messages, paths, trigger, dedupe)
+    runner.run(query, trigger)
+    progress = runner.progress_rows(query, "ingest_events")
     if progress:
         rows = [(p["batch_id"], p["observed"].get("processed", p["input_rows"]), p["observed"].get("accepted"),
                  p["observed"].get("rejected"), p["processed_rows_per_second"]) for p in progress]
@@ -53,13 +53,17 @@ def run_ingest(spark: SparkSession, messages: DataFrame, root: str,
     return progress
 
 
+def landing_path(root: str) -> str:
+    return f"{root}/raw/landing"
+
+
 def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the topic's messages in the raw events table; returns the raw rows."""
+    """Land the topic's messages in the raw layer; returns the raw events."""
     root = _root(spark, root, "ingest_events")
     messages = read_topic_files(spark, table_path(data_dir, "order_messages"), max_files_per_trigger)
     run_ingest(spark, messages, root)
-    return spark.read.schema(LANDED_EVENTS).parquet(f"{root}/raw/orders_events").select(*RAW_OUTPUT)
+    return read_landed_events(spark, landing_path(root)).select(*RAW_OUTPUT)
 
 
 def _promotion_paths(root: str, target: str | None = None, runs: str | None = None) -> PromotionPaths:
@@ -150,9 +154,8 @@ def replay_end_to_end(spark: SparkSession, data_dir: str, root: str | None = Non
     paths = _promotion_paths(root, target=table_path(tables, "prod_orders"),
                              runs=table_path(tables, "task_history"))
     create_orders_table(spark, paths.target)
-    raw_stream = spark.readStream.schema(LANDED_EVENTS).parquet(f"{root}/raw/orders_events")
-    run_promotion(spark, raw_stream, paths)
-    landed = spark.read.schema(LANDED_EVENTS).parquet(f"{root}/raw/orders_events")
+    run_promotion(spark, stream_landed_events(spark, landing_path(root)), paths)
+    landed = read_landed_events(spark, landing_path(root))
     landed.select("event_id", "event_type", "payload", "created_at") \
         .write.mode("overwrite").parquet(table_path(tables, "raw_order_events"))
     report = checks.build_report(spark, tables, as_of=None)

@@ -1,11 +1,14 @@
-"""Land topic messages in the raw events table, continuously.
+"""Land topic messages in the raw layer, continuously.
 
-Two checkpointed queries read the same topic: one appends accepted events
-to the raw table (a Parquet file sink partitioned by landing date), the
-other appends undecodable messages with their reason to the rejects table.
-File sinks commit each micro-batch exactly once through their own log, so
-a restart after a stop neither loses nor repeats a message. A bad message
-is only ever a reject row; it never fails a batch.
+One checkpointed query reads the topic, decodes each message once and
+appends every message to a landing table, a Parquet file sink partitioned
+by ``status`` (``accepted`` or ``rejected``) and landing date. The raw
+events table is the ``status=accepted`` part and the quarantine the
+``status=rejected`` part; readers select a part with a partition filter.
+The file sink commits each micro-batch exactly once through its own log, so
+a restart after a stop neither loses nor repeats a message, and a stream
+reading the landing table sees each committed file once. A bad message is
+only ever a rejected row; it never fails a batch.
 
 Copies of a message (same topic, partition and offset) are dropped with a
 stateful deduplication; its state holds the message positions seen so far,
@@ -19,23 +22,49 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import events as E
+from orderflow.schemas import LANDED_EVENTS
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 INGEST_METRICS = "ingest"
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+# Landing rows: raw event fields for accepted messages, the message bytes
+# and reason for rejected ones, and the two partition columns.
+LANDING = T.StructType(LANDED_EVENTS.fields + [
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("reason", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("landing_date", T.DateType()),
+])
+RAW_COLUMNS = LANDED_EVENTS.fieldNames()
+REJECT_COLUMNS = ["topic", "partition", "offset", "key", "value", "reason"]
 
 
 @dataclass
 class IngestPaths:
-    raw: str
-    rejects: str
-    checkpoints: str
+    landing: str
+    checkpoint: str
+
+
+def landing_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the landing shape; bytes are kept only for rejects."""
+    rejected = F.col("reason").isNotNull()
+    return decoded.select(
+        *[F.when(~rejected, F.col(c)).alias(c) if c in ("event_id", "event_type", "payload") else F.col(c)
+          for c in RAW_COLUMNS],
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        "reason",
+        F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("status"),
+        F.to_date("created_at").alias("landing_date"),
+    )
 
 
 def decoded_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Decoded messages with per-batch processed and rejected counts observed."""
+    """Decoded messages with per-batch processed, accepted and rejected counts observed."""
     if dedupe:
         messages = messages.dropDuplicates(E.MESSAGE_KEY)
     decoded = E.decode_messages(messages)
@@ -49,22 +78,30 @@ def decoded_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def start_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
                  trigger: Trigger = AVAILABLE_NOW, dedupe: bool = True,
-                 name: str = "ingest_events") -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the raw and rejects queries over the message stream."""
-    decoded = decoded_stream(messages, dedupe)
-    raw = E.raw_events(decoded).withColumn("landing_date", F.to_date("created_at"))
-    raw_writer = (
-        raw.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{paths.checkpoints}/raw")
-        .partitionBy("landing_date").queryName(unique_name(f"{name}_raw"))
-    )
-    rejected = E.message_rejects(E.decode_messages(
-        messages.dropDuplicates(E.MESSAGE_KEY) if dedupe else messages))
-    reject_writer = (
-        rejected.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{paths.checkpoints}/rejects")
-        .queryName(unique_name(f"{name}_rejects"))
+                 name: str = "ingest_events") -> StreamingQuery:
+    """Start the landing query over the message stream."""
+    writer = (
+        landing_rows(decoded_stream(messages, dedupe))
+        .writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
+        .partitionBy("status", "landing_date").queryName(unique_name(name))
     )
-    raw_query = trigger.apply(raw_writer).start(paths.raw)
-    reject_query = trigger.apply(reject_writer).start(paths.rejects)
-    return raw_query, reject_query
+    return trigger.apply(writer).start(paths.landing)
+
+
+def read_landed_events(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw events of a landing table (its ``status=accepted`` part)."""
+    return (spark.read.schema(LANDING).parquet(landing)
+            .filter(F.col("status") == ACCEPTED).select(*RAW_COLUMNS))
+
+
+def read_landed_rejects(spark: SparkSession, landing: str) -> DataFrame:
+    """The quarantined messages of a landing table (its ``status=rejected`` part)."""
+    return (spark.read.schema(LANDING).parquet(landing)
+            .filter(F.col("status") == REJECTED).select(*REJECT_COLUMNS))
+
+
+def stream_landed_events(spark: SparkSession, landing: str) -> DataFrame:
+    """Append stream of the raw events landed so far and from now on."""
+    return (spark.readStream.schema(LANDING).parquet(landing)
+            .filter(F.col("status") == ACCEPTED).select(*RAW_COLUMNS))

@@ -14,6 +14,7 @@ from orderflow.schemas import RAW_EVENTS, SEED_ORDERS, TOPIC_MESSAGES, TYPED_ORD
 from orderflow.sources.orders_table import create_orders_table, read_orders
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
+from orderflow.streaming.ingest import read_landed_events, read_landed_rejects
 from orderflow.streaming.promote import PromotionPaths, start_promotion
 
 T0 = dt.datetime(2025, 1, 1)
@@ -147,9 +148,9 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     more = [(b"1", good, "order-events", 0, i, T0, 0) for i in range(5, 8)] + [msgs[0]]  # a copy of offset 0
     add_file(spark, src, more, TOPIC_MESSAGES, "b")
     streams.run_ingest(spark, topic(), root)
-    raw = spark.read.parquet(f"{root}/raw/orders_events")
+    raw = read_landed_events(spark, streams.landing_path(root))
     assert sorted(r["offset"] for r in raw.collect()) == list(range(8))
-    assert spark.read.parquet(f"{root}/rejects/messages").count() == 1
+    assert read_landed_rejects(spark, streams.landing_path(root)).count() == 1
 
 
 def test_replay_publishes_bounded_keyed_batches(spark, scratch):
@@ -198,5 +199,5 @@ def test_processing_time_run_stops_after_idle_window(spark, scratch):
     streams.run_ingest(spark, spark.readStream.schema(TOPIC_MESSAGES).parquet(f"{src}/*"),
                        f"{scratch}/run", trigger=trigger)
     assert time.monotonic() - started < 60
-    assert spark.read.parquet(f"{scratch}/run/raw/orders_events").count() == 3
+    assert read_landed_events(spark, streams.landing_path(f"{scratch}/run")).count() == 3
     assert not any(q.isActive for q in spark.streams.active if q.name and q.name.startswith("ingest_events"))
