@@ -8,8 +8,9 @@ aggregation over everything read so far. Orders are accepted however late
 they arrive: there is no watermark, and no key is ever closed or dropped.
 
 Exact distinct counts cannot be streaming aggregates, so the running KPIs
-keep their own state: per batch, the ids not seen before are appended to a
-``seen`` table under the batch id, and the running totals are written under
+keep their own state: per batch, the ids not seen before (an anti-join
+against earlier batches) are appended to a ``seen`` table under the batch
+id, and the running totals, the counts of new ids added, are written under
 the batch id too. A retried batch rewrites its own folders and reads only
 earlier batches, so nothing is counted twice.
 """
@@ -112,19 +113,20 @@ def kpi_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: KpiPa
         before = spark.read.parquet(paths.seen).filter(F.col("batch_id") < batch_id).select("kind", "id")
         ids = ids.join(before, ["kind", "id"], "left_anti")
     ids.write.mode("overwrite").parquet(f"{paths.seen}/batch_id={batch_id}")
+    fresh = {r["kind"]: r["n"] for r in
+             spark.read.schema("kind string, id long").parquet(f"{paths.seen}/batch_id={batch_id}")
+             .groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     part = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(A.line_total()).alias("rev")).first()
     prev = None
     if path_exists(spark, paths.history):
         prev = (spark.read.parquet(paths.history).filter(F.col("batch_id") < batch_id)
                 .orderBy(F.col("batch_id").desc()).limit(1).first())
-    distinct = {r["kind"]: r["n"] for r in
-                spark.read.parquet(paths.seen).filter(F.col("batch_id") <= batch_id)
-                .groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     total_orders = (prev["total_orders"] if prev else 0) + part["n"]
     revenues = [r for r in ((prev["total_revenue"] if prev else None), part["rev"]) if r is not None]
     row = (batch_id, total_orders, sum(revenues) if revenues else None,
-           distinct.get("customer", 0), distinct.get("product", 0))
+           (prev["unique_customers"] if prev else 0) + fresh.get("customer", 0),
+           (prev["unique_products"] if prev else 0) + fresh.get("product", 0))
     current = spark.createDataFrame([row], _KPI_SCHEMA)
     current.write.mode("overwrite").parquet(f"{paths.history}/batch_id={batch_id}")
     current.drop("batch_id").write.mode("overwrite").parquet(paths.result)

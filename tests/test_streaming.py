@@ -201,3 +201,16 @@ def test_processing_time_run_stops_after_idle_window(spark, scratch):
     assert time.monotonic() - started < 60
     assert read_landed_events(spark, streams.landing_path(f"{scratch}/run")).count() == 3
     assert not any(q.isActive for q in spark.streams.active if q.name and q.name.startswith("ingest_events"))
+
+
+def test_running_kpis_with_a_batch_of_only_known_ids(spark, scratch):
+    src = f"{scratch}/in"
+    paths = G.KpiPaths(result=f"{scratch}/kpis", seen=f"{scratch}/seen", history=f"{scratch}/hist",
+                       checkpoint=f"{scratch}/ck")
+    add_file(spark, src, typed_rows(0, 9), TYPED_ORDERS, "a")
+    stream = lambda: spark.readStream.schema(TYPED_ORDERS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    runner.run(G.start_running_kpis(spark, stream(), paths))
+    add_file(spark, src, typed_rows(0, 9), TYPED_ORDERS, "b")   # the same orders again: no new ids
+    runner.run(G.start_running_kpis(spark, stream(), paths))
+    expected = A.kpis(spark.read.schema(TYPED_ORDERS).parquet(f"{src}/*")).first()
+    assert tuple(spark.read.parquet(paths.result).first()) == tuple(expected)
