@@ -90,11 +90,6 @@ def as_money(v: Column, path: str) -> Column:
     return money_value(member(v, path))
 
 
-def as_utc_time(v: Column, path: str) -> Column:
-    """Time member: ISO-8601 text converted to a UTC wall time."""
-    return utc_time_value(member(v, path))
-
-
 def as_text(v: Column, path: str) -> Column:
     """A string member as text; other kinds as their JSON text; NULL if absent or null."""
     m = member(v, path)

@@ -37,10 +37,6 @@ def line_total(quantity: str = "quantity", unit_price: str = "unit_price") -> Co
     return F.col(quantity) * F.col(unit_price)
 
 
-def with_line_total(orders: DataFrame, name: str = "total_amount") -> DataFrame:
-    return orders.withColumn(name, line_total())
-
-
 def trailing_hours(df: DataFrame, as_of: datetime | str, hours: float,
                    col: str = "sold_at") -> DataFrame:
     """Rows at or after ``as_of`` minus ``hours``; there is no upper bound."""

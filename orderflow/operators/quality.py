@@ -253,12 +253,6 @@ def overall_status(statuses: Sequence[str]) -> str:
     return FAIL if any(s in (FAIL, ERROR) for s in statuses) else PASS
 
 
-def status_column(statuses: Column) -> Column:
-    """Column form of ``overall_status`` over an array of statuses."""
-    bad = F.exists(statuses, lambda s: s.isin(FAIL, ERROR))
-    return F.when(bad, FAIL).otherwise(PASS)
-
-
 def raw_order_id(v: Column) -> Column:
     """Order id carried by a parsed raw payload: ``order.id`` of an envelope,
     ``id`` of a bare order, as an integer; NULL when it does not convert."""

@@ -9,7 +9,6 @@ own, so a failure while executing one becomes its ``ERROR`` row too.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -226,10 +225,6 @@ def report_write(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.to_json("checks").alias("checks"), F.to_json("summary").alias("summary"))
 
 
-def report_json(report: dict) -> str:
-    return json.dumps(report, sort_keys=True, default=str)
-
-
 def task_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per task by outcome, last scheduled time and run durations."""
     ensure_utc(spark)

@@ -143,6 +143,3 @@ TABLES: dict[str, T.StructType] = {
     "order_ledger": SALES,
     "task_history": RUNS,
 }
-
-# Order fields carried by an event, in envelope order.
-ORDER_FIELDS = ("id", "product_id", "customer_id", "quantity", "unit_price", "sold_at")

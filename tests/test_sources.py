@@ -53,3 +53,14 @@ def test_file_topic_keeps_keys_on_one_partition(spark, scratch):
         parts.setdefault(r["key"], set()).add(r["partition"])
         offsets.add((r["partition"], r["offset"]))
     assert len(out) == 60 and len(offsets) == 60 and all(len(p) == 1 for p in parts.values())
+
+
+def test_raw_append_partitions_by_landing_date(spark, scratch):
+    rows = [("e1", "order_created", "{}", dt.datetime(2025, 1, 1, 10)),
+            ("e2", "order_created", "{}", dt.datetime(2025, 1, 2, 10))]
+    df = spark.createDataFrame(rows, "event_id string, event_type string, payload string, created_at timestamp_ntz")
+    L.raw_append(df, f"{scratch}/raw")
+    L.raw_append(df.limit(1), f"{scratch}/raw")
+    dates = sorted(d for d in os.listdir(f"{scratch}/raw") if d.startswith("landing_date="))
+    assert dates == ["landing_date=2025-01-01", "landing_date=2025-01-02"]
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3
