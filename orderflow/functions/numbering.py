@@ -16,11 +16,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rn", start:
     partition reaches the driver) gives each partition's first number, and a
     row's number is that plus its position in the partition. No task ever
     holds more than its own range of rows.
+
+    The partition count is fixed, so the count job and the numbering job
+    see the same sampled boundaries and the same partitions; rows tied under
+    ``order`` may swap numbers between them, which ties allow anyway.
     """
     spark = df.sparkSession
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-              .cache())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
     counts = sorted((r["_part"], r["n"]) for r in
                     ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], start
