@@ -11,7 +11,6 @@ the same folder inserts nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.operators import events as E
 from orderflow.operators import quality as Q
