@@ -28,6 +28,7 @@ from orderflow.operators import analytics as A
 from orderflow.operators import quality as Q
 from orderflow.sources.layers import path_exists
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
+from orderflow.streaming.runner import state_partitions as sized_state
 
 
 @dataclass
@@ -38,14 +39,17 @@ class AggregatePaths:
 
 def start_complete_aggregate(aggregated: DataFrame, paths: AggregatePaths,
                              finalize: Callable[[DataFrame], DataFrame] = lambda df: df,
-                             trigger: Trigger = AVAILABLE_NOW, name: str = "aggregate") -> StreamingQuery:
-    """Run a streaming aggregation and replace ``paths.result`` after each batch."""
+                             trigger: Trigger = AVAILABLE_NOW, name: str = "aggregate",
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Run a streaming aggregation and replace ``paths.result`` after each batch;
+    ``state_partitions`` sizes the aggregation state of a new checkpoint."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         finalize(batch).write.mode("overwrite").parquet(paths.result)
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", paths.checkpoint).queryName(unique_name(name)))
-    return trigger.apply(writer).start()
+    with sized_state(aggregated.sparkSession, state_partitions):
+        return trigger.apply(writer).start()
 
 
 def daily_state(orders: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators import events as E
 from orderflow.schemas import LANDED_EVENTS
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
+from orderflow.streaming.runner import state_partitions as sized_state
 
 INGEST_METRICS = "ingest"
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -78,15 +79,17 @@ def decoded_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def start_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
                  trigger: Trigger = AVAILABLE_NOW, dedupe: bool = True,
-                 name: str = "ingest_events") -> StreamingQuery:
-    """Start the landing query over the message stream."""
+                 name: str = "ingest_events", state_partitions: int | None = None) -> StreamingQuery:
+    """Start the landing query over the message stream; ``state_partitions``
+    sizes the deduplication state of a new checkpoint."""
     writer = (
         landing_rows(decoded_stream(messages, dedupe))
         .writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .partitionBy("status", "landing_date").queryName(unique_name(name))
     )
-    return trigger.apply(writer).start(paths.landing)
+    with sized_state(spark, state_partitions):
+        return trigger.apply(writer).start(paths.landing)
 
 
 def read_landed_events(spark: SparkSession, landing: str) -> DataFrame:

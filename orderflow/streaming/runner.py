@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -33,6 +35,27 @@ class Trigger:
 AVAILABLE_NOW = Trigger()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query copies the session's settings when it starts and
+    records its state partitioning in the checkpoint, so the shuffle
+    partition count is only changed around ``start()``; a restarted query
+    keeps the count it was created with.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def unique_name(name: str) -> str:
     """A query name no other active query has: names must be unique per session."""
     return f"{name}_{uuid.uuid4().hex[:8]}"

@@ -214,3 +214,19 @@ def test_running_kpis_with_a_batch_of_only_known_ids(spark, scratch):
     runner.run(G.start_running_kpis(spark, stream(), paths))
     expected = A.kpis(spark.read.schema(TYPED_ORDERS).parquet(f"{src}/*")).first()
     assert tuple(spark.read.parquet(paths.result).first()) == tuple(expected)
+
+
+def test_state_partitions_size_a_new_query_only(spark, scratch):
+    src = f"{scratch}/in"
+    add_file(spark, src, typed_rows(0, 20), TYPED_ORDERS, "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    paths = G.AggregatePaths(result=f"{scratch}/result", checkpoint=f"{scratch}/ck")
+    stream = spark.readStream.schema(TYPED_ORDERS).parquet(f"{src}/*")
+    query = G.start_complete_aggregate(G.daily_state(stream), paths, state_partitions=3)
+    runner.run(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import os
+    state_dirs = [d for d in os.listdir(f"{scratch}/ck/state/0") if d.isdigit()]
+    assert len(state_dirs) == 3
+    batch = A.daily_orders(spark.read.schema(TYPED_ORDERS).parquet(f"{src}/*"))
+    assert sorted_rows(spark.read.parquet(paths.result)) == sorted_rows(batch)
