@@ -64,3 +64,11 @@ def test_raw_append_partitions_by_landing_date(spark, scratch):
     dates = sorted(d for d in os.listdir(f"{scratch}/raw") if d.startswith("landing_date="))
     assert dates == ["landing_date=2025-01-01", "landing_date=2025-01-02"]
     assert spark.read.parquet(f"{scratch}/raw").count() == 3
+
+
+def test_csv_export_caps_rows_per_file(spark, scratch):
+    rows = [(i, 1000, 5, 1, Decimal("1.00"), dt.datetime(2024, 1, 1)) for i in range(95)]
+    path = f"{scratch}/orders.csv"
+    csv_export(spark.createDataFrame(rows, SEED_ORDERS).repartition(7), path, rows_per_file=20)
+    counts = [sum(1 for _ in open(os.path.join(path, f))) - 1 for f in os.listdir(path) if f.endswith(".csv")]
+    assert sum(counts) == 95 and max(counts) <= 20 and len(counts) == 5
