@@ -58,11 +58,16 @@ def landing_path(root: str) -> str:
 
 
 def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the topic's messages in the raw layer; returns the raw events."""
+                  max_files_per_trigger: int | None = None,
+                  trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
+    """Land the topic's messages in the raw layer; returns the raw events.
+
+    ``trigger=runner.every("5 seconds")`` keeps landing new files and stops
+    after five idle seconds; the default lands what is there and stops.
+    """
     root = _root(spark, root, "ingest_events")
     messages = read_topic_files(spark, table_path(data_dir, "order_messages"), max_files_per_trigger)
-    run_ingest(spark, messages, root)
+    run_ingest(spark, messages, root, trigger)
     return read_landed_events(spark, landing_path(root)).select(*RAW_OUTPUT)
 
 
@@ -80,25 +85,31 @@ def run_promotion(spark: SparkSession, raw_stream: DataFrame, paths: PromotionPa
 
 
 def _promote(spark: SparkSession, data_dir: str, root: str | None, mode: str, job: str,
-             buckets: int) -> DataFrame:
+             buckets: int, trigger: runner.Trigger) -> DataFrame:
     root = _root(spark, root, job)
     paths = _promotion_paths(root)
     create_orders_table(spark, paths.target, read_table(spark, data_dir, "prod_orders"), buckets)
     raw = read_table_stream(spark, table_path(data_dir, "raw_order_events"), RAW_EVENTS)
-    run_promotion(spark, raw, paths, mode, buckets=buckets)
+    run_promotion(spark, raw, paths, mode, trigger, buckets=buckets)
     return read_orders(spark, paths.target)
 
 
 def promote_orders(spark: SparkSession, data_dir: str, root: str | None = None,
-                   buckets: int = L.DEFAULT_BUCKETS) -> DataFrame:
-    """Promote new raw events into typed orders, inserting only unseen order ids."""
-    return _promote(spark, data_dir, root, INSERT, "promote_orders", buckets)
+                   buckets: int = L.DEFAULT_BUCKETS,
+                   trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
+    """Promote new raw events into typed orders, inserting only unseen order ids.
+
+    On demand by default; ``trigger=runner.every("1 minute", None)`` runs a
+    promotion each minute in which new raw files arrived.
+    """
+    return _promote(spark, data_dir, root, INSERT, "promote_orders", buckets, trigger)
 
 
 def promote_orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                          buckets: int = L.DEFAULT_BUCKETS) -> DataFrame:
+                          buckets: int = L.DEFAULT_BUCKETS,
+                          trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
     """Promote new raw events as an upsert: an order id's latest event wins."""
-    return _promote(spark, data_dir, root, UPSERT, "promote_orders_upsert", buckets)
+    return _promote(spark, data_dir, root, UPSERT, "promote_orders_upsert", buckets, trigger)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

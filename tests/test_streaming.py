@@ -230,3 +230,12 @@ def test_state_partitions_size_a_new_query_only(spark, scratch):
     assert len(state_dirs) == 3
     batch = A.daily_orders(spark.read.schema(TYPED_ORDERS).parquet(f"{src}/*"))
     assert sorted_rows(spark.read.parquet(paths.result)) == sorted_rows(batch)
+
+
+def test_promotion_on_a_processing_time_trigger(spark, sf0001, scratch):
+    out = streams.promote_orders(spark, sf0001, root=scratch, buckets=4,
+                                 trigger=runner.every("1 second", idle_stop_seconds=2))
+    on_demand = streams.promote_orders(spark, sf0001, root=f"{scratch}/again", buckets=4)
+    cols = ["order_id", "product_id", "customer_id", "quantity", "unit_price", "sold_at"]
+    assert sorted_rows(out.select(cols)) == sorted_rows(on_demand.select(cols))
+    assert spark.read.parquet(f"{scratch}/prod/runs").count() >= 1
