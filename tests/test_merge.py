@@ -99,3 +99,16 @@ def test_sales_upsert_is_idempotent_and_keeps_load_times(spark, scratch):
     assert len(by_id[1]) == 2 and all(r[3] == 2 and r[7] == t0 for r in by_id[1])
     assert by_id[3][0][5] is None and by_id[3][0][7] == dt.datetime(2025, 1, 1)
     assert by_id[9][0][3] == 1 and -1 in by_id
+
+
+def test_bucket_reads_are_partition_filters(spark, scratch):
+    path = f"{scratch}/t"
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "k long, v string")
+    L.write_table(df, path, "overwrite", "k", buckets=8)
+    only = L.touched_buckets(spark.createDataFrame([(3,), (5,)], "k long"), "k", 8)
+    read = L.read_buckets(spark, path, df.schema, only)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "_bucket" in partition_filters
+    assert sorted(r["k"] for r in read.collect() if r["k"] in (3, 5)) == [3, 5]
+    assert read.count() < 40
