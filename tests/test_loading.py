@@ -47,3 +47,40 @@ def test_load_job_writes_table_and_rejects(spark, sf001, scratch):
     assert len(first) + rejects == seed.count()
     again = loading.load_customers(spark, sf001, root=scratch).select(cols).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_loads_match_the_rules_applied_in_duckdb(spark, sf001, scratch):
+    from tests.compare import duck, duck_rows, spark_rows
+    con = duck(sf001)
+    customers = loading.load_customers(spark, sf001, root=f"{scratch}/c").drop("created_at", "updated_at")
+    assert spark_rows(customers) == duck_rows(con, """
+        SELECT customer_id, name, email, city, channel FROM seed_customers
+        WHERE name IS NOT NULL AND email IS NOT NULL AND length(name) <= 255 AND length(email) <= 255
+          AND (city IS NULL OR length(city) <= 255) AND (channel IS NULL OR length(channel) <= 50)""")
+    inventory = loading.load_inventory(spark, sf001, root=f"{scratch}/i").drop("created_at", "updated_at")
+    assert spark_rows(inventory) == duck_rows(con, """
+        SELECT product_id, product_name, category, unit_price, coalesce(stock_quantity, 0) FROM seed_products
+        WHERE product_name IS NOT NULL AND unit_price IS NOT NULL AND length(product_name) <= 255
+          AND (category IS NULL OR length(category) <= 100)""")
+
+
+def test_batch_upsert_matches_a_brute_force_merge(spark, sf001, scratch):
+    from tests.compare import duck, duck_rows, spark_rows
+    con = duck(sf001)
+    cols = ["order_id", "customer_id", "product_id", "quantity", "unit_price", "order_total", "sold_at"]
+    merged = loading.batch_upsert(spark, sf001, root=scratch).select(cols)
+    expected = duck_rows(con, """
+        WITH numbered AS (SELECT *, row_number() OVER () AS pos FROM seed_orders),
+        src AS (
+          SELECT id AS order_id, customer_id, product_id, quantity, unit_price,
+                 TRY_CAST(quantity * unit_price AS DECIMAL(12,2)) AS order_total, sold_at
+          FROM numbered WHERE id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY pos DESC) = 1)
+        SELECT s.order_id, s.customer_id, s.product_id, s.quantity, s.unit_price, s.order_total, s.sold_at
+        FROM order_ledger t JOIN src s ON t.order_id = s.order_id
+        UNION ALL
+        SELECT t.order_id, t.customer_id, t.product_id, t.quantity, t.unit_price, t.order_total, t.sold_at
+        FROM order_ledger t WHERE t.order_id IS NULL OR t.order_id NOT IN (SELECT order_id FROM src)
+        UNION ALL
+        SELECT * FROM src WHERE order_id NOT IN (SELECT order_id FROM order_ledger WHERE order_id IS NOT NULL)""")
+    assert spark_rows(merged) == expected
