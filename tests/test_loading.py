@@ -84,3 +84,39 @@ def test_batch_upsert_matches_a_brute_force_merge(spark, sf001, scratch):
         UNION ALL
         SELECT * FROM src WHERE order_id NOT IN (SELECT order_id FROM order_ledger WHERE order_id IS NOT NULL)""")
     assert spark_rows(merged) == expected
+
+
+def test_flat_payload_recovery_matches_a_brute_force_version(spark, sf001, scratch):
+    from orderflow.plans import promotion
+    from tests.compare import duck, duck_rows, spark_rows
+    con = duck(sf001)
+    cols = ["order_id", "product_id", "customer_id", "quantity", "unit_price", "sold_at"]
+    out = promotion.promote_flat_payloads(spark, sf001, root=scratch, buckets=4).select(cols)
+
+    def as_long(path):
+        return (f"CASE WHEN json_type(json_extract(payload, '{path}')) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') "
+                f"THEN TRY_CAST(TRY_CAST(json_extract_string(payload, '{path}') AS DECIMAL(38,0)) AS BIGINT) END")
+
+    expected = duck_rows(con, f"""
+        WITH flat AS (
+          SELECT * FROM raw_order_events
+          WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' AND json_extract(payload, '$.order') IS NULL),
+        typed AS (
+          SELECT event_id, created_at,
+                 {as_long('$.id')} AS order_id, {as_long('$.product_id')} AS product_id,
+                 {as_long('$.customer_id')} AS customer_id, {as_long('$.quantity')} AS quantity,
+                 CASE WHEN json_type(json_extract(payload, '$.unit_price')) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+                      THEN TRY_CAST(json_extract_string(payload, '$.unit_price') AS DECIMAL(10,2)) END AS unit_price,
+                 CASE WHEN json_type(json_extract(payload, '$.sold_at')) = 'VARCHAR'
+                      THEN CAST(TRY_CAST(json_extract_string(payload, '$.sold_at') AS TIMESTAMPTZ) AS TIMESTAMP) END AS sold_at
+          FROM flat),
+        accepted AS (
+          SELECT * FROM typed
+          WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+            AND quantity IS NOT NULL AND unit_price IS NOT NULL AND sold_at IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY created_at NULLS LAST, event_id) = 1)
+        SELECT order_id, product_id, customer_id, quantity, unit_price, sold_at FROM prod_orders
+        UNION ALL
+        SELECT order_id, product_id, customer_id, quantity, unit_price, sold_at FROM accepted
+        WHERE order_id NOT IN (SELECT order_id FROM prod_orders WHERE order_id IS NOT NULL)""")
+    assert spark_rows(out) == expected
