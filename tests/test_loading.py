@@ -120,3 +120,43 @@ def test_flat_payload_recovery_matches_a_brute_force_version(spark, sf001, scrat
         SELECT order_id, product_id, customer_id, quantity, unit_price, sold_at FROM accepted
         WHERE order_id NOT IN (SELECT order_id FROM prod_orders WHERE order_id IS NOT NULL)""")
     assert spark_rows(out) == expected
+
+
+def test_topic_backfill_matches_a_brute_force_version(spark, sf001, scratch):
+    from orderflow.plans import promotion
+    from tests.compare import duck, duck_rows, spark_rows
+    con = duck(sf001)
+    cols = ["order_id", "product_id", "customer_id", "quantity", "unit_price", "sold_at"]
+    out = promotion.topic_to_orders(spark, sf001, root=scratch, buckets=4).select(cols)
+
+    def as_long(path):
+        return (f"CASE WHEN json_type(json_extract(txt, '{path}')) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') "
+                f"THEN TRY_CAST(TRY_CAST(json_extract_string(txt, '{path}') AS DECIMAL(38,0)) AS BIGINT) END")
+
+    expected = duck_rows(con, f"""
+        WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages),
+        t AS (SELECT *, try(decode(value)) AS txt FROM m),
+        ok AS (
+          SELECT * FROM t
+          WHERE txt IS NOT NULL AND json_valid(txt)
+            AND NOT regexp_matches(txt, '(^|[:,\\[]\\s*)-?(NaN|Infinity)\\s*([,}}\\]]|$)')
+            AND json_type(txt::JSON) = 'OBJECT'),
+        typed AS (
+          SELECT "timestamp" AS sent, "partition" AS part, "offset" AS off,
+                 {as_long('$.order.id')} AS order_id, {as_long('$.order.product_id')} AS product_id,
+                 {as_long('$.order.customer_id')} AS customer_id, {as_long('$.order.quantity')} AS quantity,
+                 CASE WHEN json_type(json_extract(txt, '$.order.unit_price')) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+                      THEN TRY_CAST(json_extract_string(txt, '$.order.unit_price') AS DECIMAL(10,2)) END AS unit_price,
+                 CASE WHEN json_type(json_extract(txt, '$.order.sold_at')) = 'VARCHAR'
+                      THEN CAST(TRY_CAST(json_extract_string(txt, '$.order.sold_at') AS TIMESTAMPTZ) AS TIMESTAMP) END AS sold_at
+          FROM ok),
+        accepted AS (
+          SELECT * FROM typed
+          WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+            AND quantity IS NOT NULL AND unit_price IS NOT NULL AND sold_at IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sent, part, off) = 1)
+        SELECT order_id, product_id, customer_id, quantity, unit_price, sold_at FROM prod_orders
+        UNION ALL
+        SELECT order_id, product_id, customer_id, quantity, unit_price, sold_at FROM accepted
+        WHERE order_id NOT IN (SELECT order_id FROM prod_orders WHERE order_id IS NOT NULL)""")
+    assert spark_rows(out) == expected
