@@ -11,7 +11,7 @@ from tests.compare import diff, duck
 NAMES = [n for n in sql.names() if n in JOBS]
 
 
-DATASETS = ["sf0.01", "odd"]
+DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=DATASETS)
