@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root").distinct()
+    pairs = stored(pairs, "components")
     before = None
     while True:
         both = pairs.union(pairs.select("root", "node"))
