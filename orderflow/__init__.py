@@ -9,7 +9,7 @@ code runs on a laptop and on a cluster.
 Packages:
 
 * ``orderflow.functions`` - column expressions (JSON paths, typed field
-  conversion, timestamps, stable ids, reproducible random draws).
+  conversion, timestamps, stable ids).
 * ``orderflow.operators`` - DataFrame -> DataFrame transforms: analytics,
   data-quality checks, event decoding and extraction, merges, generators.
 * ``orderflow.sources`` - table readers and writers: Parquet tables, CSV

@@ -20,8 +20,17 @@ from orderflow.functions.timefmt import utc_from_text
 
 
 def parse(text: Column | str) -> Column:
-    """Text to variant; NULL for invalid JSON (truncated, NaN, duplicate keys)."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Text to variant; NULL for invalid JSON (truncated, NaN, duplicate keys, anything after the value).
+
+    Spark's parser stops after the first value. The text is therefore parsed as
+    the first of two array elements: text after the value shows as a wrong
+    second element or as a third one.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    seal = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == seal) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def member(v: Column, path: str) -> Column:

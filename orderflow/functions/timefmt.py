@@ -50,6 +50,7 @@ def utc_from_text(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC wall time; NULL when it does not parse.
 
     Text with ``Z`` or an offset is converted to UTC; text without an offset
-    is read as UTC (the session time zone every job pins).
+    is read as UTC (the session time zone every job pins). Text must start
+    with a year of four digits: a time alone would be read as today's.
     """
-    return text.try_cast("timestamp").cast("timestamp_ntz")
+    return F.when(text.rlike(r"^\s*\d{4}(-|\s*$)"), text.try_cast("timestamp")).cast("timestamp_ntz")

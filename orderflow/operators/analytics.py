@@ -26,7 +26,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbering import number_rows
 from orderflow.functions.timefmt import hours_before, midnight_days_before
 
 REVENUE_TYPE = "decimal(38,2)"
@@ -214,16 +213,11 @@ def daily_orders(orders: DataFrame, as_of: datetime | str | None = None,
 
 
 def latest_orders(orders: DataFrame, limit: int | None = 10) -> DataFrame:
-    """Orders newest first with a 1-based ``rn``; all of them when ``limit`` is None.
-
-    The full listing is numbered by a range-partitioned sort, never by a
-    window over all rows.
-    """
+    """The ``limit`` newest orders with a 1-based ``rn``, or all orders newest first, not numbered, when it is None."""
     order = [F.col("sold_at").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in ORDER_TIEBREAK + ["ingested_at"]]
     if limit is None:
-        ranked = number_rows(orders, order, "rn").withColumn("rn", F.col("rn").cast("int"))
-        return ranked.select("rn", *orders.columns)
+        return orders.orderBy(*order)
     return top_k(orders, order, limit, rank_name="rn")
 
 

@@ -1,10 +1,9 @@
 """Ingestion checks and their report.
 
 Each check job reads the layers from a data folder and returns one row of
-measures and a ``status``. A check whose tables cannot be read returns an
-``ERROR`` row with null measures instead of raising, so a report of several
-checks always completes; ``validation_report`` also runs each check on its
-own, so a failure while executing one becomes its ``ERROR`` row too.
+measures and a ``status``. The check runs when it is called, and one whose
+tables cannot be read returns an ``ERROR`` row with null measures instead of
+raising, so a report of several checks always completes.
 """
 
 from __future__ import annotations
@@ -54,11 +53,10 @@ def _error_row(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def _guarded(spark: SparkSession, schema: T.StructType, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()``, or an ERROR row when its tables cannot be resolved."""
+    """The one row of ``build()``, or an ERROR row when its tables cannot be read."""
     try:
         df = build()
-        df.schema  # resolves the plan: a missing table or column fails here
-        return df
+        return spark.createDataFrame(df.collect(), df.schema)
     except Exception:
         return _error_row(spark, schema)
 
@@ -163,7 +161,7 @@ def _run_check(build: Callable[[], DataFrame]) -> dict:
         return {k: (v.isoformat() if isinstance(v, datetime) else v)
                 for k, v in row.asDict().items()}
     except Exception as exc:
-        return {"status": Q.ERROR, "error": str(exc).splitlines()[0][:500]}
+        return {"status": Q.ERROR, "error": str(exc)}
 
 
 def build_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None,

@@ -1,7 +1,12 @@
-"""All named jobs, for the command line and for tests that run every job."""
+"""All named jobs, for the command line and for tests that run every job.
+
+A job is a public function of ``orderflow.plans`` that needs only a session
+and a data folder and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,60 +15,15 @@ from orderflow.plans import checks, dashboard, loading, promotion, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
 JOBS: dict[str, Job] = {
-    "dashboard_kpis": dashboard.dashboard_kpis,
-    "kpis_extended": dashboard.kpis_extended,
-    "kpis_approx": dashboard.kpis_approx,
-    "product_sales": dashboard.product_sales,
-    "top_products": dashboard.top_products,
-    "top_products_by_volume": dashboard.top_products_by_volume,
-    "top_products_approx": dashboard.top_products_approx,
-    "orders_with_products": dashboard.orders_with_products,
-    "orders_enriched": dashboard.orders_enriched,
-    "recent_orders": dashboard.recent_orders,
-    "daily_orders": dashboard.daily_orders,
-    "daily_sales_history": dashboard.daily_sales_history,
-    "latest_orders": dashboard.latest_orders,
-    "table_preview": dashboard.table_preview,
-    "table_counts": dashboard.table_counts,
-    "check_counts": checks.check_counts,
-    "check_backlog": checks.check_backlog,
-    "check_duplicates": checks.check_duplicates,
-    "check_quality": checks.check_quality,
-    "check_activity": checks.check_activity,
-    "check_run_status": checks.check_run_status,
-    "latest_run": checks.latest_run,
-    "duplicate_key_count": checks.duplicate_key_count,
-    "duplicate_keys": checks.duplicate_keys,
-    "duplicate_event_ids": checks.duplicate_event_ids,
-    "layer_profile": checks.layer_profile,
-    "payload_issues": checks.payload_issues,
-    "order_quality": checks.order_quality,
-    "fk_orphans": checks.fk_orphans,
-    "ingestion_summary": checks.ingestion_summary,
-    "validation_report": checks.validation_report,
-    "report_write": checks.report_write,
-    "load_customers": loading.load_customers,
-    "load_inventory": loading.load_inventory,
-    "clean_orders": loading.clean_orders,
-    "batch_upsert": loading.batch_upsert,
-    "promotion_rejects": promotion.promotion_rejects,
-    "promote_flat_payloads": promotion.promote_flat_payloads,
-    "topic_to_orders": promotion.topic_to_orders,
-    "message_rejects": promotion.message_rejects,
-    "envelope_check": promotion.envelope_check,
-    "rejects_by_reason": promotion.rejects_by_reason,
-    "task_run_summary": checks.task_run_summary,
-    "ingest_events": streams.ingest_events,
-    "promote_orders": streams.promote_orders,
-    "promote_orders_upsert": streams.promote_orders_upsert,
-    "stream_metrics": streams.stream_metrics,
-    "replay_orders": streams.replay_orders,
-    "replay_end_to_end": streams.replay_end_to_end,
-    "streaming_daily_orders": streams.streaming_daily_orders,
-    "streaming_product_sales": streams.streaming_product_sales,
-    "streaming_ingest_rates": streams.streaming_ingest_rates,
-    "streaming_payload_issues": streams.streaming_payload_issues,
-    "streaming_kpis": streams.streaming_kpis,
-    "ingest_rates": streams.ingest_rates,
+    name: function for module in (dashboard, checks, loading, promotion, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
 }

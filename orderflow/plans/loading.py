@@ -10,14 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.operators import conform as C
-from orderflow.operators.generate import generate_customers, generate_orders, generate_products
 from orderflow.operators.merge import latest_per_key, upsert
 from orderflow.schemas import CUSTOMERS, INVENTORY, SALES, STAGING_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
-from orderflow.sources.csv import csv_export
 from orderflow.sources.tables import read_table, with_file_position
 
 CUSTOMER_RULES = C.TableRules(
@@ -102,7 +101,7 @@ def upsert_sales(spark: SparkSession, staging: DataFrame, target_path: str,
     Matched rows take every staged column, NULLs included, and keep their
     ``_ingested_at``; new ids are inserted with ``load_time``. Only buckets
     holding staged ids are rewritten; the table is created with the sales
-    schema when absent. Running the same staging twice leaves the same rows.
+    schema and ``buckets`` when absent. Running the same staging twice leaves the same rows.
     """
     load_time = load_time if load_time is not None else F.localtimestamp()
     L.create_table(spark, target_path, SALES, "order_id", buckets)
@@ -110,8 +109,7 @@ def upsert_sales(spark: SparkSession, staging: DataFrame, target_path: str,
     def rebuild(affected: DataFrame) -> DataFrame:
         return upsert(affected, staging, "order_id", on_insert={"_ingested_at": load_time})
 
-    L.rewrite_buckets(spark, target_path, SALES, "order_id", staging.select("order_id"),
-                      rebuild, buckets)
+    L.rewrite_buckets(spark, target_path, SALES, "order_id", staging.select("order_id"), rebuild)
 
 
 def batch_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -121,35 +119,22 @@ def batch_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
 
     The ledger under the run folder starts as the stored ``order_ledger``
     (created empty with the sales schema when there is none). ``transform``
-    runs on the source rows before staging. The staging table is
-    overwritten, then read back as the upsert's source.
+    runs on the source rows, before totals, and must keep their columns. All
+    rows are staged; of rows with the same id the merge takes the one that
+    came last in the export.
     """
     ensure_utc(spark)
     root = root or new_run_dir(spark, "batch_upsert")
-    source = staged_orders(read_table(spark, data_dir, "seed_orders"))
+    source = with_file_position(read_table(spark, data_dir, "seed_orders"))
     if transform is not None:
         source = transform(source)
-    staging = L.staging_overwrite(spark, source, f"{root}/staging/orders", STAGING_ORDERS)
+    source = source.withColumnRenamed("id", "order_id").withColumn("order_total", order_total())
+    staged = L.staging_overwrite(spark, source, f"{root}/staging/orders", T.StructType(
+        STAGING_ORDERS.fields + [T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType())]))
+    staging = latest_per_key(staged, "order_id", ["_file", "_row"])
     target_path = f"{root}/prod/sales"
     if not L.table_exists(spark, target_path):
         L.write_table(read_table(spark, data_dir, "order_ledger"), target_path, "overwrite",
                       "order_id", buckets)
     upsert_sales(spark, staging, target_path, buckets=buckets)
     return L.read_written(spark, target_path, SALES)
-
-
-def seed_dataset(spark: SparkSession, out_dir: str, customers: int = 1000, products: int = 200,
-                 orders: int = 5000, seed: int = 42, start: str = "2024-01-01",
-                 end: str = "2025-09-01") -> dict[str, str]:
-    """Generate customers, the catalogue and orders over them, and export each
-    as headed CSV under ``out_dir``; every order refers to a generated customer
-    and product and carries its catalogue price. Returns the paths written."""
-    ensure_utc(spark)
-    cust = generate_customers(spark, customers, seed)
-    prod = generate_products(spark, products, seed)
-    ords = generate_orders(spark, orders, seed, start, end, products=prod, customers=cust)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in ("customers", "inventory", "orders")}
-    csv_export(cust, paths["customers"])
-    csv_export(prod, paths["inventory"])
-    csv_export(ords, paths["orders"])
-    return paths

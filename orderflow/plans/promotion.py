@@ -48,7 +48,7 @@ def promote_flat_payloads(spark: SparkSession, data_dir: str, root: str | None =
     target_path = f"{root}/prod/orders"
     prepare_orders_target(spark, data_dir, target_path, buckets)
     insert_new_orders(spark, E.accepted_orders(extracted), ["created_at", "event_id"],
-                      target_path, buckets=buckets)
+                      target_path)
     return L.read_written(spark, target_path, TYPED_ORDERS)
 
 
@@ -81,7 +81,7 @@ def topic_to_orders(spark: SparkSession, data_dir: str, root: str | None = None,
             .write.mode("overwrite").parquet(f"{root}/rejects/orders")
         prepare_orders_target(spark, data_dir, target_path, buckets)
         insert_new_orders(spark, E.accepted_orders(extracted), ["sent_at", "partition", "offset"],
-                          target_path, buckets=buckets)
+                          target_path)
     finally:
         decoded.unpersist()
         if extracted is not None:

@@ -19,7 +19,7 @@ from orderflow.schemas import RAW_EVENTS, SEED_ORDERS, TYPED_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import create_orders_table, read_orders
-from orderflow.sources.tables import read_table, read_table_stream, table_path
+from orderflow.sources.tables import FILES_PER_TRIGGER, read_table, read_table_stream, table_path
 from orderflow.sources.topic import read_published_stream, read_topic_batch, read_topic_files
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
@@ -39,18 +39,24 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, root: str,
-               trigger: runner.Trigger = runner.AVAILABLE_NOW, dedupe: bool = True) -> list[dict]:
-    """Land a message stream in ``root/landing``; returns per-batch progress,
-    which is also appended to ``root/metrics/ingest``."""
+               trigger: runner.Trigger = runner.AVAILABLE_NOW, dedupe: bool = True) -> None:
+    """Land a message stream in ``root/landing``; each batch's counts go to
+    ``root/metrics/ingest`` under its batch id."""
     paths = IngestPaths(landing=landing_path(root), checkpoint=f"{root}/checkpoints/ingest")
-    query = start_ingest(spark, messages, paths, trigger, dedupe)
-    runner.run(query, trigger)
-    progress = runner.progress_rows(query, "ingest_events")
-    if progress:
-        rows = [(p["batch_id"], p["observed"].get("processed", p["input_rows"]), p["observed"].get("accepted"),
-                 p["observed"].get("rejected"), p["processed_rows_per_second"]) for p in progress]
-        spark.createDataFrame(rows, INGEST_METRICS_SCHEMA).write.mode("append").parquet(f"{root}/metrics/ingest")
-    return progress
+
+    def record(batch: dict) -> None:
+        seen = batch["observed"]
+        row = (batch["batch_id"], seen.get("processed", batch["input_rows"]), seen.get("accepted"),
+               seen.get("rejected"), batch["processed_rows_per_second"])
+        (spark.createDataFrame([row], INGEST_METRICS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{root}/metrics/ingest/batch={row[0]}"))
+
+    runner.run(start_ingest(spark, messages, paths, trigger, dedupe), trigger, record=record)
+
+
+def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and throughput of every batch that ``run_ingest`` landed under ``root``."""
+    return spark.read.schema(INGEST_METRICS_SCHEMA).parquet(f"{root}/metrics/ingest").drop("batch")
 
 
 def landing_path(root: str) -> str:
@@ -58,7 +64,7 @@ def landing_path(root: str) -> str:
 
 
 def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None,
+                  max_files_per_trigger: int = FILES_PER_TRIGGER,
                   trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
     """Land the topic's messages in the raw layer; returns the raw events.
 
@@ -78,9 +84,8 @@ def _promotion_paths(root: str, target: str | None = None, runs: str | None = No
 
 
 def run_promotion(spark: SparkSession, raw_stream: DataFrame, paths: PromotionPaths, mode: str = INSERT,
-                  trigger: runner.Trigger = runner.AVAILABLE_NOW,
-                  buckets: int = L.DEFAULT_BUCKETS) -> None:
-    query = start_promotion(spark, raw_stream, paths, mode, trigger, buckets=buckets)
+                  trigger: runner.Trigger = runner.AVAILABLE_NOW) -> None:
+    query = start_promotion(spark, raw_stream, paths, mode, trigger)
     runner.run(query, trigger)
 
 
@@ -90,7 +95,7 @@ def _promote(spark: SparkSession, data_dir: str, root: str | None, mode: str, jo
     paths = _promotion_paths(root)
     create_orders_table(spark, paths.target, read_table(spark, data_dir, "prod_orders"), buckets)
     raw = read_table_stream(spark, table_path(data_dir, "raw_order_events"), RAW_EVENTS)
-    run_promotion(spark, raw, paths, mode, trigger, buckets=buckets)
+    run_promotion(spark, raw, paths, mode, trigger)
     return read_orders(spark, paths.target)
 
 
@@ -116,15 +121,10 @@ def stream_metrics(spark: SparkSession, data_dir: str, root: str | None = None)
     """Per-batch counts, throughput and outcome of the ingest and promotion queries."""
     root = _root(spark, root, "stream_metrics")
     messages = read_topic_files(spark, table_path(data_dir, "order_messages"))
-    ingest = run_ingest(spark, messages, root)
-    rows = []
-    for p in ingest:
-        obs = p["observed"]
-        rows.append(("ingest_events", p["batch_id"], obs.get("processed", p["input_rows"]),
-                     obs.get("accepted"), obs.get("rejected"), p["processed_rows_per_second"], "SUCCEEDED"))
-    ingest_df = spark.createDataFrame(
-        rows, "query string, batch_id long, processed long, accepted long, rejected long, "
-              "rows_per_second double, outcome string")
+    run_ingest(spark, messages, root)
+    ingest_df = ingest_metrics(spark, root).select(
+        F.lit("ingest_events").alias("query"), "batch_id", "processed", "accepted", "rejected", "rows_per_second",
+        F.lit("SUCCEEDED").alias("outcome"))
     paths = _promotion_paths(root)
     create_orders_table(spark, paths.target, read_table(spark, data_dir, "prod_orders"))
     raw = read_table_stream(spark, table_path(data_dir, "raw_order_events"), RAW_EVENTS)

@@ -10,7 +10,6 @@ local mode does the library pick a local folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -58,12 +57,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the work root for one run of ``job``."""
+    """A new path under the work root for one run of ``job``; the first write creates it."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
-    path = f"{work_root(spark)}/orderflow/{job}/{stamp}_{uuid.uuid4().hex[:8]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/orderflow/{job}/{stamp}_{uuid.uuid4().hex[:8]}"
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,10 @@ are laid out in hash buckets of their key, ``_bucket=<n>`` folders, so an
 upsert rewrites only the buckets its source touches: the new contents of
 those buckets are written to a staging folder first (which cuts the
 lineage to the target) and then swapped in with dynamic partition
-overwrite. This assumes one writer per table at a time.
+overwrite. The staged copy goes only after the swap; a merge first finishes
+a swap that an earlier one left behind. A table keeps the number of its
+buckets beside its data, so every merge finds rows where they were written.
+This assumes one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -59,6 +62,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def mark_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    fs, mark = _fs(spark, f"{path.rstrip('/')}/_buckets_{buckets}")
+    fs.create(mark).close()
+
+
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets that the table at ``path`` was created with."""
+    fs, marks = _fs(spark, f"{path.rstrip('/')}/_buckets_*")
+    found = [int(status.getPath().getName().rpartition("_")[2]) for status in fs.globStatus(marks) or []]
+    if len(found) != 1:
+        raise ValueError(f"{path} does not say how many buckets it has")
+    return found[0]
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType,
                  bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create an empty table at ``path`` when absent; a rerun changes nothing."""
@@ -71,9 +88,14 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
 def write_table(df: DataFrame, path: str, mode: str = "append",
                 bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS,
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to the table at ``path``, bucketed by ``bucket_key`` if given."""
+    """Write ``df`` to the table at ``path``, bucketed by ``bucket_key`` if given.
+
+    ``buckets`` counts for a new table; an append uses the table's own number.
+    """
     parts = list(partition_by or [])
     if bucket_key is not None:
+        if mode == "append":
+            buckets = bucket_count(df.sparkSession, path)
         # Rebalance on the bucket: adaptive execution packs small buckets
         # into one task and splits a large one over several, so each bucket
         # gets a few well-sized files instead of one small file per input
@@ -86,6 +108,8 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
+    if bucket_key is not None and mode != "append":
+        mark_buckets(df.sparkSession, path, buckets)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,24 +131,41 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: lis
 
 
 def rewrite_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str,
-                    touched_keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame],
-                    buckets: int = DEFAULT_BUCKETS) -> None:
+                    touched_keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the buckets holding ``touched_keys`` with ``rebuild(rows of those buckets)``.
 
     Untouched buckets are neither read nor rewritten.
     """
+    finish_swaps(spark, path)
+    buckets = bucket_count(spark, path)
     only = touched_buckets(touched_keys, key, buckets)
     if not only:
         return
     rebuilt = rebuild(read_buckets(spark, path, schema, only))
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(rebuilt, staging, "errorifexists", key, buckets)
-    try:
-        staged = spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-    finally:
-        remove_own_folder(spark, staging)
+    swap_in(spark, staging, path)
+    remove_own_folder(spark, staging)
+
+
+def swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the buckets of ``path`` that ``staging`` holds; repeating it changes nothing."""
+    staged = spark.read.parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Swap in the buckets that an interrupted merge had staged completely, and mark them as done.
+
+    Staged folders of earlier runs are left in place for their owner to remove.
+    """
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}_staging_*")
+    for status in fs.globStatus(pattern) or []:
+        staging = status.getPath().toString()
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_swapped"):
+            swap_in(spark, staging, path)
+            fs.create(_fs(spark, f"{staging}/_swapped")[1]).close()
 
 
 def layer_setup(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

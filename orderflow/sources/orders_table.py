@@ -43,7 +43,7 @@ def _fields(accepted: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[str], path: str,
-                      ingested_at: Column | None = None, buckets: int = L.DEFAULT_BUCKETS) -> None:
+                      ingested_at: Column | None = None) -> None:
     """Append, for each order id the table does not hold, its earliest
     accepted row under ``order``.
 
@@ -51,6 +51,8 @@ def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[
     write appends are not part of the anti-join that chose them.
     """
     ingested_at = ingested_at if ingested_at is not None else F.localtimestamp()
+    L.finish_swaps(spark, path)
+    buckets = L.bucket_count(spark, path)
     first = earliest_per_key(_fields(accepted, order), KEY, list(order)).cache()
     try:
         only = L.touched_buckets(first, KEY, buckets)
@@ -59,21 +61,24 @@ def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[
         existing = L.read_buckets(spark, path, TYPED_ORDERS, only)
         fresh = new_keys_only(first, existing, KEY).select(
             *E.TYPED_FIELDS, ingested_at.cast("timestamp_ntz").alias("ingested_at"))
-        L.write_table(fresh, path, "append", KEY, buckets)
+        L.write_table(fresh, path, "append", KEY)
     finally:
         first.unpersist()
 
 
 def upsert_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[str], path: str,
-                  ingested_at: Column | None = None, buckets: int = L.DEFAULT_BUCKETS) -> None:
+                  ingested_at: Column | None = None) -> None:
     """Apply, per order id, its latest accepted row under ``order``: every
     target row of the id takes its fields, new ids are inserted, and
     ``ingested_at`` of both is the promotion time. Nothing is deleted."""
     ingested_at = (ingested_at if ingested_at is not None else F.localtimestamp()).cast("timestamp_ntz")
-    latest = latest_per_key(_fields(accepted, order), KEY, list(order)).select(*E.TYPED_FIELDS)
+    latest = latest_per_key(_fields(accepted, order), KEY, list(order)).select(*E.TYPED_FIELDS).cache()
 
     def rebuild(affected: DataFrame) -> DataFrame:
         return upsert(affected, latest, KEY, on_update={"ingested_at": ingested_at},
                       on_insert={"ingested_at": ingested_at})
 
-    L.rewrite_buckets(spark, path, TYPED_ORDERS, KEY, latest.select(KEY), rebuild, buckets)
+    try:
+        L.rewrite_buckets(spark, path, TYPED_ORDERS, KEY, latest.select(KEY), rebuild)
+    finally:
+        latest.unpersist()

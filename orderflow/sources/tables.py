@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from orderflow.schemas import TABLES
 
 
+# Files that one micro-batch of a stream takes at most, so a first run over a large table has bounded batches.
+FILES_PER_TRIGGER = 64
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -52,7 +56,7 @@ def stream_glob(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Append stream over the Parquet files of a table (new files only).
 
     The source's offsets live in the query checkpoint, so a restarted query

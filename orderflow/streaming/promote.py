@@ -5,11 +5,11 @@ change stream: each micro-batch holds exactly the rows inserted since the
 last one, and a trigger without new files runs no batch at all. Each batch
 extracts and validates the order fields, keeps rejected events with their
 reasons, merges accepted ones into the target (insert-only by default, or
-upsert) and appends one row to the run history.
+upsert) and writes one row of run history.
 
 Writes inside a batch are keyed by the batch id or checked against the
-target, so a retried batch inserts nothing twice: rejects overwrite their
-batch folder, and inserts test every target key when they run.
+target, so a retried batch inserts nothing twice: rejects, metrics and the
+run's row overwrite their batch folder, and inserts test every target key when they run.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import events as E
 from orderflow.schemas import RUNS
-from orderflow.sources import layers as L
 from orderflow.sources.orders_table import insert_new_orders, upsert_orders
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
@@ -46,8 +45,7 @@ def _now() -> datetime:
 
 
 def promote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: PromotionPaths,
-                  mode: str = INSERT, root: str = "$.order", task_name: str = PROMOTION_TASK,
-                  buckets: int = L.DEFAULT_BUCKETS) -> dict:
+                  mode: str = INSERT, root: str = "$.order", task_name: str = PROMOTION_TASK) -> dict:
     """Promote one micro-batch of raw events; returns its run record."""
     scheduled = _now()
     extracted = E.extract_orders(batch, root).persist()
@@ -65,17 +63,17 @@ def promote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
         accepted = E.accepted_orders(extracted)
         order = ["created_at", "event_id"]
         if mode == UPSERT:
-            upsert_orders(spark, accepted, order, paths.target, buckets=buckets)
+            upsert_orders(spark, accepted, order, paths.target)
         else:
-            insert_new_orders(spark, accepted, order, paths.target, buckets=buckets)
+            insert_new_orders(spark, accepted, order, paths.target)
     except Exception as exc:
-        state, error = "FAILED", str(exc).splitlines()[0][:2000]
+        state, error = "FAILED", str(exc)
         raise
     finally:
         extracted.unpersist()
         completed = _now()
         run = (task_name, state, scheduled, completed, error)
-        spark.createDataFrame([run], RUNS).write.mode("append").parquet(paths.runs)
+        spark.createDataFrame([run], RUNS).write.mode("overwrite").parquet(f"{paths.runs}/batch_id={batch_id}")
         metrics = [(task_name, batch_id, counts["processed"], counts["accepted"], counts["rejected"],
                     state, scheduled, completed)]
         spark.createDataFrame(
@@ -87,13 +85,13 @@ def promote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
 
 def start_promotion(spark: SparkSession, raw_stream: DataFrame, paths: PromotionPaths,
                     mode: str = INSERT, trigger: Trigger = AVAILABLE_NOW, root: str = "$.order",
-                    task_name: str = PROMOTION_TASK, buckets: int = L.DEFAULT_BUCKETS,
+                    task_name: str = PROMOTION_TASK,
                     name: str = "promote_orders") -> StreamingQuery:
     """Start the promotion query over a stream of raw events."""
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        promote_batch(spark, batch, batch_id, paths, mode, root, task_name, buckets)
+        promote_batch(spark, batch, batch_id, paths, mode, root, task_name)
 
     writer = (
         raw_stream.writeStream.foreachBatch(process)

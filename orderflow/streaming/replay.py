@@ -1,15 +1,15 @@
 """Replay stored orders as order events onto the topic.
 
-The orders are exported to CSV files of at most ``rows_per_trigger`` rows
-and read back as a stream one file per trigger, so each micro-batch
-publishes a bounded number of events. Each row becomes one
+The orders are exported to small CSV files and read back as a stream, so
+many files per trigger that each micro-batch publishes at most
+``rows_per_trigger`` events, in several tasks. Each row becomes one
 ``order_created`` envelope keyed by its id; the checkpoint records the
 files already published, so a restarted replay resumes after them.
 
 Published to Kafka when ``bootstrap_servers`` is given; otherwise to the
 file form of the topic, where each batch is written under its own
 ``batch_id`` folder (a retried batch replaces its own folder) with the
-Kafka record schema: partition from the key hash, offsets numbered per batch.
+Kafka record schema: partition from the key hash, offsets numbered per batch and task.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from orderflow.sources.topic import PARTITIONS, TOPIC, kafka_sink_options
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 
+FILES = 8  # read by one trigger
+
+
 @dataclass
 class ReplayPaths:
     export: str
@@ -39,14 +42,16 @@ def file_topic_batch(events: DataFrame, batch_id: int, rows_per_trigger: int,
                      topic: str = TOPIC, partitions: int = PARTITIONS) -> DataFrame:
     """Kafka-shaped records for one bounded batch of encoded events.
 
-    The batch has at most ``rows_per_trigger`` rows, so it is numbered in
-    one task: offsets ``batch_id * rows_per_trigger + i`` are unique per topic.
+    A batch has at most ``rows_per_trigger`` rows and ``FILES`` tasks. Each task
+    numbers its rows within a range of its own, so offsets are unique per topic.
     """
-    numbered = events.coalesce(1).withColumn("_i", F.monotonically_increasing_id())
+    row, task = F.monotonically_increasing_id(), F.spark_partition_id().cast("bigint")
+    first = (F.lit(batch_id).cast("bigint") * FILES + task) * rows_per_trigger
+    numbered = events.coalesce(FILES).withColumn("_i", first + row - F.shiftleft(task, 33))
     return numbered.select(
         "key", "value", F.lit(topic).alias("topic"),
         E.topic_partition(F.col("key"), partitions).alias("partition"),
-        (F.lit(batch_id * rows_per_trigger) + F.col("_i")).cast("bigint").alias("offset"),
+        F.col("_i").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -61,9 +66,10 @@ def start_replay(spark: SparkSession, orders: DataFrame, paths: ReplayPaths,
     A restart on the same paths keeps the existing export, so the checkpoint
     resumes after the files already published instead of seeing new ones.
     """
+    files = min(FILES, rows_per_trigger)
     if not path_exists(spark, f"{paths.export}/_SUCCESS"):
-        csv_export(orders.select(*SEED_ORDERS.fieldNames()), paths.export, rows_per_trigger)
-    stream = csv_scan_stream(spark, paths.export, SEED_ORDERS, max_files_per_trigger=1)
+        csv_export(orders.select(*SEED_ORDERS.fieldNames()), paths.export, rows_per_trigger // files)
+    stream = csv_scan_stream(spark, paths.export, SEED_ORDERS, max_files_per_trigger=files)
     events = E.encode_events(stream)
     if bootstrap_servers:
         writer = events.writeStream.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -65,20 +66,32 @@ def every(interval: str, idle_stop_seconds: float | None = 5.0) -> Trigger:
     return Trigger(available_now=False, every=interval, idle_stop_seconds=idle_stop_seconds)
 
 
-def run(query: StreamingQuery, trigger: Trigger = AVAILABLE_NOW, timeout_seconds: float | None = None) -> None:
+def run(query: StreamingQuery, trigger: Trigger = AVAILABLE_NOW, timeout_seconds: float | None = None,
+        record: Callable[[dict], None] | None = None) -> None:
     """Block until the query ends: by itself (available-now), or after
-    ``idle_stop_seconds`` without new input, or after ``timeout_seconds``."""
-    if trigger.available_now or not trigger.every:
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-        return
+    ``idle_stop_seconds`` without new input, or after ``timeout_seconds``.
+
+    ``record`` gets the progress of each finished micro-batch once (see
+    ``progress_row``). Spark keeps only the newest ones, so they are passed on
+    while the query runs.
+    """
+    recorded: set[int] = set()
+
+    def pass_on() -> None:
+        for progress in query.recentProgress if record else []:
+            batch_id = int(progress["batchId"])
+            if "addBatch" in (progress.get("durationMs") or {}) and batch_id not in recorded:
+                recorded.add(batch_id)
+                record(progress_row(progress))
+
     started = time.monotonic()
     idle_since = None
     while query.isActive:
         query.awaitTermination(0.5)
+        pass_on()
         progress = query.lastProgress
-        busy = bool(progress and progress.get("numInputRows", 0)) or query.status.get("isDataAvailable")
+        busy = trigger.available_now or not trigger.every or query.status.get("isTriggerActive") or \
+            bool(progress and progress.get("numInputRows", 0)) or query.status.get("isDataAvailable")
         now = time.monotonic()
         if busy:
             idle_since = None
@@ -91,24 +104,19 @@ def run(query: StreamingQuery, trigger: Trigger = AVAILABLE_NOW, timeout_seconds
             break
     if query.isActive:
         query.stop()
+    pass_on()
     if query.exception():
         raise query.exception()
 
 
-def progress_rows(query: StreamingQuery, name: str) -> list[dict]:
-    """One dict per finished micro-batch: ids, counts, rates and observed metrics."""
-    rows = []
-    for p in query.recentProgress:
-        observed = {}
-        for metrics in (p.get("observedMetrics") or {}).values():
-            observed.update(metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics))
-        rows.append({
-            "query": name,
-            "batch_id": int(p["batchId"]),
-            "input_rows": int(p.get("numInputRows") or 0),
-            "input_rows_per_second": float(p.get("inputRowsPerSecond") or 0.0),
-            "processed_rows_per_second": float(p.get("processedRowsPerSecond") or 0.0),
-            "duration_ms": int((p.get("durationMs") or {}).get("triggerExecution") or 0),
-            "observed": observed,
-        })
-    return rows
+def progress_row(progress: dict) -> dict:
+    """A finished micro-batch: its id, counts, rates and observed metrics."""
+    observed = {}
+    for metrics in (progress.get("observedMetrics") or {}).values():
+        observed.update(metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics))
+    return {
+        "batch_id": int(progress["batchId"]),
+        "input_rows": int(progress.get("numInputRows") or 0),
+        "processed_rows_per_second": float(progress.get("processedRowsPerSecond") or 0.0),
+        "observed": observed,
+    }

@@ -5,6 +5,7 @@ The events, orders and runs are made up for the test.
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -125,3 +126,18 @@ def test_report_is_saved_as_json(spark, scratch):
     assert set(json.loads(out["checks"])) == {"raw_vs_prod_counts", "duplicates", "data_quality",
                                               "recent_activity", "task_status"}
     assert json.loads(out["summary"])["prod_orders"] == 1
+
+
+def test_a_damaged_file_gives_an_error_row(spark, scratch, sf0001):
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    for name in ("raw_order_events", "prod_orders", "task_history"):
+        with open(f"{sf0001}/{name}.parquet", "rb") as source, open(f"{folder}/{name}.parquet", "wb") as copy:
+            content = source.read()
+            damage = b"\0" * (len(content) // 2)  # made up: the first half is overwritten, the footer stays
+            copy.write(content[:4] + damage + content[4 + len(damage):])
+    for check in (checks.check_counts, checks.check_duplicates, checks.check_quality, checks.check_run_status):
+        rows = check(spark, folder).collect()
+        assert len(rows) == 1
+        if check is not checks.check_counts:  # counts come from the footer alone
+            assert rows[0]["status"] == "ERROR" and set(rows[0][:-1]) == {None}

@@ -7,8 +7,11 @@ broken ones (truncated JSON, NaN, invalid UTF-8) included.
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from orderflow.functions import jsonpaths
+from orderflow.functions.timefmt import utc_from_text
 from orderflow.operators import events as E
 from orderflow.schemas import SEED_ORDERS, TOPIC_MESSAGES
 
@@ -154,3 +157,18 @@ def test_only_objects_count_as_objects(spark):
     df = spark.createDataFrame([('{"a": {}}',), ('{"a": null}',), ('{"a": [1]}',), ('{"a": "x"}',), ('{}',)], "t string")
     got = [r[0] for r in df.select(J.is_object(J.member(J.parse("t"), "$.a"))).collect()]
     assert got == [True, False, False, False, False]
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1}', True), (' {"a":1} ', True), ('{"a":1}{"b":2}', False), ('{"a":1} trailing', False), ('{"a":1}]', False),
+    ('{"a":1},{"b":2}', False), ('{"a":1}, 2', False), ("", False), ("[1]", True), ('{"a":1}],["b"', False), ("null", True)])
+def test_text_after_the_json_value_is_refused(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "t string").select(jsonpaths.parse("t").isNotNull()).first()
+    assert row[0] is whole
+
+
+@pytest.mark.parametrize("text, valid", [
+    ("12:34:56", False), ("T10:00", False), ("2024-03-05T08:15:00Z", True), ("2024-03-05 08:15:00", True), ("not-a-date", False)])
+def test_times_need_a_date(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(utc_from_text(F.col("t")).isNotNull()).first()
+    assert row[0] is valid

@@ -1,14 +1,17 @@
 """One row per key, inserts of unseen keys and upserts, against brute force."""
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.merge import earliest_per_key, latest_per_key, new_keys_only, upsert
 from orderflow.plans import loading
-from orderflow.schemas import SALES, SEED_ORDERS
+from orderflow.schemas import SALES, SEED_ORDERS, TYPED_ORDERS
 from orderflow.sources import layers as L
+from orderflow.sources.orders_table import create_orders_table, insert_new_orders, read_orders, upsert_orders
 
 
 def test_one_per_key_handles_a_hot_key(spark):
@@ -50,7 +53,7 @@ def test_rewrite_buckets_touches_only_affected_buckets(spark, scratch):
     schema = df.schema
     changed = spark.createDataFrame([(3, "new3"), (100, "v100")], "k long, v string")
     L.rewrite_buckets(spark, path, schema, "k", changed.select("k"),
-                      lambda affected: upsert(affected, changed, "k"), buckets=8)
+                      lambda affected: upsert(affected, changed, "k"))
     got = {r["k"]: r["v"] for r in L.read_written(spark, path, schema).collect()}
     expected = {i: f"v{i}" for i in range(40)} | {3: "new3", 100: "v100"}
     assert got == expected
@@ -88,9 +91,9 @@ def test_sales_upsert_is_idempotent_and_keeps_load_times(spark, scratch):
     L.write_table(ledger, target_path, "overwrite", "order_id", 8)
     staging = loading.staged_orders(_seed(spark, scratch))
     load = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
-    loading.upsert_sales(spark, staging, target_path, load_time=load, buckets=8)
+    loading.upsert_sales(spark, staging, target_path, load_time=load)
     once = sorted(tuple(r) for r in L.read_written(spark, target_path, SALES).fillna(-1, ["order_id"]).collect())
-    loading.upsert_sales(spark, staging, target_path, load_time=load, buckets=8)
+    loading.upsert_sales(spark, staging, target_path, load_time=load)
     twice = sorted(tuple(r) for r in L.read_written(spark, target_path, SALES).fillna(-1, ["order_id"]).collect())
     assert once == twice
     by_id = {}
@@ -112,3 +115,46 @@ def test_bucket_reads_are_partition_filters(spark, scratch):
     assert "_bucket" in partition_filters
     assert sorted(r["k"] for r in read.collect() if r["k"] in (3, 5)) == [3, 5]
     assert read.count() < 40
+
+
+def _orders(spark, ids, quantity=1):
+    rows = [(i, 1000, 5, quantity, Decimal("2.00"), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)) for i in ids]
+    return spark.createDataFrame(rows, TYPED_ORDERS)
+
+
+def test_merges_use_the_table_s_own_bucket_count(spark, scratch):
+    path = f"{scratch}/orders"
+    create_orders_table(spark, path, _orders(spark, range(300)), buckets=16)
+    create_orders_table(spark, path, buckets=24)  # exists: changes nothing
+    upsert_orders(spark, _orders(spark, [1, 2, 300], 7), ["ingested_at"], path)
+    insert_new_orders(spark, _orders(spark, [*range(20), 301], 9), ["ingested_at"], path)
+    got = {r["order_id"]: r["quantity"] for r in read_orders(spark, path).collect()}
+    assert read_orders(spark, path).count() == 302
+    assert got == {i: 1 for i in range(300)} | {1: 7, 2: 7, 300: 7, 301: 9}
+
+
+def test_a_swap_that_failed_midway_is_finished_by_the_next_merge(spark, scratch, monkeypatch):
+    path = f"{scratch}/orders"
+    create_orders_table(spark, path, _orders(spark, range(100)), buckets=4)
+
+    def fail_midway(spark_, staging, target):
+        shutil.rmtree(f"{target}/_bucket=1")  # the old bucket is gone, the new one not there yet
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(L, "swap_in", fail_midway)
+        with pytest.raises(OSError):
+            upsert_orders(spark, _orders(spark, range(50), 7), ["ingested_at"], path)
+    for _ in range(2):
+        insert_new_orders(spark, _orders(spark, [3, 200], 9), ["ingested_at"], path)
+        got = sorted((r["order_id"], r["quantity"]) for r in read_orders(spark, path).collect())
+        assert got == [(i, 7 if i < 50 else 1) for i in range(100)] + [(200, 9)]
+
+
+def test_batch_upsert_totals_follow_the_transform_and_all_rows_are_staged(spark, scratch):
+    _seed(spark, scratch)
+    spark.createDataFrame([], SALES).write.parquet(f"{scratch}/order_ledger.parquet")
+    double = lambda rows: rows.withColumn("quantity", F.col("quantity") * 2)
+    out = {r["order_id"]: r for r in loading.batch_upsert(spark, scratch, f"{scratch}/run", double).collect()}
+    assert out[1]["quantity"] == 4 and out[1]["order_total"] == Decimal("8.00")
+    assert spark.read.parquet(f"{scratch}/run/staging/orders").count() == 5 and set(out) == {1, 2, 3}

@@ -5,6 +5,7 @@ The orders, events and messages are made up for the test.
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from orderflow.operators import analytics as A
@@ -12,6 +13,7 @@ from orderflow.operators import quality as Q
 from orderflow.plans import streams
 from orderflow.schemas import RAW_EVENTS, SEED_ORDERS, TOPIC_MESSAGES, TYPED_ORDERS
 from orderflow.sources.orders_table import create_orders_table, read_orders
+from orderflow.sources.topic import read_topic_files
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
 from orderflow.streaming.ingest import read_landed_events, read_landed_rejects
@@ -98,7 +100,7 @@ def test_promotion_inserts_once_across_restarts_and_retries(spark, scratch):
 
     def run():
         stream = spark.readStream.schema(RAW_EVENTS).parquet(f"{src}/*")
-        runner.run(start_promotion(spark, stream, paths, buckets=4))
+        runner.run(start_promotion(spark, stream, paths))
 
     run()
     first = {r["order_id"]: r for r in read_orders(spark, paths.target).collect()}
@@ -111,8 +113,9 @@ def test_promotion_inserts_once_across_restarts_and_retries(spark, scratch):
     assert after == [1, 2, 3]
     # A retried batch finds its own inserts and adds nothing.
     from orderflow.streaming.promote import promote_batch
-    promote_batch(spark, spark.read.schema(RAW_EVENTS).parquet(f"{src}/f2"), 1, paths, buckets=4)
+    promote_batch(spark, spark.read.schema(RAW_EVENTS).parquet(f"{src}/f2"), 1, paths)
     assert sorted(r["order_id"] for r in read_orders(spark, paths.target).collect()) == [1, 2, 3]
+    assert spark.read.parquet(paths.runs).count() == 2  # the retried batch keeps one row
     rejects = spark.read.parquet(paths.rejects).collect()
     assert [r["event_id"] for r in rejects] == ["d"]
     assert {r["state"] for r in spark.read.parquet(paths.runs).collect()} == {"SUCCEEDED"}
@@ -129,9 +132,9 @@ def test_upsert_promotion_is_idempotent(spark, scratch):
              RAW_EVENTS, "f1")
     from orderflow.streaming.promote import promote_batch
     batch = spark.read.schema(RAW_EVENTS).parquet(f"{src}/f1")
-    promote_batch(spark, batch, 0, paths, mode="upsert", buckets=4)
+    promote_batch(spark, batch, 0, paths, mode="upsert")
     once = sorted((r["order_id"], r["quantity"]) for r in read_orders(spark, paths.target).collect())
-    promote_batch(spark, batch, 0, paths, mode="upsert", buckets=4)
+    promote_batch(spark, batch, 0, paths, mode="upsert")
     twice = sorted((r["order_id"], r["quantity"]) for r in read_orders(spark, paths.target).collect())
     assert once == twice == [(1, 3), (1, 3), (4, 1)]
 
@@ -239,3 +242,17 @@ def test_promotion_on_a_processing_time_trigger(spark, sf0001, scratch):
     cols = ["order_id", "product_id", "customer_id", "quantity", "unit_price", "sold_at"]
     assert sorted_rows(out.select(cols)) == sorted_rows(on_demand.select(cols))
     assert spark.read.parquet(f"{scratch}/prod/runs").count() >= 1
+
+
+def test_every_batch_is_recorded_beyond_what_spark_remembers(spark, scratch, sf0001):
+    messages = spark.read.parquet(f"{sf0001}/order_messages.parquet").limit(12).repartition(12)
+    messages.write.parquet(f"{scratch}/topic")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        streams.run_ingest(spark, read_topic_files(spark, f"{scratch}/topic", 1), scratch)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    files = len([f for f in os.listdir(f"{scratch}/topic") if f.endswith(".parquet")])
+    metrics = streams.ingest_metrics(spark, scratch).collect()
+    assert len(metrics) == files > 3 and sum(r["processed"] for r in metrics) == 12
