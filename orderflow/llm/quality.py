@@ -27,9 +27,13 @@ VIEWS = ("content", "page")
 
 def content_terms(text: str) -> Column:
     """Lower-case words and runs of other characters, and how often words repeat for a text of this length."""
-    terms = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"([\p{L}\p{M}]+|[^\p{L}\p{M}\s]+)"), 1)
-    variety = F.floor(10 * F.size(F.array_distinct(terms)) / F.greatest(F.size(terms), F.lit(1)))
-    return F.concat(terms, F.array(F.concat_ws(" ", F.lit("#variety"), variety, F.floor(F.log2(F.size(terms) + 1)))))
+    found = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"([\p{L}\p{M}]+|[^\p{L}\p{M}\s]+)"), 1)
+
+    def with_variety(terms: Column) -> Column:
+        variety = F.floor(10 * F.size(F.array_distinct(terms)) / F.greatest(F.size(terms), F.lit(1)))
+        return F.concat(terms, F.array(F.concat_ws(" ", F.lit("#variety"), variety, F.floor(F.log2(F.size(terms) + 1)))))
+
+    return F.transform(F.array(found), with_variety)[0]  # the lambda's variable keeps the terms from being searched again
 
 
 def page_terms(categories: list[str], numbers: list[str]) -> Column:
