@@ -79,7 +79,7 @@ class QualityModel:
 
 def _hashed(rows: DataFrame) -> DataFrame:
     for view in VIEWS:
-        rows = HashingTF(numFeatures=1 << 17, binary=True, inputCol=f"{view}_terms", outputCol=view).transform(rows)
+        rows = HashingTF(numFeatures=60_000, binary=True, inputCol=f"{view}_terms", outputCol=view).transform(rows)
         rows = rows.drop(f"{view}_terms")
     return rows
 
