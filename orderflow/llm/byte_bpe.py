@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -75,6 +76,87 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Vocabulary:
+    """A rank file's tokens, and the rank of each pair of tokens that merges."""
+
+    def __init__(self, content: bytes):
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self.none = max(self.ranks.values()) + 1
+        of, pairs, ranks = self.ranks.get, array("q"), array("q")
+        for token, rank in self.ranks.items():
+            for i in range(1, len(token)):
+                left, right = of(token[:i]), of(token[i:])
+                if left is not None and right is not None:
+                    pairs.append(left * (self.none + 1) + right)
+                    ranks.append(rank)
+        order = np.argsort(pairs)
+        self._keys, self._ranks = np.append(np.array(pairs)[order], _NONE), np.append(np.array(ranks)[order], 0)
+        self._bytes = np.array([of(bytes([i]), self.none) for i in range(256)], np.int64)
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+        """The tree's key for each pair of token ids: its rank, then where it starts."""
+        wanted = left * (self.none + 1) + right
+        at = np.searchsorted(self._keys, wanted)
+        return np.where(self._keys[at] == wanted, self._ranks[at] * width + start, _NONE)
+
+    def _merged_together(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """``merged`` for pieces of 2 to ``width`` bytes at once: row i of each array belongs to piece i."""
+        n = len(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, n)[:, None]
+        places = np.arange(width + 1)
+        ids = self._bytes[np.frombuffer(b"".join(piece.ljust(width + 1, b"\0") for piece in pieces), np.uint8)].reshape(n, -1)
+        ids[places >= lengths] = self.none
+        tree = np.full((n, 2 * width), _NONE)
+        tree[:, width:] = self._pairs(ids[:, :-1], ids[:, 1:], places[:-1], width)
+        level = width
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        after, before = np.tile(places + 1, (n, 1)), np.tile(places - 1, (n, 1))
+        flat_tree, rows = tree.reshape(-1), np.arange(n)
+        while True:
+            first = tree[rows, 1]
+            rows, first = rows[first != _NONE], first[first != _NONE]
+            if not len(rows):
+                break
+            at, rank = first % width, first // width
+            gone = after[rows, at]
+            end = after[rows, gone]
+            after[rows, at], before[rows, end] = end, at
+            ids[rows, at], ids[rows, gone] = rank, self.none
+            left = before[rows, at]
+            begins = left < 0
+            behind = np.where(begins, self.none, ids[rows, left])
+            left = np.where(begins, gone, left)  # at a piece's start there is no pair to the left
+            nodes, base = np.stack([gone, at, left]) + width, rows * (2 * width)
+            flat_tree[base + nodes[0]] = _NONE
+            flat_tree[base + nodes[1]] = self._pairs(rank, ids[rows, end], at, width)
+            flat_tree[base + nodes[2]] = self._pairs(behind, rank, left, width)
+            for _ in range(width.bit_length() - 1):
+                nodes >>= 1
+                below = base + 2 * nodes
+                flat_tree[base + nodes] = np.minimum(flat_tree[below], flat_tree[below + 1])
+        kept = ids != self.none
+        content, edges = ids[kept].astype("<u4").tobytes(), [0, *(4 * np.cumsum(kept.sum(1))).tolist()]
+        return [content[a:b] for a, b in zip(edges, edges[1:])]
+
+    def ids_of(self, pieces: list[bytes], at_once: int = 4096) -> list[bytes]:
+        """The token ids of each piece, 4 bytes each; pieces of up to 64 bytes are merged many at a time."""
+        found = [b""] * len(pieces)
+        by_width: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            if piece in self.ranks or len(piece) > 64:
+                found[i] = array("I", merged(piece, self.ranks)).tobytes()
+            else:
+                by_width.setdefault(max(8, 1 << (len(piece) - 1).bit_length()), []).append(i)
+        for width, chosen in by_width.items():
+            for start in range(0, len(chosen), at_once):
+                some = chosen[start:start + at_once]
+                for i, ids in zip(some, self._merged_together([pieces[i] for i in some], width)):
+                    found[i] = ids
+        return found
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file (a base64 token and its rank on each line), to pass to tasks."""
     with open(path, "rb") as file:
@@ -82,15 +164,21 @@ def read_ranks(path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _ranks(content: bytes) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+def _vocabulary(content: bytes) -> Vocabulary:
+    return Vocabulary(content)
 
 
 @lru_cache(maxsize=2)
 def _part_ids(content: bytes, pattern: str) -> Memory:
-    ranks, split = _ranks(content), regex.compile(pattern)
-    ids_of = Memory(lambda piece: array("I", merged(piece.encode(), ranks)).tobytes())
-    return Memory(lambda part: b"".join(map(ids_of.__getitem__, split.findall(part))))
+    vocabulary, split = _vocabulary(content), regex.compile(pattern)
+
+    def of_parts(parts: list[str]) -> list[bytes]:
+        cut = [split.findall(part) for part in parts]
+        distinct = list({piece: None for pieces in cut for piece in pieces})
+        ids_of = dict(zip(distinct, vocabulary.ids_of([piece.encode() for piece in distinct])))
+        return [b"".join(map(ids_of.__getitem__, pieces)) for pieces in cut]
+
+    return Memory(compute_all=of_parts)
 
 
 def encode(docs: DataFrame, text: str, ranks: bytes, pattern: str = GPT2_PATTERN, ids: str = "ids") -> DataFrame:
@@ -110,7 +198,7 @@ def encode(docs: DataFrame, text: str, ranks: bytes, pattern: str = GPT2_PATTERN
             found = []
             for texts in slices(batch.column(text)):
                 parts = Parts(spaced_parts(texts))
-                flat, edges = parts.joined([ids_of[part] for part in parts.distinct])
+                flat, edges = parts.joined(ids_of.all(parts.distinct))
                 found.append(pa.ListArray.from_arrays(edges.astype(np.int32), flat.astype(np.int32)))
             column = pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
             yield batch.append_column(ids, column)
@@ -125,9 +213,17 @@ def decode(docs: DataFrame, ids: str, ranks: bytes, content: str = "content") ->
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = {rank: token for token, rank in _ranks(shared.value).items()}
+        token_of = {rank: token for token, rank in _vocabulary(shared.value).ranks.items()}
+        tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
         for batch in batches:
-            found = [b"".join(map(token_of.__getitem__, value or ())) for value in batch.column(ids).to_pylist()]
-            yield batch.append_column(content, pa.array(found, pa.binary()))
+            lists = batch.column(ids)
+            found = tokens.take(lists.flatten())
+            if found.null_count:
+                raise ValueError("token id without a token")
+            ends = np.concatenate(([0], np.cumsum(pc.binary_length(found).to_numpy())))
+            last = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+            edges = pa.py_buffer(ends[last.astype(np.int64)].astype(np.int32))
+            joined = found.buffers()[2] or pa.py_buffer(b"")  # Arrow lays the tokens end to end
+            yield batch.append_column(content, pa.Array.from_buffers(pa.binary(), len(lists), [None, edges, joined]))
 
     return docs.mapInArrow(run, schema_with(docs, **{content: T.BinaryType()}))

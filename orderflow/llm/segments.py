@@ -27,12 +27,14 @@ class Memory(dict):
     """``compute(key)`` for each key asked, remembered for the keys used lately.
 
     Holds at most twice ``size`` entries: when ``size`` new ones have come, the
-    entries not asked for since the last such moment are forgotten.
+    entries not asked for since the last such moment are forgotten. With
+    ``compute_all``, which takes and gives a list, ask for many keys by ``all``.
     """
 
-    def __init__(self, compute: Callable[[Hashable], object], size: int = 300_000):
+    def __init__(self, compute: Callable[[Hashable], object] | None = None, size: int = 300_000,
+                 compute_all: Callable[[list], list] | None = None):
         super().__init__()
-        self._compute, self._size, self._older = compute, size, {}
+        self._compute, self._compute_all, self._size, self._older = compute, compute_all, size, {}
 
     def __missing__(self, key):
         value = self._older.pop(key, None)
@@ -44,6 +46,17 @@ class Memory(dict):
         self[key] = value
         return value
 
+    def all(self, keys: list) -> list:
+        """The values of distinct ``keys``; those not remembered are computed in one go."""
+        known = [self.get(key) or self._older.get(key) for key in keys]
+        made = iter(self._compute_all([key for key, value in zip(keys, known) if value is None]))
+        values = [next(made) if value is None else value for value in known]
+        if len(self) + len(keys) > self._size:
+            self._older = dict(self)
+            self.clear()
+        self.update(zip(keys, values))
+        return values
+
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in consecutive runs of about ``SLICE_BYTES``, nulls as empty texts."""

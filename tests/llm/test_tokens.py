@@ -11,7 +11,7 @@ from orderflow.llm import byte_bpe, packing, token_counts
 
 def test_encode_equals_tiktoken_and_decodes_back(make_docs, odd_texts, tokenizer_dir):
     ranks = byte_bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
-    library = tiktoken.Encoding("t", pat_str=byte_bpe.GPT2_PATTERN, mergeable_ranks=byte_bpe._ranks(ranks), special_tokens={})
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.GPT2_PATTERN, mergeable_ranks=byte_bpe.Vocabulary(ranks).ranks, special_tokens={})
     docs = make_docs(enumerate(odd_texts))
     rows = byte_bpe.decode(byte_bpe.encode(docs, "text", ranks), "ids", ranks).collect()
     assert len(rows) == len(odd_texts)
@@ -20,6 +20,14 @@ def test_encode_equals_tiktoken_and_decodes_back(make_docs, odd_texts, tokenizer
         assert bytes(row["content"]) == (row["text"] or "").encode()
 
 
+def test_words_merged_together_equal_words_merged_alone(tokenizer_dir):
+    vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken"))
+    draw = random.Random(5)
+    pieces = [bytes(draw.choices(letters, k=draw.randint(1, 80))) for letters in (range(256), b"aab", b"etaoins ") for _ in range(500)]
+    expected = [np.array(byte_bpe.merged(piece, vocabulary.ranks), "<u4").tobytes() for piece in pieces]
+    assert vocabulary.ids_of(pieces, at_once=100) == expected
+
+
 def test_encode_refuses_a_clashing_column_and_takes_an_empty_table(make_docs, tokenizer_dir):
     ranks = byte_bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
     with pytest.raises(ValueError):
