@@ -80,7 +80,7 @@ class Vocabulary:
     """A rank file's tokens, and the rank of each pair of tokens that merges."""
 
     def __init__(self, content: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self.ranks = _tokens(content)
         self.none = max(self.ranks.values()) + 1
         of, pairs, ranks = self.ranks.get, array("q"), array("q")
         for token, rank in self.ranks.items():
@@ -163,6 +163,10 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _tokens(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
 @lru_cache(maxsize=2)
 def _vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
@@ -178,7 +182,7 @@ def _part_ids(content: bytes, pattern: str) -> Memory:
         ids_of = dict(zip(distinct, vocabulary.ids_of([piece.encode() for piece in distinct])))
         return [b"".join(map(ids_of.__getitem__, pieces)) for pieces in cut]
 
-    return Memory(compute_all=of_parts)
+    return Memory(compute_all=of_parts, size=150_000)
 
 
 def encode(docs: DataFrame, text: str, ranks: bytes, pattern: str = GPT2_PATTERN, ids: str = "ids") -> DataFrame:
@@ -196,7 +200,7 @@ def encode(docs: DataFrame, text: str, ranks: bytes, pattern: str = GPT2_PATTERN
         ids_of = _part_ids(shared.value, pattern)
         for batch in batches:
             found = []
-            for texts in slices(batch.column(text)):
+            for texts in slices(batch.column(text), 2 << 20):
                 parts = Parts(spaced_parts(texts))
                 flat, edges = parts.joined(ids_of.all(parts.distinct))
                 found.append(pa.ListArray.from_arrays(edges.astype(np.int32), flat.astype(np.int32)))
@@ -213,7 +217,7 @@ def decode(docs: DataFrame, ids: str, ranks: bytes, content: str = "content") ->
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = {rank: token for token, rank in _vocabulary(shared.value).ranks.items()}
+        token_of = {rank: token for token, rank in _tokens(shared.value).items()}
         tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
         for batch in batches:
             lists = batch.column(ids)

@@ -58,10 +58,10 @@ class Memory(dict):
         return values
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in consecutive runs of about ``SLICE_BYTES``, nulls as empty texts."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in consecutive runs of about ``size`` bytes, nulls as empty texts."""
     texts = pc.fill_null(texts, "")
-    at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+    at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // size
     edges = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), len(texts)]
     for start, end in zip(edges, edges[1:]):
         if end > start:
