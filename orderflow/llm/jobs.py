@@ -64,11 +64,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def _quality_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """Good documents are those labelled as of quality and not as toxic."""
-    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", good.alias("label"))
+    """Good documents are of quality and free of toxic language, each judged on its own."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", (1 - F.col("toxic")).alias("harmless"))
     terms = {"content": quality.content_terms("text"), "page": quality.page_terms(["lang", "source"], ["n_chars"])}
-    return quality.train(docs, labels, "doc_id", terms)
+    return quality.train(docs, labels, "doc_id", terms, ("quality", "harmless"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """A quality classifier trained from few labels by co-training.
 
+A document is good if it passes every target it is judged by, such as being
+well written and being free of abuse. Each target has a classifier and a
+threshold of its own, so a few words of abuse in a good text are not outweighed.
+
 Two views describe a document: its text, and what its page says about it
-(language, source, length). Each has its own logistic regression over hashed
-features. In each round, documents without a label that one view is sure of
+(language, source, length). Each has its own logistic regression over the terms
+that mark the target, weighted by how strongly they do. In each round, documents without a label that one view is sure of
 join the training rows of the other view. On labelled rows kept aside, a last
 small regression calibrates the two views' scores and weighs them, so a view
 that knows little counts little.
@@ -14,9 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,89 +53,164 @@ def _odds(score: str) -> Column:
     return vector_to_array(F.col(score))[1]
 
 
+@dataclass
+class View:
+    """A logistic regression over the presence of chosen terms, each times its weight."""
+
+    find: CountVectorizerModel
+    weigh: ElementwiseProduct
+    model: LogisticRegressionModel | None = None
+
+    def weighted(self, rows: DataFrame) -> DataFrame:
+        return self.weigh.transform(self.find.transform(rows)).drop("found")
+
+    def with_odds(self, rows: DataFrame, odds: str) -> DataFrame:
+        return self.model.transform(self.weighted(rows)).withColumn(odds, _odds("raw")).drop("weighted", "raw")
+
+
+@dataclass
+class Target:
+    """Judges documents by one label; without both classes among the labels, ``views`` is empty and every document scores ``base``."""
+
+    views: dict[str, View]
+    weights: tuple[float, ...] = ()
+    intercept: float = 0.0
+    threshold: float = 0.0
+    base: float | None = None
+
+
 @dataclass
 class QualityModel:
-    """Scores documents; without both classes among the labels, ``views`` is empty and every document scores ``base``."""
+    """Scores documents by each target; those that pass all of them are good."""
 
     terms: dict[str, Column]
-    views: dict[str, LogisticRegressionModel]
-    weights: tuple[float, ...]
-    intercept: float
-    threshold: float
-    base: float | None = None
+    targets: list[Target]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``quality_score``, the probability that the document is good, and ``good``.
+        """``docs`` with ``quality_score``, the probability of the target that the document meets least, and ``good``.
 
-        The two views' log-odds are there as ``content_odds`` and ``page_odds``.
-        Columns of these names are an error.
+        The two views' log-odds, again the lowest of all targets, are there as
+        ``content_odds`` and ``page_odds``. Columns of these names are an error.
         """
         new = {"quality_score", "good", *(f"{view}_odds" for view in VIEWS)}
         if clash := new & {c.lower() for c in docs.columns}:
             raise ValueError(f"columns {sorted(clash)} exist")
-        if not self.views:
-            none = {f"{view}_odds": F.lit(None).cast("double") for view in VIEWS}
-            return docs.withColumns(none | {"quality_score": F.lit(self.base).cast("double"), "good": F.lit(True)})
-        rows = docs.select(F.struct("*").alias("doc"), *[self.terms[v].alias(f"{v}_terms") for v in VIEWS])
-        rows = _scored(_hashed(rows), self.views)
-        total = sum((w * F.col(f"{v}_odds") for v, w in zip(VIEWS, self.weights)), F.lit(self.intercept))
-        rows = rows.select("doc.*", *[f"{v}_odds" for v in VIEWS], (1 / (1 + F.exp(-total))).alias("quality_score"))
-        return rows.withColumn("good", F.col("quality_score") >= self.threshold)
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    for view in VIEWS:
-        rows = HashingTF(numFeatures=60_000, binary=True, inputCol=f"{view}_terms", outputCol=view).transform(rows)
-        rows = rows.drop(f"{view}_terms")
+        rows = docs.select(F.struct("*").alias("doc"), *[self.terms[v].alias(v) for v in VIEWS])
+        scores, passes = [F.lit(None).cast("double")] * 2, F.lit(True)  # least() takes two columns or more and skips nulls
+        odds = {view: [F.lit(None).cast("double")] * 2 for view in VIEWS}
+        for i, target in enumerate(self.targets):
+            if not target.views:
+                scores.append(F.lit(target.base).cast("double"))
+                continue
+            rows, total = _scored(rows, target.views, i), F.lit(target.intercept)
+            for view, weight in zip(VIEWS, target.weights):
+                odds[view].append(F.col(f"{view}_odds_{i}"))
+                total += weight * odds[view][-1]
+            scores.append(1 / (1 + F.exp(-total)))
+            passes &= scores[-1] >= target.threshold
+        return rows.select("doc.*", *[F.least(*odds[v]).alias(f"{v}_odds") for v in VIEWS],
+                           F.least(*scores).alias("quality_score"), passes.alias("good"))
+
+
+def _scored(rows: DataFrame, views: dict[str, View], target: int) -> DataFrame:
+    for name, view in views.items():
+        rows = view.with_odds(rows, f"{name}_odds_{target}")
     return rows
 
 
-def _scored(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
-    for view, model in models.items():
-        rows = model.transform(rows).withColumn(f"{view}_odds", _odds(f"{view}_raw")).drop(f"{view}_raw")
-    return rows
+def marking_terms(rows: DataFrame, terms: str, most: int = 20_000) -> tuple[list[str], list[float]]:
+    """The terms that tell the classes of ``label`` (0, 1) apart, and their weights: the log of the odds ratio, at most 1.
 
+    ``terms`` is an array without repeats. A term counts if the root of its
+    likelihood ratio statistic exceeds 3, so that rare words of the training rows
+    cannot stand in for those that tell; at least the strongest term counts.
+    """
+    n_one, n_other = (float(n or 0) for n in rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).first())
+    each = rows.select("label", F.explode(terms).alias("term")).groupBy("term").agg(
+        F.sum("label").alias("one"), F.sum(1 - F.col("label")).alias("other"))
+    one, other = F.col("one"), F.col("other")
+    having = (one + other) / (n_one + n_other)
+    cells = [(one, n_one * having), (other, n_other * having), (n_one - one, n_one * (1 - having)), (n_other - other, n_other * (1 - having))]
+    strength = 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    odds = F.abs(F.log((one + 0.5) / (n_one - one + 0.5)) - F.log((other + 0.5) / (n_other - other + 0.5)))
+    found = each.select("term", strength.alias("strength"), odds.alias("odds")).orderBy(F.desc("strength"), "term").limit(most).collect()
+    found = [r for r in found if r["strength"] > 9] or found[:1]
+    top = max(r["odds"] for r in found) or 1.0
+    return [r["term"] for r in found], [r["odds"] / top for r in found]
+
+
+def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
+    """The score that parts the classes best: the share of good rows at or above it plus that of the others below it.
+
+    It lies midway between two rows' scores; 0 where no score does better than keeping all.
+    """
+    order = np.argsort(scores)
+    scores, good = scores[order], good[order]
+    gain = np.cumsum(np.where(good, -1 / good.sum(), 1 / (~good).sum()))[:-1]
+    gain[scores[1:] == scores[:-1]] = 0
+    best = int(np.argmax(gain))
+    return float(scores[best] + scores[best + 1]) / 2 if gain[best] > 1e-9 else 0.0
+
+
+def _fit_view(rows: DataFrame, terms: str) -> View:
+    """A model from ``rows``: the view's terms and ``label``."""
+    names, weights = marking_terms(rows, terms)
+    find = CountVectorizerModel.from_vocabulary(names, inputCol=terms, outputCol="found").setBinary(True)
+    view = View(find, ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="found", outputCol="weighted"))
+    small = stored(view.weighted(rows).select("weighted", "label"), "quality").coalesce(4)  # each step of a regression is a job over it
+    view.model = LogisticRegression(featuresCol="weighted", rawPredictionCol="raw", probabilityCol="", predictionCol="",
+                                    regParam=0.001, standardization=False, maxIter=30).fit(small)
+    return view
+
+
+def _fit_target(sample: DataFrame, target: int, rounds: int, sure: float) -> Target:
+    """Co-trains the views on column ``label_<target>`` of ``sample``."""
+    label = F.col(f"label_{target}")
+    views: dict[str, View] = {}
+    for _ in range(rounds):
+        seen = _scored(sample.where(label.isNull() | ~F.col("aside")), views, target)
+        fitted = {}
+        for view, other in (VIEWS, VIEWS[::-1]):
+            taught = F.lit(None).cast("double")
+            if views:
+                chance = 1 / (1 + F.exp(-F.col(f"{other}_odds_{target}")))
+                taught = F.when(chance >= sure, 1.0).when(chance <= 1 - sure, 0.0)
+            fitted[view] = _fit_view(seen.select(view, F.coalesce(label, taught).alias("label")).where("label is not null"), view)
+        views = fitted
+    aside = _scored(sample.where(label.isNotNull() & F.col("aside")), views, target)
+    odds = VectorAssembler(inputCols=[f"{v}_odds_{target}" for v in VIEWS], outputCol="odds").transform(aside)
+    odds = stored(odds.select("odds", label.alias("label")), "quality").coalesce(1)
+    last = LogisticRegression(featuresCol="odds", maxIter=30, regParam=0.001).fit(odds)
+    rows = last.transform(odds).select(vector_to_array("probability")[1].alias("score"), "label").collect()
+    threshold = best_threshold(np.array([r["score"] for r in rows]), np.array([r["label"] == 1 for r in rows]))
+    return Target(views, tuple(map(float, last.coefficients)), float(last.intercept), threshold)
 
-def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column], rounds: int = 2,
-          labelled_rows: int = 12_000, unlabelled_rows: int = 4_000, sure: float = 0.98,
-          lost_good: float = 0.005) -> QualityModel:
-    """A model from ``labels``: ``key`` and ``label`` (1 good, 0 not; nulls are no label).
+
+def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column], targets: tuple[str, ...] = ("label",),
+          rounds: int = 2, labelled_rows: int = 12_000, unlabelled_rows: int = 4_000, sure: float = 0.98) -> QualityModel:
+    """A model from ``labels``: ``key`` and a column for each of ``targets`` (1 good, 0 not; nulls are no label).
 
     ``terms`` gives each view's features as an array of strings. At most
     ``labelled_rows`` and ``unlabelled_rows`` documents are used, chosen by the
-    hash of their key. A document is good unless it scores below one half and
-    below all but a share ``lost_good`` of the good rows kept aside.
+    hash of their key. Each target's threshold is the one that does best on the
+    rows kept aside, where good rows lost and others passed count alike.
     """
     by_hash = lambda rows, n: rows.orderBy(F.xxhash64(key), key).limit(n)
-    known = labels.where("label is not null").groupBy(key).agg(F.min("label").cast("double").alias("label"))
-    others = docs.select(key).join(labels.select(key), key, "left_anti").withColumn("label", F.lit(None).cast("double"))
+    names = [f"label_{i}" for i in range(len(targets))]
+    known = labels.groupBy(key).agg(*[F.min(t).cast("double").alias(name) for t, name in zip(targets, names)])
+    known = known.where(F.coalesce(*names).isNotNull())
+    others = docs.select(key).join(labels.select(key), key, "left_anti").withColumns({n: F.lit(None).cast("double") for n in names})
     chosen = by_hash(known.join(docs.select(key).distinct(), key), labelled_rows).union(by_hash(others, unlabelled_rows))
-    rows = docs.withColumns({f"{v}_terms": terms[v] for v in VIEWS}).select(key, *[f"{v}_terms" for v in VIEWS])
+    rows = docs.select(F.col(key), *[F.array_distinct(terms[v]).alias(v) for v in VIEWS])
     rows = rows.join(F.broadcast(stored(chosen, "quality")), key).withColumn("aside", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(4)) == 0)
-    sample = stored(_hashed(rows).drop(key), "quality")
-    classes = {(r["label"], r["aside"]): r["count"] for r in sample.where("label is not null").groupBy("label", "aside").count().collect()}
-    if len(classes) < 4:
-        good, all_ = (sum(n for (label, _), n in classes.items() if label in wanted) for wanted in ((1,), (0, 1)))
-        return QualityModel(terms, {}, (), 0.0, 0.0, good / all_ if all_ else None)
-
-    sample = sample.coalesce(4)  # its size is bounded, and each step of a regression is a job over it
-    models: dict[str, LogisticRegressionModel] = {}
-    for _ in range(rounds):
-        seen = _scored(sample.where("label is null or not aside"), models)
-        fitted = {}
-        for view, other in (VIEWS, VIEWS[::-1]):
-            taught = F.lit(None).cast("double")
-            if models:
-                chance = 1 / (1 + F.exp(-F.col(f"{other}_odds")))
-                taught = F.when(chance >= sure, 1.0).when(chance <= 1 - sure, 0.0)
-            rows = seen.select(view, F.coalesce("label", taught).alias("label")).where("label is not null")
-            fitted[view] = LogisticRegression(featuresCol=view, rawPredictionCol=f"{view}_raw", probabilityCol="",
-                                              predictionCol="", regParam=0.001, standardization=False, maxIter=30).fit(rows)
-        models = fitted
-    aside = _scored(sample.where("label is not null and aside"), models)
-    odds = VectorAssembler(inputCols=[f"{v}_odds" for v in VIEWS], outputCol="odds").transform(aside)
-    last = LogisticRegression(featuresCol="odds", maxIter=30, regParam=0.001).fit(odds.select("odds", "label"))
-    model = QualityModel(terms, models, tuple(map(float, last.coefficients)), float(last.intercept), 0.5)
-    score = last.transform(odds).where("label = 1").select(vector_to_array("probability")[1].alias("score"))
-    model.threshold = min(0.5, score.approxQuantile("score", [lost_good], 0.001)[0])
+    sample = stored(rows.select(*VIEWS, *names, "aside"), "quality")
+    counts = sample.groupBy(*names, "aside").count().collect()
+    model = QualityModel(terms, [])
+    for i, name in enumerate(names):
+        classes = {(r[name], r["aside"]) for r in counts if r[name] is not None}
+        if len(classes) == 4:
+            model.targets.append(_fit_target(sample, i, rounds, sure))
+        else:
+            good, all_ = (sum(r["count"] for r in counts if r[name] in wanted) for wanted in ((1,), (0, 1)))
+            model.targets.append(Target({}, base=good / all_ if all_ else None))
     return model

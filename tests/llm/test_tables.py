@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import chat, quality, sharding
+from orderflow.llm import chat, jobs, quality, sharding
 
 
 def test_shards_are_even_and_numbered_without_gaps(spark):
@@ -77,3 +77,21 @@ def test_quality_on_rows_kept_out_of_training(spark):
     assert sum(r["good"] == (r["doc_id"] % 4 != 0) for r in unseen) > 0.98 * len(unseen) and len(scored) == len(rows)
     alone = quality.train(docs, labels.where("label = 1"), "doc_id", terms).score(docs)
     assert alone.where("good").count() == len(rows) and json.loads(alone.limit(1).toJSON().first())["quality_score"] == 1.0
+
+
+def test_a_few_abusive_words_in_a_good_text_are_enough(spark, scratch):
+    draw = random.Random(6)
+    words, abuse = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(4000)], ["zorg", "blarg", "frump", "snark", "gronk"]
+    docs, labels = [], []  # made-up documents and labels: some shout, some hold two or more made-up words of abuse
+    for i in range(2000):
+        text, shouts, toxic = draw.choices(words, k=150), i % 7 == 0, i % 9 == 0
+        text = [w.upper() + "!!" for w in text] if shouts else text
+        for word in draw.sample(abuse, draw.randint(2, 4)) if toxic else []:
+            text.insert(draw.randint(0, len(text)), word)
+        docs.append((i, " ".join(text), "en", "s1", 900))
+        labels.append((i, int(not shouts), int(toxic)))
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(labels[:1400], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    good = {r["doc_id"]: r["good"] for r in jobs.document_quality(spark, scratch).collect()}
+    toxic, clean = ([good[i] for i, q, t in labels[1400:] if q and t == bad] for bad in (1, 0))
+    assert sum(toxic) < 0.05 * len(toxic) and sum(clean) > 0.95 * len(clean)
