@@ -149,6 +149,16 @@ def near_links(fingerprints: DataFrame, radius: int, block_rows: int = 4096) ->
     return sets.mapInArrow(run, "a bigint, b bigint")
 
 
+def _rooted(docs: DataFrame, text: str, key: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, fingerprint)`` of each document, and for each fingerprint its smallest ``first_id`` and its group's ``root``."""
+    prints = stored(with_simhash(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", shingle_words,
+                                 "fingerprint").drop("text"), "simhash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    roots = connected_components(near_links(distinct.select("fingerprint"), radius))
+    return prints, distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_groups(docs: DataFrame, text: str, key: str, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``key``, ``fingerprint`` (bigint) and ``component_id`` for each document.
 
@@ -157,12 +167,7 @@ def near_groups(docs: DataFrame, text: str, key: str, shingle_words: int = 3, ra
     Texts without words have fingerprint 0 and link like any other. Null keys
     count last; a group of null keys only has a null ``component_id``.
     """
-    prints = stored(with_simhash(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", shingle_words,
-                                 "fingerprint").drop("text"), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
-    roots = connected_components(near_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    prints, rooted = _rooted(docs, text, key, shingle_words, radius)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
@@ -176,8 +181,14 @@ def hex_digits(fingerprint: Column) -> Column:
 def drop_near_copies(docs: DataFrame, text: str, key: str, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest key, whole and unchanged.
 
-    Where rows repeat that key, one of them stays.
+    Null keys come last, so a group of null keys only keeps one of its rows.
+    Where rows of a group repeat the smallest key, one of them stays; other
+    groups with that key keep their own.
     """
-    first = near_groups(docs, text, key, shingle_words, radius).select(F.col("component_id").alias(key)).distinct()
-    known = docs.join(first.where(F.col(key).isNotNull()), key, "left_semi").dropDuplicates([key])
-    return known.select(*docs.columns)
+    _, rooted = _rooted(docs, text, key, shingle_words, radius)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("last"), "first_id", "fingerprint")).alias("first")
+    winners = rooted.groupBy("root").agg(first).select("first.*")
+    mark, own = free_name(docs, "fingerprint"), free_name(docs, "winner")
+    chosen = lambda id_, fp: F.concat_ws(" ", F.coalesce(F.col(id_).cast("string"), F.lit("-")), F.col(fp)).alias(own)
+    rows = with_simhash(docs, text, shingle_words, mark).select(*docs.columns, chosen(key, mark))
+    return rows.join(winners.select(chosen("first_id", "fingerprint")), own, "left_semi").dropDuplicates([own]).select(*docs.columns)

@@ -76,6 +76,14 @@ def test_near_groups(make_docs):
     assert {r["doc_id"] for r in kept.collect()} == set(near_groups_by_force(rows, 3).values())
 
 
+def test_near_copies_without_or_with_repeated_keys_do_not_lose_texts(make_docs):
+    rain, sea = "rain falls on the roof all day long", "a ship sails over the calm sea at night"
+    rows = [(None, rain), (None, rain), (None, sea), (4, sea), (9, sea), (7, "one text"), (7, "and quite another one"), (7, "one text")]
+    kept = simhash.drop_near_copies(make_docs(rows), "text", "doc_id").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [
+        (sea, 4), ("and quite another one", 7), ("one text", 7), (rain, None)]
+
+
 def test_full_buckets_are_compared_in_blocks(spark):
     draw = random.Random(5)
     values = list({draw.getrandbits(4) | draw.getrandbits(4) << 40 for _ in range(150)})
