@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import byte_bpe, exact_dedup, packing, quality, sharding, simhash, substring_dedup, token_counts
+from orderflow.llm import alignment, byte_bpe, divergence, exact_dedup, packing, quality, sharding, simhash, substring_dedup, token_counts
 from orderflow.llm.storage import stored
 from orderflow.sources.tables import read_table
 
@@ -106,6 +106,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return divergence.audit(read_table(spark, data_dir, "documents"), "text", "lang", "source")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document, and how common its links are."""
+    files = [alignment.read_file(_file(tokenizer_dir, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(read_table(spark, data_dir, "documents").select("doc_id", "text"), "text", *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.select("doc_id", *alignment.COUNTS, digest.alias("groups_sha256"), "pairs", "times")
+    return alignment.score_links(aligned, alignment.vocabulary_size(files[1]))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
     return _quality_model(docs, spark, data_dir).score(docs).where("good").select(*docs.columns)

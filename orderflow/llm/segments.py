@@ -94,10 +94,15 @@ class Parts:
         """Per text, the sum of its parts' ``values``."""
         return np.diff(np.concatenate(([0], np.cumsum(values[self._index])))[self._edges])
 
-    def joined(self, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The parts' token ids (4 bytes each) strung together, and the edge of each text in them."""
-        table = np.frombuffer(b"".join(ids), "<u4")
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    def strung(self, values: list[str], separator: str) -> pa.Array:
+        """Per text, its parts' ``values`` with a separator between."""
+        taken = pa.array(values, pa.string()).take(pa.array(self._index))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(self._edges.astype(np.int32)), taken), separator)
+
+    def joined(self, ids: list[bytes], kind: str = "<u4") -> tuple[np.ndarray, np.ndarray]:
+        """The parts' numbers, such as token ids (by default 4 bytes each), strung together, and the edge of each text in them."""
+        table = np.frombuffer(b"".join(ids), kind)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // table.itemsize
         starts = np.cumsum(lengths) - lengths
         each = lengths[self._index]
         ends = np.cumsum(each)
