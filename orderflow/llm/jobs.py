@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import alignment, byte_bpe, divergence, exact_dedup, packing, quality, sharding, simhash, substring_dedup, token_counts
+from orderflow.llm import alignment, byte_bpe, divergence, exact_dedup, long_repeats, packing, quality, sharding, simhash, substring_dedup, token_counts
 from orderflow.llm.storage import stored
 from orderflow.sources.tables import read_table
 
@@ -120,6 +120,13 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return alignment.score_links(aligned, alignment.vocabulary_size(files[1]))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 400 bytes that occur more than once, and a digest of the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = long_repeats.remove_long_repeats(docs, "text", "doc_id")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
     return _quality_model(docs, spark, data_dir).score(docs).where("good").select(*docs.columns)
