@@ -8,11 +8,14 @@ sampled, named, and the rest is compared only where names leave it open:
    one with the smallest hash is its anchor. Equal prefixes have equal anchors,
    and neighbouring suffixes mostly share theirs.
 2. Names: a prefix is named by the names of its halves, those by the names of
-   theirs, down to single bytes. The suffixes around one anchor get a common name.
-3. Repeated common names settle all their suffixes at once.
-4. Where an anchor has several common names, as at the ends of a repeated passage,
-   the suffixes of one text for each name are merged and compared one by one.
-
+   theirs, down to single bytes. The suffixes around one anchor get a common name,
+   and a common name that repeats settles all of them at once.
+3. Recursion: where an anchor has several common names, as at the ends of a
+   repeated passage, its suffixes are named in blocks. The bytes that all suffixes
+   of a block have in common take the part of the anchor.
+4. The suffixes of blocks that are still open are merged and compared one by one.
+
+In steps 3 and 4 one text speaks for all that share a name.
 Texts are known by a hash of their id and content, so no row has to be numbered.
 A task holds one text and about 40 bytes for each byte of it.
 """
@@ -41,82 +44,99 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """The suffixes of one text that have ``length`` bytes: names of their prefixes, anchors, and runs that share one."""
-
-    def __init__(self, content: bytes, length: int, gram: int):
-        self.count = max(0, len(content) - length + 1)
-        self.names = self.anchors = self.runs = self.sizes = _NONE
-        if not self.count:
-            return
-        values = np.frombuffer(content, np.uint8).astype(np.uint64) + np.uint64(1)
-        names = _mixed(rolled(values, length))
-        grams = _mixed(rolled(values, gram))
+    """The suffixes of one text that have ``length`` bytes, in runs that share an anchor and blocks of these."""
+
+    def __init__(self, content: bytes, length: int, gram: int, block: int):
+        self._length, self._block = length, block
+        self._values = np.frombuffer(content, np.uint8).astype(np.uint64) + np.uint64(1)
+        names, grams = _mixed(rolled(self._values, length)), _mixed(rolled(self._values, gram))
         low = np.uint64((1 << 31) - 1)
         grams &= ~low
         grams |= low - np.arange(len(grams), dtype=np.uint64)  # the rightmost of equal ones is the smallest
         chosen = window_minima(grams, length - gram + 1)
-        starts = np.flatnonzero(np.diff(chosen, prepend=~chosen[:1]))
-        self.sizes = np.diff(starts, append=self.count)
-        inside = np.arange(self.count) - np.repeat(starts, self.sizes)
-        runs = np.add.reduceat(_mixed(names + inside.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts)
-        self.names, self.runs = names.view(np.int64), runs.view(np.int64)
-        self.anchors = (chosen[starts] & ~low).view(np.int64)
-
-    def removed(self, runs: np.ndarray, names: np.ndarray, length: int) -> np.ndarray:
-        """Where removed spans start and end, in turn, if these runs and names are repeated."""
-        repeated = np.repeat(np.isin(self.runs, runs), self.sizes) | np.isin(self.names, names)
-        starts = np.flatnonzero(repeated)
+        before = (low - (chosen & low)).astype(np.int64) - np.arange(len(names))  # bytes before the anchor
+        self._starts = np.flatnonzero(np.diff(chosen, prepend=~chosen[:1]))
+        self._block_starts = np.union1d(self._starts, np.flatnonzero(np.diff(before // block, prepend=-1)))
+        self._before = before
+        self._placed = _mixed(names + before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.names, self.anchors = names.view(np.int64), (chosen[self._starts] & ~low).view(np.int64)
+        self.runs = np.add.reduceat(self._placed, self._starts).view(np.int64)
+
+    def _each(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """``values`` of runs or blocks, for each of their suffixes."""
+        return np.repeat(values, np.diff(starts, append=len(self.names)))
+
+    def blocks(self) -> np.ndarray:
+        """The common name of each block; a block of one suffix is told from that suffix."""
+        return _mixed(np.add.reduceat(self._placed, self._block_starts) + np.uint64(1)).view(np.int64)
+
+    def by_anchor(self, _: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Anchor, common name and number of all runs."""
+        runs, first, times = np.unique(self.runs, return_index=True, return_counts=True)
+        return self.anchors[first], runs, times
+
+    def by_core(self, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bytes common to a block, its name and number, for the blocks of the ``asked`` runs."""
+        wanted = np.flatnonzero(self._each(_first_asked(self.runs, asked), self._starts)[self._block_starts])
+        blocks, first, times = np.unique(self.blocks()[wanted], return_index=True, return_counts=True)
+        at = self._block_starts[wanted[first]]
+        cores = _mixed(rolled(self._values, self._length - self._block + 1))
+        return cores[at + self._before[at] % self._block].view(np.int64), blocks, times
+
+    def by_name(self, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every suffix of the ``asked`` blocks, as its own class."""
+        names, times = np.unique(self.names[self._each(_first_asked(self.blocks(), asked), self._block_starts)], return_counts=True)
+        return names, names, times
+
+    def removed(self, repeated: np.ndarray) -> np.ndarray:
+        """Where removed spans start and end, in turn, if these names of runs, blocks and suffixes are repeated."""
+        starts = np.flatnonzero(np.isin(self.names, repeated) | self._each(np.isin(self.runs, repeated), self._starts)
+                                | self._each(np.isin(self.blocks(), repeated), self._block_starts))
         if not len(starts):
             return _NONE
-        new = np.flatnonzero(np.diff(starts) > length)
-        return np.stack((starts[np.append(0, new + 1)], starts[np.append(new, len(starts) - 1)] + length), 1).reshape(-1)
+        new = np.flatnonzero(np.diff(starts) > self._length)
+        return np.stack((starts[np.append(0, new + 1)], starts[np.append(new, len(starts) - 1)] + self._length), 1).reshape(-1)
+
+
+def _first_asked(names: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Which of ``names`` are asked for and have not come before."""
+    first = np.zeros(len(names), bool)
+    first[np.unique(names, return_index=True)[1]] = True
+    return first & np.isin(names, asked)
 
 
-def _rows(texts: DataFrame, names: list[str], find: Callable[[Suffixes, np.ndarray], tuple[np.ndarray, ...]],
-          length: int, gram: int) -> DataFrame:
-    """Bigint rows ``names`` and ``place``: what ``find`` gives for each of ``texts(place, text, asked)``."""
+def _named(texts: DataFrame, level: Callable[[Suffixes, np.ndarray], tuple[np.ndarray, ...]], sizes: tuple[int, ...]) -> DataFrame:
+    """``class, name, times, place``: what ``level`` gives for each of ``texts(place, text, asked)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, places = [], []
             for place, text, asked in zip(*(batch.column(c) for c in ("place", "text", "asked"))):
-                found.append(find(Suffixes(text.as_py().encode(), length, gram), asked.values.to_numpy() if asked.is_valid else _NONE))
-                places.append(np.full(len(found[-1][0]), place.as_py()))
-            columns = [np.concatenate([_NONE, *(f[k] for f in found)]) for k in range(len(names))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, np.concatenate([_NONE, *places]))], names=[*names, "place"])
-
-    return texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in [*names, "place"]))
-
-
-def repeats(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """``place, runs, names``: the repeated runs and single prefixes in each of ``texts(place, text)`` that has any."""
-
-    def seeds(found: Suffixes, _: np.ndarray) -> tuple[np.ndarray, ...]:
-        runs, first, times = np.unique(found.runs, return_index=True, return_counts=True)
-        return found.anchors[first], runs, times
-
-    def prefixes(found: Suffixes, asked: np.ndarray) -> tuple[np.ndarray, ...]:
-        first = np.zeros(len(found.runs), bool)
-        first[np.unique(found.runs, return_index=True)[1]] = True  # a run that comes again is looked at once
-        return (found.names[np.repeat(first & np.isin(found.runs, asked), found.sizes)],)
-
-    seeded = texts.withColumn("asked", F.lit(None).cast("array<bigint>"))
-    seeded = stored(_rows(seeded, ["anchor", "run", "times"], seeds, length, gram), "long_repeats")
-    runs = seeded.groupBy("anchor", "run").agg(F.sum("times").alias("times"), F.count("*").alias("texts"), F.min("place").alias("place"))
-    runs = stored(runs, "long_repeats")
-    repeated = runs.where("times > 1").select("run", F.col("texts").alias("times"))
-    settled = join_counted(seeded.select("run", "place"), repeated, "run", "times").groupBy("place").agg(F.collect_set("run").alias("runs"))
-
-    varied = stored(runs.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "long_repeats")
-    asks = join_counted(runs.select("anchor", "run", "place"), varied, "anchor", "kinds")
-    asks = asks.groupBy("place").agg(F.collect_set("run").alias("asked"))
-    merged = stored(_rows(texts.join(asks, "place"), ["name"], prefixes, length, gram), "long_repeats")
-    again = stored(merged.groupBy("name").agg(F.count("*").alias("times")).where("times > 1"), "long_repeats")
-    single = join_counted(merged, again, "name", "times").groupBy("place").agg(F.collect_set("name").alias("names"))
-    return stored(settled.join(single, "place", "full"), "long_repeats")
-
-
-def remove_long_repeats(docs: DataFrame, text: str, key: str, length: int = 400, gram: int = 16) -> DataFrame:
+                found = level(Suffixes(text.as_py().encode(), *sizes), asked.values.to_numpy() if asked.is_valid else _NONE)
+                columns = [*found, np.full(len(found[0]), place.as_py())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["class", "name", "times", "place"])
+
+    return stored(texts.mapInArrow(run, "class bigint, name bigint, times bigint, place bigint"), "long_repeats")
+
+
+def repeats(texts: DataFrame, length: int, gram: int, block: int) -> DataFrame:
+    """``place, repeated``: the repeated names in each of ``texts(place, text)`` that has any."""
+    found, asks = [], texts.withColumn("asked", F.lit(None).cast("array<bigint>"))
+    for level in (Suffixes.by_anchor, Suffixes.by_core, Suffixes.by_name):
+        rows = _named(asks, level, (length, gram, block))
+        names = rows.groupBy("class", "name").agg(F.sum("times").alias("times"), F.count("*").alias("texts"), F.min("place").alias("place"))
+        names = stored(names, "long_repeats")
+        repeated = names.where("times > 1").select("name", F.col("texts").alias("times"))
+        found.append(join_counted(rows.select("name", "place"), repeated, "name", "times").select("place", "name"))
+        if level is not Suffixes.by_name:
+            varied = stored(names.groupBy("class").agg(F.count("*").alias("kinds")).where("kinds > 1"), "long_repeats")
+            open_names = join_counted(names.select("class", "name", "place"), varied, "class", "kinds")
+            asks = texts.join(open_names.groupBy("place").agg(F.collect_set("name").alias("asked")), "place")
+    together = found[0].union(found[1]).union(found[2]).groupBy("place").agg(F.collect_set("name").alias("repeated"))
+    return stored(together, "long_repeats")
+
+
+def remove_long_repeats(docs: DataFrame, text: str, key: str, length: int = 400, gram: int = 16,
+                        block: int = 24) -> DataFrame:
     """``docs`` with ``kept``, the bytes of ``text`` outside strings of ``length`` bytes that also start elsewhere.
 
     Elsewhere is any other place in any row, the same text included, so all
@@ -128,21 +148,21 @@ def remove_long_repeats(docs: DataFrame, text: str, key: str, length: int = 400,
     """
     if taken := [name for name in ADDED if free_name(docs, name) != name]:
         raise ValueError(f"columns {taken} exist")
-    at, runs, singles = (free_name(docs, name) for name in ("place", "runs", "names"))
+    at, repeated = free_name(docs, "place"), free_name(docs, "repeated")
+    sizes = (length, gram, min(block, length))
     content = F.coalesce(F.col(text), F.lit(""))
     place = F.xxhash64(F.col(key), content)
-    found = repeats(docs.select(place.alias("place"), content.alias("text")).where(F.octet_length("text") >= length), length, gram)
-    joined = docs.withColumn(at, place).join(found.toDF(at, runs, singles), at, "left").select(*docs.columns, runs, singles)
+    found = repeats(docs.select(place.alias("place"), content.alias("text")).where(F.octet_length("text") >= length), *sizes)
+    joined = docs.withColumn(at, place).join(found.toDF(at, repeated), at, "left").select(*docs.columns, repeated)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = []
-            for value, *lists in zip(*(batch.column(c) for c in (text, runs, singles))):
+            for value, names_found in zip(batch.column(text), batch.column(repeated)):
                 value, cuts = (value.as_py() or "").encode(), _NONE
-                if any(found.is_valid for found in lists):
-                    repeated = (found.values.to_numpy() if found.is_valid else _NONE for found in lists)
-                    cuts = Suffixes(value, length, gram).removed(*repeated, length)
+                if names_found.is_valid:
+                    cuts = Suffixes(value, *sizes).removed(names_found.values.to_numpy())
                 edges = [0, *cuts.tolist(), len(value)]
                 kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 made.append((len(value), len(value) - len(kept), len(cuts) // 2, kept))
