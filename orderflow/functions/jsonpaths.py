@@ -20,7 +20,9 @@ from orderflow.functions.timefmt import utc_from_text
 
 
 def parse(text: Column | str) -> Column:
-    """Text to variant; NULL for invalid JSON (truncated, NaN, duplicate keys, anything after the value).
+    """Text to variant; NULL for invalid JSON (truncated, NaN, anything after the value).
+
+    Where an object repeats a name, the last value counts (see ``session.ensure_utc``).
 
     Spark's parser stops after the first value. The text is therefore parsed as
     the first of two array elements: text after the value shows as a wrong

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_key(order: Sequence[str | Column]) -> Column:
+def order_key(order: Sequence[str | Column]) -> Column:
     """Struct ordering with NULLs after values in every position."""
     parts = []
     for i, c in enumerate(order):
@@ -37,7 +37,7 @@ def one_per_key(df: DataFrame, key: str, order: Sequence[str | Column], latest:
     chosen = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(pick(F.struct(*cols), _order_key(order)).alias("_row"))
+        .agg(pick(F.struct(*cols), order_key(order)).alias("_row"))
     )
     return chosen.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 

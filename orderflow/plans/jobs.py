@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.plans import checks, dashboard, loading, promotion, streams
+from orderflow.plans import checks, dashboard, loading, marts, promotion, streams, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,7 +23,7 @@ def _is_job(function: Callable) -> bool:
 
 
 JOBS: dict[str, Job] = {
-    name: function for module in (dashboard, checks, loading, promotion, streams)
+    name: function for module in (dashboard, checks, loading, marts, promotion, streams, upkeep)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
 }

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from orderflow.operators import conform as C
 from orderflow.operators.merge import latest_per_key, upsert
-from orderflow.schemas import CUSTOMERS, INVENTORY, SALES, STAGING_ORDERS
+from orderflow.schemas import CUSTOMERS, INVENTORY, SALES, SEED_ORDERS, STAGING_ORDERS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
+from orderflow.sources.csv import csv_export, csv_scan
 from orderflow.sources.tables import read_table, with_file_position
 
 CUSTOMER_RULES = C.TableRules(
@@ -60,6 +61,14 @@ def load_inventory(spark: SparkSession, data_dir: str, root: str | None = None)
                           f"{root}/rejects/inventory")
 
 
+def orders_csv_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the seed orders as headed CSV, in the table's order, and read them back with their types."""
+    ensure_utc(spark)
+    path = f"{root or new_run_dir(spark, 'orders_csv')}/export/orders"
+    csv_export(with_file_position(read_table(spark, data_dir, "seed_orders")), path, order=["_file", "_row"])
+    return csv_scan(spark, path, SEED_ORDERS)
+
+
 def order_total() -> Column:
     """``quantity * unit_price`` as ``decimal(12,2)``; NULL when either is NULL."""
     return (F.col("quantity") * F.col("unit_price")).try_cast("decimal(12,2)")

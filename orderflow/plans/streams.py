@@ -20,19 +20,23 @@ from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
 from orderflow.sources.orders_table import create_orders_table, read_orders
 from orderflow.sources.tables import FILES_PER_TRIGGER, read_table, read_table_stream, table_path
-from orderflow.sources.topic import read_published_stream, read_topic_batch, read_topic_files
+from orderflow.sources.topic import read_published_stream, read_topic_batch, read_topic_files, split_topic
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
 from orderflow.streaming.ingest import (IngestPaths, read_landed_events, start_ingest,
                                         stream_landed_events)
 from orderflow.streaming.promote import INSERT, UPSERT, PromotionPaths, start_promotion
 from orderflow.streaming.replay import ReplayPaths, start_replay
+from orderflow.streaming.topic_load import LOAD, TopicLoadPaths, start_topic_load, write_empty_load
 
 INGEST_METRICS_SCHEMA = ("batch_id long, processed long, accepted long, rejected long, "
                          "rows_per_second double")
 RAW_OUTPUT = ["topic", "partition", "offset", "event_id", "event_type", "payload", "created_at"]
 
 
+MESSAGES_PER_BATCH = 1_000_000
+
+
 def _root(spark: SparkSession, root: str | None, job: str) -> str:
     ensure_utc(spark)
     return root or new_run_dir(spark, job)
@@ -63,16 +67,25 @@ def landing_path(root: str) -> str:
     return f"{root}/raw/landing"
 
 
-def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None,
-                  max_files_per_trigger: int = FILES_PER_TRIGGER,
+def topic_stream(spark: SparkSession, data_dir: str, root: str, messages_per_batch: int,
+                 trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
+    """The stored topic as a stream whose batches are bounded: by messages if what is there is read, by files if new ones are awaited."""
+    path = table_path(data_dir, "order_messages")
+    if trigger.available_now:
+        return split_topic(spark, path, f"{root}/topic/split", messages_per_batch)
+    return read_topic_files(spark, path, FILES_PER_TRIGGER)
+
+
+def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None, messages_per_batch: int = MESSAGES_PER_BATCH,
                   trigger: runner.Trigger = runner.AVAILABLE_NOW) -> DataFrame:
     """Land the topic's messages in the raw layer; returns the raw events.
 
-    ``trigger=runner.every("5 seconds")`` keeps landing new files and stops
-    after five idle seconds; the default lands what is there and stops.
+    The default lands what is there, at most ``messages_per_batch`` at a time, and
+    stops. ``trigger=runner.every("5 seconds")`` keeps landing new files and stops
+    after five idle seconds.
     """
     root = _root(spark, root, "ingest_events")
-    messages = read_topic_files(spark, table_path(data_dir, "order_messages"), max_files_per_trigger)
+    messages = topic_stream(spark, data_dir, root, messages_per_batch, trigger)
     run_ingest(spark, messages, root, trigger)
     return read_landed_events(spark, landing_path(root)).select(*RAW_OUTPUT)
 
@@ -227,6 +240,16 @@ def streaming_kpis(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.parquet(paths.result)
 
 
+def streaming_topic_load(spark: SparkSession, data_dir: str, root: str | None = None,
+                         messages_per_batch: int = MESSAGES_PER_BATCH) -> DataFrame:
+    """Messages, bytes and newest offset per topic partition and hour, kept current while the topic is read."""
+    root = _root(spark, root, "streaming_topic_load")
+    paths = TopicLoadPaths(result=f"{root}/result", totals=f"{root}/state/totals", checkpoint=f"{root}/checkpoint")
+    write_empty_load(spark, paths)
+    runner.run(start_topic_load(spark, topic_stream(spark, data_dir, root, messages_per_batch), paths))
+    return spark.read.schema(LOAD).parquet(paths.result)
+
+
 def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders promoted per minute and mean delay from raw landing to promotion."""
     ensure_utc(spark)

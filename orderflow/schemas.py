@@ -60,6 +60,14 @@ RAW_EVENTS = _schema(
     ("created_at", NTZ),
 )
 
+# The raw events table as declared in the catalog.
+LANDED_ORDER_EVENTS = _schema(
+    ("event_id", T.StringType()),
+    ("event_type", T.StringType()),
+    ("payload", T.VariantType()),
+    ("created_at", NTZ),
+)
+
 # Raw events as landed from the topic: the message position, the envelope as
 # a variant, the arrival time and the producer's send time.
 LANDED_EVENTS = _schema(

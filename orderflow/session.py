@@ -20,9 +20,10 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, as every job expects."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+    """Pin what every job expects: the time zone UTC, and JSON objects whose repeated names take their last value."""
+    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

@@ -1,9 +1,8 @@
 """Seed files: headed CSV exports of the order-flow tables.
 
 Exports write ``sold_at`` as ISO-8601 text with microseconds and ``Z`` and
-round ``unit_price`` to cents. Reads always pass an explicit schema. Times
-are read as instants and then cast to UTC wall time, because text ending in
-``Z`` does not parse under a ``timestamp_ntz`` schema.
+round ``unit_price`` to cents. Reads always pass an explicit schema. Wall times
+are written and read by that pattern, so the session's time zone plays no part.
 """
 
 from __future__ import annotations
@@ -12,57 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.timefmt import ISO_MICROS_Z, iso_text
+from orderflow.functions.timefmt import ISO_MICROS_Z
 
 
-def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None) -> None:
+TIMES = {"timestampNTZFormat": ISO_MICROS_Z}
+
+
+def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None, order: list[str] | None = None) -> None:
     """Write ``df`` as headed CSV at ``path``, replacing what was there.
 
     ``rows_per_file`` caps the rows of each file, which bounds what a
     streaming read of the export takes per trigger; the rows are spread
     evenly over ``ceil(rows / rows_per_file)`` files so each file is close
     to the cap rather than one small file per input task.
+
+    With ``order``, rows follow those columns, which are not written, from file to
+    file in name order; each file is still written by a task of its own.
     """
     if rows_per_file:
         total = df.count()
         df = df.repartition(max(1, -(-total // rows_per_file)))
-    cols = []
-    for f in df.schema.fields:
-        if f.name == "sold_at":
-            cols.append(iso_text(F.col(f.name), ISO_MICROS_Z).alias(f.name))
-        elif f.name == "unit_price":
-            cols.append(F.round(F.col(f.name), 2).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    writer = df.select(*cols).write.mode("overwrite").option("header", "true")
+    if order:
+        df = df.orderBy(*order).drop(*order)
+    cols = [F.round(F.col(f.name), 2).alias(f.name) if f.name == "unit_price" else F.col(f.name) for f in df.schema.fields]
+    writer = df.select(*cols).write.mode("overwrite").options(header="true", **TIMES)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.csv(path)
 
 
-def _read_schema(schema: T.StructType) -> T.StructType:
-    """The schema to parse with: ``timestamp_ntz`` columns are parsed as instants."""
-    return T.StructType([
-        T.StructField(f.name, T.TimestampType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType,
-                      True)
-        for f in schema.fields])
-
-
-def _to_wall_time(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[
-        F.col(f.name).cast("timestamp_ntz").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType)
-        else F.col(f.name) for f in schema.fields])
-
-
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Batch read of a headed CSV seed with ``schema``."""
-    raw = spark.read.schema(_read_schema(schema)).option("header", "true").csv(path)
-    return _to_wall_time(raw, schema)
+    return spark.read.schema(schema).options(header="true", **TIMES).csv(path)
 
 
 def csv_scan_stream(spark: SparkSession, path: str, schema: T.StructType,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming read of a headed CSV folder, at most ``max_files_per_trigger`` files a batch."""
-    raw = (spark.readStream.schema(_read_schema(schema)).option("header", "true")
-           .option("maxFilesPerTrigger", max_files_per_trigger).csv(path))
-    return _to_wall_time(raw, schema)
+    return spark.readStream.schema(schema).options(header="true", maxFilesPerTrigger=max_files_per_trigger, **TIMES).csv(path)

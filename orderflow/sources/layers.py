@@ -20,21 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.schemas import CUSTOMERS, INVENTORY, LANDED_EVENTS, RUNS, SALES, TYPED_ORDERS
-
 BUCKET = "_bucket"
 # Buckets of a merge target; size them so one bucket holds about a file's worth
 # (hundreds of MB) of rows: 16 suits the bundled tables, thousands suit 100 TB.
 DEFAULT_BUCKETS = 16
 
-# Layer folders and the tables each holds, with their schemas.
-LAYOUT: dict[str, dict[str, T.StructType]] = {
-    "raw": {"orders_events": LANDED_EVENTS},
-    "staging": {"orders": T.StructType(SALES.fields[:-1])},
-    "prod": {"customers": CUSTOMERS, "inventory": INVENTORY, "orders": TYPED_ORDERS,
-             "sales": SALES, "runs": RUNS},
-}
-
 
 def bucket_of(key: str | Column, buckets: int) -> Column:
     key = F.col(key) if isinstance(key, str) else key
@@ -58,13 +48,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that tells that something is done."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath).close()
+
+
+def newest_mark(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """What follows ``prefix`` in the name of the last such mark in ``folder``."""
+    fs, marks = _fs(spark, f"{folder.rstrip('/')}/{prefix}*")
+    return max((status.getPath().getName()[len(prefix):] for status in fs.globStatus(marks) or []), default=None)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
 def mark_buckets(spark: SparkSession, path: str, buckets: int) -> None:
-    fs, mark = _fs(spark, f"{path.rstrip('/')}/_buckets_{buckets}")
-    fs.create(mark).close()
+    mark(spark, f"{path.rstrip('/')}/_buckets_{buckets}")
 
 
 def bucket_count(spark: SparkSession, path: str) -> int:
@@ -137,14 +138,24 @@ def rewrite_buckets(spark: SparkSession, path: str, schema: T.StructType, key: s
     Untouched buckets are neither read nor rewritten.
     """
     finish_swaps(spark, path)
-    buckets = bucket_count(spark, path)
-    only = touched_buckets(touched_keys, key, buckets)
+    replace_buckets(spark, path, schema, key, touched_buckets(touched_keys, key, bucket_count(spark, path)), rebuild)
+
+
+def replace_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str, only: list[int],
+                    rebuild: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                    swapped: Callable[[], None] = lambda: None) -> None:
+    """Replace the buckets ``only`` with ``rebuild`` of their rows; by default the same rows in fresh files.
+
+    ``swapped`` is called once the new files are in place, before the staged ones go.
+    """
     if not only:
         return
+    buckets = bucket_count(spark, path)
     rebuilt = rebuild(read_buckets(spark, path, schema, only))
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(rebuilt, staging, "errorifexists", key, buckets)
     swap_in(spark, staging, path)
+    swapped()
     remove_own_folder(spark, staging)
 
 
@@ -155,30 +166,30 @@ def swap_in(spark: SparkSession, staging: str, path: str) -> None:
      .partitionBy(BUCKET).parquet(path))
 
 
-def finish_swaps(spark: SparkSession, path: str) -> None:
-    """Swap in the buckets that an interrupted merge had staged completely, and mark them as done.
+def finish_swaps(spark: SparkSession, path: str) -> bool:
+    """Swap in the buckets that an interrupted merge had staged completely, and mark them as done; tells if there were any.
 
     Staged folders of earlier runs are left in place for their owner to remove.
     """
     fs, pattern = _fs(spark, f"{path.rstrip('/')}_staging_*")
+    any_left = False
     for status in fs.globStatus(pattern) or []:
         staging = status.getPath().toString()
         if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_swapped"):
             swap_in(spark, staging, path)
-            fs.create(_fs(spark, f"{staging}/_swapped")[1]).close()
-
-
-def layer_setup(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Create the raw, staging and prod layers and their empty tables when
-    absent, and list them; safe to rerun."""
-    rows = []
-    for layer, tables in LAYOUT.items():
-        for name, schema in tables.items():
-            path = f"{root.rstrip('/')}/{layer}/{name}"
-            key = {"orders": "order_id", "sales": "order_id"}.get(name) if layer == "prod" else None
-            create_table(spark, path, schema, key, buckets)
-            rows.append((layer, name, path))
-    return spark.createDataFrame(rows, "layer string, table_name string, path string")
+            mark(spark, f"{staging}/_swapped")
+            any_left = True
+    return any_left
+
+
+def small_file_buckets(spark: SparkSession, path: str, spare: int, file_bytes: int) -> list[int]:
+    """Buckets with more than ``spare`` files beyond those that their bytes fill at ``file_bytes`` each."""
+    fs, files = _fs(spark, f"{path.rstrip('/')}/{BUCKET}=*/part-*")
+    sizes: dict[int, list[int]] = {}
+    for status in fs.globStatus(files) or []:
+        bucket = int(status.getPath().getParent().getName().partition("=")[2])
+        sizes.setdefault(bucket, []).append(status.getLen())
+    return sorted(b for b, found in sizes.items() if len(found) > -(-sum(found) // file_bytes) + spare)
 
 
 def raw_append(raw_rows: DataFrame, path: str) -> None:

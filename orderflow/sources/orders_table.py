@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.operators import events as E
+from orderflow.operators.keys import breaches, keeping_keys
 from orderflow.operators.merge import earliest_per_key, latest_per_key, new_keys_only, upsert
 from orderflow.schemas import TYPED_ORDERS
 from orderflow.sources import layers as L
@@ -82,3 +84,42 @@ def upsert_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[str]
         L.rewrite_buckets(spark, path, TYPED_ORDERS, KEY, latest.select(KEY), rebuild)
     finally:
         latest.unpersist()
+
+
+def repair_orders_table(spark: SparkSession, path: str, products: DataFrame, customers: DataFrame, removed: str) -> None:
+    """Remove the rows that break a key of the table (see ``operators.keys``) and keep them, with the reason, at ``removed``.
+
+    Each repair writes its rows to a ``repair=<n>`` folder there before it
+    replaces the buckets they were in, and marks it when done. A repair that was
+    interrupted is finished, or done again into the same folder, by the next one.
+    """
+    number = 0
+    while L.path_exists(spark, f"{removed}/_done_{number}"):
+        number += 1
+    if L.finish_swaps(spark, path) and L.path_exists(spark, f"{removed}/repair={number}"):
+        L.mark(spark, f"{removed}/_done_{number}")
+        number += 1
+    log = f"{removed}/repair={number}"
+    breaches(read_orders(spark, path), products, customers).write.mode("overwrite").parquet(log)
+    touched = L.touched_buckets(spark.read.parquet(log), KEY, L.bucket_count(spark, path))
+    L.replace_buckets(spark, path, TYPED_ORDERS, KEY, touched, lambda rows: keeping_keys(rows, products, customers),
+                      lambda: L.mark(spark, f"{removed}/_done_{number}"))
+
+
+def read_removed_orders(spark: SparkSession, removed: str) -> DataFrame:
+    """All rows that repairs removed, with the reason of each."""
+    return spark.read.schema(T.StructType([*TYPED_ORDERS.fields, T.StructField("reason", T.StringType())])).parquet(removed).drop("repair")
+
+
+def compact_orders_table(spark: SparkSession, path: str, spare_files: int = 8, file_bytes: int = 128 << 20) -> int:
+    """Rewrite the buckets whose rows lie in many small files; returns how many there were.
+
+    A bucket may have ``spare_files`` more files than its bytes fill, so a table
+    just compacted is left alone and one fed by many small appends keeps a
+    bounded number of files. Rows are staged first, as in an upsert, so an
+    interrupted run loses and repeats none.
+    """
+    L.finish_swaps(spark, path)
+    crowded = L.small_file_buckets(spark, path, spare_files, file_bytes)
+    L.replace_buckets(spark, path, TYPED_ORDERS, KEY, crowded)
+    return len(crowded)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from orderflow.operators.events import topic_partition
 from orderflow.schemas import TOPIC_MESSAGES
-from orderflow.sources.tables import stream_glob
+from orderflow.sources.tables import FILES_PER_TRIGGER, stream_glob
 
 TOPIC = "order-events"
 PARTITIONS = 3
@@ -63,6 +63,24 @@ def read_topic_files(spark: SparkSession, path: str,
     return reader.parquet(stream_glob(path))
 
 
+BATCH_FILES = 8  # read together by one micro-batch, so that it runs in several tasks
+
+
+def split_topic(spark: SparkSession, path: str, split: str, messages_per_batch: int) -> DataFrame:
+    """A stream over a stored topic dump that takes at most ``messages_per_batch`` messages at a time.
+
+    File streams are bounded by files, and a dump may be one huge file. Each file
+    of the dump is therefore copied once into small ones at ``split``; a later call
+    adds only files that are new since. Needs no shuffle.
+    """
+    files = min(BATCH_FILES, messages_per_batch)
+    copy = (read_topic_files(spark, path, FILES_PER_TRIGGER).writeStream.format("parquet")
+            .option("maxRecordsPerFile", messages_per_batch // files)
+            .option("checkpointLocation", f"{split.rstrip('/')}_checkpoint").trigger(availableNow=True).start(split))
+    copy.awaitTermination()
+    return spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", files).parquet(split)
+
+
 def read_published_stream(spark: SparkSession, path: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a topic folder written by a replay, as Kafka records."""

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import events as E
 from orderflow.schemas import RUNS
-from orderflow.sources.orders_table import insert_new_orders, upsert_orders
+from orderflow.sources.orders_table import compact_orders_table, insert_new_orders, upsert_orders
 from orderflow.streaming.runner import AVAILABLE_NOW, Trigger, unique_name
 
 PROMOTION_TASK = "INGEST_ORDERS_TASK"
@@ -87,11 +87,15 @@ def start_promotion(spark: SparkSession, raw_stream: DataFrame, paths: Promotion
                     mode: str = INSERT, trigger: Trigger = AVAILABLE_NOW, root: str = "$.order",
                     task_name: str = PROMOTION_TASK,
                     name: str = "promote_orders") -> StreamingQuery:
-    """Start the promotion query over a stream of raw events."""
+    """Start the promotion query over a stream of raw events.
+
+    Buckets of the target that have gathered many small files are packed after each batch.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         promote_batch(spark, batch, batch_id, paths, mode, root, task_name)
+        compact_orders_table(spark, paths.target)
 
     writer = (
         raw_stream.writeStream.foreachBatch(process)

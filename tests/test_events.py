@@ -14,6 +14,7 @@ from orderflow.functions import jsonpaths
 from orderflow.functions.timefmt import utc_from_text
 from orderflow.operators import events as E
 from orderflow.schemas import SEED_ORDERS, TOPIC_MESSAGES
+from orderflow.session import ensure_utc
 
 GOOD = {"event_type": "order_created", "timestamp": "2024-03-05T08:15:01.000000+00:00",
         "order": {"id": 7, "product_id": 1001, "customer_id": 3, "quantity": 2,
@@ -172,3 +173,13 @@ def test_text_after_the_json_value_is_refused(spark, text, whole):
 def test_times_need_a_date(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(utc_from_text(F.col("t")).isNotNull()).first()
     assert row[0] is valid
+
+
+def test_a_repeated_member_name_takes_its_last_value(spark):
+    ensure_utc(spark)
+    value = b'{"event_type":"a","event_type":"b","timestamp":"t","order":{"id":1,"id":2}}'  # made up for the test
+    messages = spark.createDataFrame([(None, value, "t", 0, 0, None, 0)], TOPIC_MESSAGES)
+    decoded = E.decode_messages(messages)
+    assert E.message_rejects(decoded).isEmpty() and E.envelope_check(messages).first()["ok"]
+    assert E.raw_events(decoded).first()["event_type"] == "b"
+    assert E.extract_orders(E.raw_events(decoded)).first()["order_id"] == 2

@@ -5,21 +5,33 @@ import json
 import os
 from decimal import Decimal
 
-from orderflow.schemas import SEED_ORDERS
+from orderflow.plans import upkeep
+from orderflow.schemas import SALES, SEED_ORDERS, TYPED_ORDERS
+from orderflow.sources import catalog
 from orderflow.sources import layers as L
 from orderflow.sources.csv import csv_export, csv_scan
 from orderflow.sources.report import write_report
+from orderflow.sources.tables import read_table
 
 
-def test_layer_setup_is_safe_to_rerun(spark, scratch):
-    first = sorted(tuple(r) for r in L.layer_setup(spark, scratch, buckets=4).collect())
-    L.write_table(spark.createDataFrame([(1, "x", "t", None)], "event_id string, event_type string, "
-                                        "payload string, created_at timestamp_ntz").selectExpr(
-        "cast(1 as string) event_id", "event_type", "payload", "created_at"),
-        f"{scratch}/raw/orders_events", "append")
-    second = sorted(tuple(r) for r in L.layer_setup(spark, scratch, buckets=4).collect())
-    assert first == second and {r[0] for r in first} == {"raw", "staging", "prod"}
-    assert spark.read.parquet(f"{scratch}/raw/orders_events").count() == 1
+def test_setup_creates_what_is_absent_and_keeps_the_rest(spark, sf0001, scratch):
+    listed = lambda: {(r["layer"], r["table_name"]): (r["column_names"], r["row_count"]) for r in upkeep.layer_setup(spark, sf0001, scratch).collect()}
+    first = listed()
+    assert set(first) == {("raw", "orders_events"), ("staging", "orders_stg"), ("prod", "customers"), ("prod", "inventory"),
+                          ("prod", "orders"), ("prod", "sales")}
+    assert first["raw", "orders_events"] == (["event_id", "event_type", "payload", "created_at"], read_table(spark, sf0001, "raw_order_events").count())
+    assert first["prod", "orders"][1] == read_table(spark, sf0001, "prod_orders").count()
+    assert first["prod", "sales"] == (SALES.fieldNames(), 0)
+    customer = "1, 'Ann', 'ann@example.org', null, 'store', timestamp_ntz'2025-01-01', null"  # made up for the test
+    prefix = os.path.basename(scratch).replace("-", "_") + "_"
+    spark.sql(f"INSERT INTO `{prefix}prod`.customers VALUES ({customer})")
+    assert listed() == first | {("prod", "customers"): (first["prod", "customers"][0], 1)}
+
+
+def test_declared_columns_have_their_types(spark, scratch):
+    catalog.create_layers(spark, scratch, "typed_")
+    assert spark.table("typed_prod.orders").schema == TYPED_ORDERS
+    assert dict(spark.table("typed_raw.orders_events").dtypes)["payload"] == "variant"
 
 
 def test_csv_round_trip_keeps_times_and_money(spark, scratch):
