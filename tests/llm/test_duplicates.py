@@ -126,3 +126,31 @@ def test_winnowing_finds_shared_passages(make_docs):
     rows = {r["doc_id"]: r["selected"] for r in fingerprints.with_fingerprints(docs, "text").collect()}
     assert rows[1] == rows[2] == [] and len(rows[3]) == 1 and rows[4] == rows[5]
     assert fingerprints.likeness(*(fingerprints.winnow(b"", 5, 5)[0] for _ in "ab")) == 1.0
+
+
+def winnowed_by_force(content, gram, window):
+    """The selected (hash, position) pairs, each window looked at on its own."""
+    gram = min(gram, len(content))
+    keys = []
+    for i in range(len(content) - gram + 1 if content else 0):
+        value = 0
+        for byte in content[i:i + gram]:
+            value = (value * 0x9E3779B97F4A7C15 + byte + 1) % 2**64
+        value = (value ^ value >> 32) * 0xD6E8FEB86659FD93 % 2**64
+        keys.append((value >> 32, -i))
+    window = min(window, len(keys))
+    chosen = {min(keys[i:i + window]) for i in range(len(keys) - window + 1)} if keys else set()
+    return sorted((-place, value) for value, place in chosen)
+
+
+def test_winnowing_and_likeness_equal_brute_force(make_docs):
+    draw = random.Random(8)
+    texts = [None, "", "a", "a" * 60, "ab" * 40, "rain"] + ["".join(draw.choices("abé ", k=draw.randint(0, 80))) for _ in range(60)]
+    for text in texts:
+        hashes, places = fingerprints.winnow((text or "").encode(), 8, 8)
+        assert list(zip(places.tolist(), hashes.tolist())) == winnowed_by_force((text or "").encode(), 8, 8)
+    docs = make_docs(list(enumerate(texts))).withColumn("other", F.reverse("text"))
+    for row in fingerprints.compare_texts(docs, "text", ["other"], 8, 8).collect():
+        text = texts[row["doc_id"]] or ""
+        one, other = ({value for _, value in winnowed_by_force(t.encode(), 8, 8)} for t in (text, text[::-1]))
+        assert row["other_likeness"] == (len(one & other) / len(one | other) if one | other else 1.0)
