@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import jsonpaths as J
@@ -317,3 +317,24 @@ def task_run_summary(runs: DataFrame) -> DataFrame:
     return agg.select("task_name", "runs", "succeeded", "failed", "skipped", "cancelled", "executing",
                       "last_scheduled", mean.alias("avg_duration_seconds"),
                       (F.col("_max_us").cast("double") / F.lit(1e6)).alias("max_duration_seconds"))
+
+
+def task_outages(runs: DataFrame) -> DataFrame:
+    """Each task's outages: from the first failed run to the next success, with the number of failures and the first error.
+
+    Failed runs with the same next success are one outage. The next success is
+    looked for within the run's month, then in the months after it, so a task that
+    runs every minute is spread over tasks of Spark. At equal times a failure comes
+    before a success; other states don't count.
+    """
+    runs = runs.where(F.col("state").isin("FAILED", "SUCCEEDED")).withColumn("month", F.trunc("scheduled_time", "month"))
+    success = F.when(F.col("state") == "SUCCEEDED", F.col("scheduled_time"))
+    months = runs.groupBy("task_name", "month").agg(F.min(success).alias("first_success"))
+    later = Window.partitionBy("task_name").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    months = months.select("task_name", "month", F.min("first_success").over(later).alias("later_success"))
+    rest = Window.partitionBy("task_name", "month").orderBy("scheduled_time").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    failed = runs.withColumn("next_success", F.min(success).over(rest)).where("state = 'FAILED'").join(months, ["task_name", "month"])
+    outages = failed.groupBy("task_name", F.coalesce("next_success", "later_success").alias("recovered_at")).agg(
+        F.min("scheduled_time").alias("started_at"), F.count("*").alias("failed_runs"),
+        F.min(F.struct("scheduled_time", F.col("error_message").isNull(), "error_message")).alias("first"))
+    return outages.select("task_name", "started_at", "recovered_at", "failed_runs", F.col("first.error_message").alias("first_error"))

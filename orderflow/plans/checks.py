@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.operators import fields
 from orderflow.operators import quality as Q
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources.report import write_report
@@ -227,3 +228,15 @@ def task_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per task by outcome, last scheduled time and run durations."""
     ensure_utc(spark)
     return Q.task_run_summary(read_table(spark, data_dir, "task_history"))
+
+
+def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of the scheduled tasks, open ones without a recovery time."""
+    ensure_utc(spark)
+    return Q.task_outages(read_table(spark, data_dir, "task_history"))
+
+
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that raw event payloads hold, with its kinds of value and when each was seen."""
+    ensure_utc(spark)
+    return fields.payload_fields(read_table(spark, data_dir, "raw_order_events"))

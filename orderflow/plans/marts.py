@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timefmt import ntz_lit
-from orderflow.operators import marts
+from orderflow.operators import forecast, marts, segments
 from orderflow.plans.dashboard import SALES_AS_OF
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
@@ -54,3 +54,15 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF, days: int
     """How long each catalogue product's stock lasts at its recent sales pace."""
     ensure_utc(spark)
     return marts.stock_cover(read_table(spark, data_dir, "seed_products"), read_table(spark, data_dir, "prod_orders"), as_of, days)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buying customer's latest order, number of orders and revenue, scored from 1 to 5."""
+    ensure_utc(spark)
+    return segments.customer_segments(read_table(spark, data_dir, "prod_orders"), read_table(spark, data_dir, "seed_customers"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of="2025-08-04 00:00:00") -> DataFrame:
+    """The units each catalogue product is expected to sell in the four weeks from ``as_of``, and what it sold."""
+    ensure_utc(spark)
+    return forecast.demand_forecast(read_table(spark, data_dir, "prod_orders"), read_table(spark, data_dir, "seed_products"), as_of)

@@ -3,10 +3,13 @@
 import datetime as dt
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderflow.operators.fields import payload_fields
+from orderflow.operators.forecast import demand_forecast
 from orderflow.plans import dashboard, loading, marts, streams
 from orderflow.schemas import SEED_ORDERS
 from orderflow.sources.csv import csv_scan
@@ -74,3 +77,35 @@ def test_ingest_batches_are_bounded_by_messages(spark, sf0001, scratch):
     counts = [r["processed"] for r in streams.ingest_metrics(spark, scratch).collect()]
     assert len(counts) > 2 and max(counts) <= 200
     assert sum(counts) == read_table(spark, sf0001, "order_messages").select("topic", "partition", "offset").distinct().count()
+
+
+def test_forecast_is_no_worse_than_the_mean_and_sees_no_future(spark, sf001):
+    orders, products = (read_table(spark, sf001, name) for name in NAMES[:2])
+    as_of = dt.datetime(2025, 8, 4)
+    rows = demand_forecast(orders, products, as_of).collect()
+    sold, known = defaultdict(int), {r["product_id"] for r in products.collect()}
+    for r in orders.where("quantity > 0").collect():
+        sold[r["product_id"], (r["sold_at"] - dt.datetime(2024, 1, 1)).days // 7] += r["quantity"]
+    assert {(r["product_id"], r["week_start"]): r["sold_units"] for r in rows} == {
+        (p, (as_of + dt.timedelta(weeks=i)).date()): sold[p, 83 + i] for p in known for i in range(4)}
+    mean = {p: sum(sold[p, week] for week in range(83)) / 83 for p in known}
+    error = sum((r["expected_units"] - r["sold_units"]) ** 2 for r in rows)
+    assert error <= 1.1 * sum((mean[r["product_id"]] - r["sold_units"]) ** 2 for r in rows)
+    assert all(r["expected_units"] >= 0 for r in rows)
+    past = demand_forecast(orders.where(F.col("sold_at") < F.lit(as_of)), products, as_of)
+    expected = lambda found: {(r["product_id"], r["week_start"]): r["expected_units"] for r in found}
+    assert expected(past.collect()) == expected(rows)
+    assert len(demand_forecast(orders.limit(0), products, as_of).where("expected_units = 0").collect()) == len(rows)
+
+
+def test_payload_fields(spark):
+    day = dt.datetime(2025, 1, 1)
+    payloads = ['{"a":1,"a":{"b":[{"c":1}],"A ":null}}', '{"a":{"b":"1"}}', "[1]", '{"a":NaN}', "", "{} x", '{"a":{"b":true}}']  # made up for the test
+    raw = spark.createDataFrame([("e", "t", p, day + dt.timedelta(days=i) if i else None) for i, p in enumerate(payloads)],
+                                "event_id string, event_type string, payload string, created_at timestamp_ntz")
+    found = {(tuple(r["path"]), r["json_type"]): tuple(r)[2:] for r in payload_fields(raw).collect()}
+    at = lambda i: day + dt.timedelta(days=i)
+    assert found == {
+        ((), "object"): (3, at(1), at(6)), ((), "array"): (1, at(2), at(2)), ((), "invalid"): (3, at(3), at(5)),
+        (("a",), "object"): (3, at(1), at(6)), (("a", "b"), "array"): (1, None, None), (("a", "A "), "null"): (1, None, None),
+        (("a", "b"), "string"): (1, at(1), at(1)), (("a", "b"), "boolean"): (1, at(6), at(6))}
