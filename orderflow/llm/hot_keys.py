@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_counted(rows: DataFrame, found: DataFrame, key: str, times: str, share: int = 1000) -> DataFrame:
-    """The inner join of ``rows`` and ``found``, which has each ``key`` once and in ``times`` the number of rows with it.
+def join_counted(rows: DataFrame, found: DataFrame, keys: str | list[str], times: str, share: int = 1000) -> DataFrame:
+    """The inner join of ``rows`` and ``found``, which has the ``keys`` once each and in ``times`` the number of rows with them.
 
     Keys with more than a ``share``-th of all those rows are joined where the rows
     are. There are fewer than ``share`` of them whatever the size of the tables,
@@ -16,5 +16,6 @@ def join_counted(rows: DataFrame, found: DataFrame, key: str, times: str, share:
     """
     least = (found.agg(F.sum(times)).first()[0] or 0) / share
     hot = F.broadcast(found.where(F.col(times) > least))
-    others = rows.join(hot.select(key), key, "left_anti").join(found.where(F.col(times) <= least), key)
-    return rows.join(hot, key).unionByName(others).drop(times)
+    keys = [keys] if isinstance(keys, str) else keys
+    others = rows.join(hot.select(*keys), keys, "left_anti").join(found.where(F.col(times) <= least), keys)
+    return rows.join(hot, keys).unionByName(others).drop(times)

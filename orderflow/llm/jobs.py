@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import alignment, byte_bpe, divergence, exact_dedup, long_repeats, packing, quality, sharding, simhash, substring_dedup, token_counts
-from orderflow.llm.storage import stored
+from orderflow.llm.storage import free_name, stored
+from orderflow.session import new_run_dir
 from orderflow.sources.tables import read_table
 
 SHARDS = 40
 RECORD_BYTES = 16
 TOKEN_LIMIT = 1024
 END_OF_DOCUMENT = 2
+JUDGED = ("text", "lang", "source", "n_chars")
 
 
 def _file(tokenizer_dir: str | None, name: str) -> str:
@@ -34,7 +36,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     records = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     records = stored(sharding.with_slot(records, ["doc_id", "size", "text_crc32"], slot="virtual_slot"), "shards")
-    slot_map = stored(sharding.assign_slots(sharding.slot_totals(records, "size", "virtual_slot"), shards), "shards")
+    slot_map = sharding.assign_slots(sharding.slot_totals(records, "size", "virtual_slot"), shards)
+    slot_map = sharding.write_slot_map(slot_map, new_run_dir(spark, "slot_map"), version=1)
     placed = sharding.number_in_shard(records, slot_map, ["doc_id", "size", "text_crc32"], "virtual_slot")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("number").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
@@ -72,7 +75,7 @@ def _quality_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> quali
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, the two views behind it, and whether it passes as good."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", *JUDGED)
     scored = _quality_model(docs, spark, data_dir).score(docs)
     return scored.select("doc_id", "quality_score", "good", "content_odds", "page_odds")
 
@@ -129,7 +132,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
-    return _quality_model(docs, spark, data_dir).score(docs).where("good").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), *JUDGED)
+    return _quality_model(docs, spark, data_dir).score(whole).where("good").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -144,7 +148,8 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without passages of 20 or more words that an earlier document has; ``n_chars`` follows the text."""
-    cut = substring_dedup.remove_repeats(docs, "text", "doc_id").select(*docs.columns)
+    counts = [free_name(docs, name) for name in ("n_words", "n_removed")]
+    cut = substring_dedup.remove_repeats(docs, "text", "doc_id", n_words=counts[0], n_removed=counts[1]).select(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

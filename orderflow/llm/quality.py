@@ -11,7 +11,8 @@ join the training rows of the other view. On labelled rows kept aside, a last
 small regression calibrates the two views' scores and weighs them, so a view
 that knows little counts little.
 
-Training reads a sample of bounded size; every document is scored.
+Training reads a bounded number of labelled documents and a fixed share of the
+others; every document is scored.
 """
 
 from __future__ import annotations
@@ -187,22 +188,22 @@ def _fit_target(sample: DataFrame, target: int, rounds: int, sure: float) -> Tar
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column], targets: tuple[str, ...] = ("label",),
-          rounds: int = 2, labelled_rows: int = 12_000, unlabelled_rows: int = 4_000, sure: float = 0.98) -> QualityModel:
+          rounds: int = 2, labelled_rows: int = 12_000, unlabelled_one_in: int = 10, sure: float = 0.98) -> QualityModel:
     """A model from ``labels``: ``key`` and a column for each of ``targets`` (1 good, 0 not; nulls are no label).
 
     ``terms`` gives each view's features as an array of strings. At most
-    ``labelled_rows`` and ``unlabelled_rows`` documents are used, chosen by the
-    hash of their key. Each target's threshold is the one that does best on the
+    ``labelled_rows`` labelled documents are used, and one in ``unlabelled_one_in``
+    of the others, however many these are; the hash of the key decides which. Each target's threshold is the one that does best on the
     rows kept aside, where good rows lost and others passed count alike.
     """
-    by_hash = lambda rows, n: rows.orderBy(F.xxhash64(key), key).limit(n)
     names = [f"label_{i}" for i in range(len(targets))]
     known = labels.groupBy(key).agg(*[F.min(t).cast("double").alias(name) for t, name in zip(targets, names)])
     known = known.where(F.coalesce(*names).isNotNull())
     others = docs.select(key).join(labels.select(key), key, "left_anti").withColumns({n: F.lit(None).cast("double") for n in names})
-    chosen = by_hash(known.join(docs.select(key).distinct(), key), labelled_rows).union(by_hash(others, unlabelled_rows))
+    labelled = known.join(docs.select(key).distinct(), key).orderBy(F.xxhash64(key), key).limit(labelled_rows)
+    chosen = labelled.union(others.where(F.pmod(F.xxhash64(key, F.lit(2)), F.lit(unlabelled_one_in)) == 0).distinct())
     rows = docs.select(F.col(key), *[F.array_distinct(terms[v]).alias(v) for v in VIEWS])
-    rows = rows.join(F.broadcast(stored(chosen, "quality")), key).withColumn("aside", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(4)) == 0)
+    rows = rows.join(stored(chosen, "quality"), key).withColumn("aside", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(4)) == 0)
     sample = stored(rows.select(*VIEWS, *names, "aside"), "quality")
     counts = sample.groupBy(*names, "aside").count().collect()
     model = QualityModel(terms, [])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.llm.components import connected_components
+from orderflow.llm.hot_keys import join_counted
 from orderflow.llm.storage import free_name, schema_with, stored
 
 BITS = 64
@@ -150,13 +151,13 @@ def near_links(fingerprints: DataFrame, radius: int, block_rows: int = 4096) ->
 
 
 def _rooted(docs: DataFrame, text: str, key: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """``(id, fingerprint)`` of each document, and for each fingerprint its smallest ``first_id`` and its group's ``root``."""
+    """``(id, fingerprint)`` of each document, and for each fingerprint its ``copies``, their smallest ``first_id`` and the group's ``root``."""
     prints = stored(with_simhash(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", shingle_words,
                                  "fingerprint").drop("text"), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "simhash")
     roots = connected_components(near_links(distinct.select("fingerprint"), radius))
     return prints, distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first_id", "copies", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def near_groups(docs: DataFrame, text: str, key: str, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -168,9 +169,10 @@ def near_groups(docs: DataFrame, text: str, key: str, shingle_words: int = 3, ra
     count last; a group of null keys only has a null ``component_id``.
     """
     prints, rooted = _rooted(docs, text, key, shingle_words, radius)
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    rooted = stored(rooted, "simhash")
+    lowest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")), "simhash")
+    groups = stored(join_counted(rooted, lowest, "root", "members").select("fingerprint", "component_id", "copies"), "simhash")
+    return join_counted(prints, groups, "fingerprint", "copies").select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def hex_digits(fingerprint: Column) -> Column:

@@ -12,8 +12,9 @@ is by key, then by place in the text. The search seeds on anchors and extends:
    the windows of each span's first document are compared one by one.
 
 Overlapping repeated windows join into maximal repeats, which are cut out.
-Anchors, spans and windows are grouped by minimum key only, so an anchor in a
-third of all documents costs each task one row.
+Anchors, spans and windows are grouped by minimum key only, and rows of a very
+common one are joined where they are, so an anchor in a third of all documents
+is no burden.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from orderflow.llm.fingerprints import rolled, window_minima
+from orderflow.llm.hot_keys import join_counted
 from orderflow.llm.storage import free_name, schema_with, stored
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_LAST = (1 << 63) - 1
+_UNNUMBERED = 1 << 62  # beyond any key
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -124,17 +126,17 @@ def repeats(docs: DataFrame, length: int, gram: int) -> DataFrame:
         return np.repeat(found.anchors[wanted], found.sizes[wanted])[first], windows
 
     def later(rows: DataFrame, keys: list[str]) -> DataFrame:
-        first = rows.groupBy(*keys).agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-        return rows.join(first, keys).where("place > first")
+        first = stored(rows.groupBy(*keys).agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1"), "substring_dedup")
+        return join_counted(rows, first, keys, "times").where("place > first")
 
     seeded = stored(_rows(docs, ["anchor", "span"], seeds), "substring_dedup")
-    known = seeded.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    shared = stored(seeded.join(known, "anchor"), "substring_dedup")
+    known = stored(seeded.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "substring_dedup")
+    shared = stored(join_counted(seeded, known, "anchor", "times"), "substring_dedup")
     spans = later(shared, ["anchor", "span"]).groupBy("place").agg(F.collect_set("span").alias("spans"))
 
-    firsts = shared.groupBy("anchor", "span").agg(F.min("place").alias("place"))
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    asks = firsts.join(varied, "anchor").groupBy("place").agg(F.collect_set("anchor").alias("asked"))
+    firsts = stored(shared.groupBy("anchor", "span").agg(F.min("place").alias("place")), "substring_dedup")
+    varied = stored(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "substring_dedup")
+    asks = join_counted(firsts, varied, "anchor", "kinds").groupBy("place").agg(F.collect_set("anchor").alias("asked"))
     compared = stored(_rows(docs.join(asks, "place"), ["anchor", "window"], asked), "substring_dedup")
     windows = later(compared, ["anchor", "window"]).groupBy("place").agg(F.collect_set("window").alias("windows"))
     return stored(spans.join(windows, "place", "full"), "substring_dedup")
@@ -146,17 +148,18 @@ def remove_repeats(docs: DataFrame, text: str, key: str, length: int = 20, gram:
 
     Words are separated by ASCII white space and compared as they are. The
     white space between kept words stays; a null text stays null and has no
-    words. ``key`` is an integer; rows with null keys come last in order. Rows
+    words. ``key`` is an integer; rows with null keys come last, in any order. Rows
     with the same key do not take words from each other.
     """
     if clash := {n_words.lower(), n_removed.lower()} & {c.lower() for c in docs.columns}:
         raise ValueError(f"columns {sorted(clash)} exist")
-    place = F.coalesce(F.col(key).cast("long"), F.lit(_LAST))
-    found = repeats(docs.select(place.alias("place"), F.col(text).alias("text")), length, gram)
-    at, spans, windows = (free_name(docs, name) for name in ("place", "spans", "windows"))
-    joined = docs.withColumn(at, place).join(found.toDF(at, spans, windows), at, "left").select(*docs.columns, spans, windows)
-
     names = docs.columns
+    at, spans, windows = (free_name(docs, name) for name in ("place", "spans", "windows"))
+    placed = docs.withColumn(at, F.col(key).cast("long"))
+    if not placed.where(F.col(at).isNull()).isEmpty():  # such rows get numbers, which must not change once given
+        placed = stored(placed.withColumn(at, F.coalesce(at, F.monotonically_increasing_id() + F.lit(_UNNUMBERED))), "substring_dedup")
+    found = repeats(placed.select(F.col(at).alias("place"), F.col(text).alias("text")), length, gram)
+    joined = placed.join(found.toDF(at, spans, windows), at, "left").select(*names, spans, windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)

@@ -4,10 +4,10 @@ A document longer than ``chunk_chars`` is encoded in overlapping chunks. Two
 neighbouring chunks are spliced at a boundary that is proven stable: white
 space after another character, where the tokenizer always cuts whatever stands
 further left or right, and where both encodings have a token edge at that
-offset. When the overlap holds no such place it is doubled until one appears
-or the chunk reaches the end of the document, so the count always equals that
-of encoding the text in one go while a task holds one chunk's encoding at a
-time. Shorter documents are one chunk; their parts between such boundaries are
+offset. When the overlap holds no such place, it and the new chunk are doubled
+until one appears or the chunk starts at the last seam. The count therefore always
+equals that of encoding the text in one go, text without white space takes a
+few times as long as that, and a task holds one chunk's encoding at a time. Shorter documents are one chunk; their parts between such boundaries are
 encoded once and remembered.
 """
 
@@ -48,16 +48,16 @@ def chunked_count(text: str, starts: Callable[[str], list[int]], chunk_chars: in
     edges = starts(text[:chunk_chars])
     total, seam, end = 0, 0, chunk_chars
     while end < len(text):
-        back = overlap
+        back, ahead = overlap, chunk_chars
         while True:
             at = max(seam, end - back)
-            following = [at + edge for edge in starts(text[at:end + chunk_chars])]
+            following = [at + edge for edge in starts(text[at:end + ahead])]
             found = seam if at == seam else _seam(text, edges, following, at, end)
             if found is not None:
                 break
-            back *= 2
+            back, ahead = 2 * back, 2 * ahead
         total += bisect_left(edges, found) - bisect_left(edges, seam)
-        edges, seam, end = following, found, end + chunk_chars
+        edges, seam, end = following, found, end + ahead
     return total + len(edges) - bisect_left(edges, seam)
 
 

@@ -115,6 +115,12 @@ def test_repeated_passages(make_docs):
     assert substring_dedup.remove_repeats(make_docs([]), "text", "doc_id").count() == 0
 
 
+def test_repeats_among_documents_without_a_key_go(make_docs):
+    passage = " ".join(f"word{i}" for i in range(30))
+    found = substring_dedup.remove_repeats(make_docs([(None, passage), (None, passage), (8, passage), (None, "short")]), "text", "doc_id")
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found.collect()) == [(0, 0), (0, 30), (0, 30), (8, 0)]
+
+
 def test_winnowing_finds_shared_passages(make_docs):
     draw = random.Random(2)
     for _ in range(200):
