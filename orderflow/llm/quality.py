@@ -6,10 +6,11 @@ threshold of its own, so a few words of abuse in a good text are not outweighed.
 
 Two views describe a document: its text, and what its page says about it
 (language, source, length). Each has its own logistic regression over the terms
-that mark the target, weighted by how strongly they do. In each round, documents without a label that one view is sure of
-join the training rows of the other view. On labelled rows kept aside, a last
-small regression calibrates the two views' scores and weighs them, so a view
-that knows little counts little.
+that mark the target, weighted by how strongly they do. In each round, the
+documents without a label that one view is surest of, a share of each class, join
+the training rows of the other view. They weigh as much as the teaching view beats
+guessing on labelled rows kept aside: a view that knows little teaches little. On
+the same rows, a last small regression calibrates the two views' scores and weighs them.
 
 Training reads a bounded number of labelled documents and a fixed share of the
 others; every document is scored.
@@ -23,7 +24,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,13 +123,13 @@ def _scored(rows: DataFrame, views: dict[str, View], target: int) -> DataFrame:
 def marking_terms(rows: DataFrame, terms: str, most: int = 20_000) -> tuple[list[str], list[float]]:
     """The terms that tell the classes of ``label`` (0, 1) apart, and their weights: the log of the odds ratio, at most 1.
 
-    ``terms`` is an array without repeats. A term counts if the root of its
+    ``terms`` is an array without repeats; each row counts ``trust`` times. A term counts if the root of its
     likelihood ratio statistic exceeds 3, so that rare words of the training rows
     cannot stand in for those that tell; at least the strongest term counts.
     """
-    n_one, n_other = (float(n or 0) for n in rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).first())
-    each = rows.select("label", F.explode(terms).alias("term")).groupBy("term").agg(
-        F.sum("label").alias("one"), F.sum(1 - F.col("label")).alias("other"))
+    ones, others = F.sum(F.col("label") * F.col("trust")), F.sum((1 - F.col("label")) * F.col("trust"))
+    n_one, n_other = (float(n or 0) for n in rows.agg(ones, others).first())
+    each = rows.select("label", "trust", F.explode(terms).alias("term")).groupBy("term").agg(ones.alias("one"), others.alias("other"))
     one, other = F.col("one"), F.col("other")
     having = (one + other) / (n_one + n_other)
     cells = [(one, n_one * having), (other, n_other * having), (n_one - one, n_one * (1 - having)), (n_other - other, n_other * (1 - having))]
@@ -154,46 +155,88 @@ def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
 
 
 def _fit_view(rows: DataFrame, terms: str) -> View:
-    """A model from ``rows``: the view's terms and ``label``."""
+    """A model from ``rows``: the view's terms, ``label`` and ``trust``, the row's weight."""
     names, weights = marking_terms(rows, terms)
     find = CountVectorizerModel.from_vocabulary(names, inputCol=terms, outputCol="found").setBinary(True)
     view = View(find, ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="found", outputCol="weighted"))
-    small = stored(view.weighted(rows).select("weighted", "label"), "quality").coalesce(4)  # each step of a regression is a job over it
-    view.model = LogisticRegression(featuresCol="weighted", rawPredictionCol="raw", probabilityCol="", predictionCol="",
+    small = stored(view.weighted(rows).select("weighted", "label", "trust"), "quality").coalesce(4)  # each step of a regression is a job over it
+    view.model = LogisticRegression(featuresCol="weighted", weightCol="trust", rawPredictionCol="raw", probabilityCol="", predictionCol="",
                                     regParam=0.001, standardization=False, maxIter=30).fit(small)
     return view
 
 
-def _fit_target(sample: DataFrame, target: int, rounds: int, sure: float) -> Target:
+@dataclass
+class Lesson:
+    """What a view teaches: class 1 from log-odds ``high`` on and class 0 up to ``low``, with the trust in each (0 to 1)."""
+
+    low: float
+    high: float
+    trust: tuple[float, float]
+
+    def label(self, odds: Column) -> Column:
+        """The class taught to a row; null where the view is not sure enough."""
+        return F.when((odds >= self.high) & (odds > self.low), 1.0).when((odds <= self.low) & (odds < self.high), 0.0)
+
+
+def lesson(scores: DataFrame, odds: str, share: float) -> Lesson | None:
+    """What the view behind column ``odds`` can teach; None without rows to teach.
+
+    ``scores`` has ``label`` (null: to be taught) and ``aside``. The surest
+    ``share`` of each class is taught, the classes as frequent as among labelled
+    rows. Trust is how far the class's frequency among the rows aside that the view
+    is as sure of exceeds that among all: 1 if all are of the class, 0 if no more than usual.
+    """
+    usual = scores.agg(F.avg("label")).first()[0]
+    cuts = scores.where("label is null").agg(F.percentile_approx(odds, [share * (1 - usual), 1 - share * usual])).first()[0]
+    if cuts is None:
+        return None
+    taught = Lesson(*cuts, (0.0, 0.0))
+    checked = scores.where("label is not null and aside").groupBy(taught.label(F.col(odds)).alias("taught")).agg(
+        F.count("*").alias("rows"), F.sum("label").alias("ones")).where("taught is not null").collect()
+    trust = [0.0, 0.0]
+    for r in checked:
+        of_class, expected = (r["ones"], usual) if r["taught"] else (r["rows"] - r["ones"], 1 - usual)
+        found = (of_class + expected) / (r["rows"] + 1)  # one more row of the usual kind, so that few rows prove little
+        trust[int(r["taught"])] = max(0.0, (found - expected) / (1 - expected))
+    return Lesson(*cuts, tuple(trust))
+
+
+def _fit_target(sample: DataFrame, target: int, rounds: int, share: float) -> Target:
     """Co-trains the views on column ``label_<target>`` of ``sample``."""
     label = F.col(f"label_{target}")
     views: dict[str, View] = {}
     for _ in range(rounds):
-        seen = _scored(sample.where(label.isNull() | ~F.col("aside")), views, target)
+        seen, lessons = _scored(sample, views, target), {}
+        if views:
+            scores = stored(seen.select(*[f"{v}_odds_{target}" for v in VIEWS], label.alias("label"), "aside"), "quality")
+            lessons = {v: lesson(scores, f"{v}_odds_{target}", share) for v in VIEWS}
         fitted = {}
         for view, other in (VIEWS, VIEWS[::-1]):
-            taught = F.lit(None).cast("double")
-            if views:
-                chance = 1 / (1 + F.exp(-F.col(f"{other}_odds_{target}")))
-                taught = F.when(chance >= sure, 1.0).when(chance <= 1 - sure, 0.0)
-            fitted[view] = _fit_view(seen.select(view, F.coalesce(label, taught).alias("label")).where("label is not null"), view)
+            rows = seen.where(label.isNotNull() & ~F.col("aside")).select(view, label.alias("label"), F.lit(1.0).alias("trust"))
+            if taught := lessons.get(other):
+                others = seen.where(label.isNull()).select(view, taught.label(F.col(f"{other}_odds_{target}")).alias("label"))
+                trust = F.when(F.col("label") == 1, taught.trust[1]).otherwise(taught.trust[0])
+                rows = rows.union(others.withColumn("trust", trust).where("label is not null and trust > 0"))
+            fitted[view] = _fit_view(rows, view)
         views = fitted
     aside = _scored(sample.where(label.isNotNull() & F.col("aside")), views, target)
     odds = VectorAssembler(inputCols=[f"{v}_odds_{target}" for v in VIEWS], outputCol="odds").transform(aside)
     odds = stored(odds.select("odds", label.alias("label")), "quality").coalesce(1)
-    last = LogisticRegression(featuresCol="odds", maxIter=30, regParam=0.001).fit(odds)
+    never_against = Matrices.dense(1, len(VIEWS), [0.0] * len(VIEWS))  # no view counts against its own verdict
+    last = LogisticRegression(featuresCol="odds", maxIter=30, regParam=0.001, lowerBoundsOnCoefficients=never_against).fit(odds)
     rows = last.transform(odds).select(vector_to_array("probability")[1].alias("score"), "label").collect()
     threshold = best_threshold(np.array([r["score"] for r in rows]), np.array([r["label"] == 1 for r in rows]))
     return Target(views, tuple(map(float, last.coefficients)), float(last.intercept), threshold)
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column], targets: tuple[str, ...] = ("label",),
-          rounds: int = 2, labelled_rows: int = 12_000, unlabelled_one_in: int = 10, sure: float = 0.98) -> QualityModel:
+          rounds: int = 3, labelled_rows: int = 12_000, unlabelled_one_in: int = 10, share: float = 0.25) -> QualityModel:
     """A model from ``labels``: ``key`` and a column for each of ``targets`` (1 good, 0 not; nulls are no label).
 
     ``terms`` gives each view's features as an array of strings. At most
     ``labelled_rows`` labelled documents are used, and one in ``unlabelled_one_in``
-    of the others, however many these are; the hash of the key decides which. Each target's threshold is the one that does best on the
+    of the others, however many these are; the hash of the key decides which. In each
+    of ``rounds`` after the first, each view teaches the ``share`` of these that it is surest of. Each target's threshold is the one that does best on the
     rows kept aside, where good rows lost and others passed count alike.
     """
     names = [f"label_{i}" for i in range(len(targets))]
@@ -210,7 +253,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column]
     for i, name in enumerate(names):
         classes = {(r[name], r["aside"]) for r in counts if r[name] is not None}
         if len(classes) == 4:
-            model.targets.append(_fit_target(sample, i, rounds, sure))
+            model.targets.append(_fit_target(sample, i, rounds, share))
         else:
             good, all_ = (sum(r["count"] for r in counts if r[name] in wanted) for wanted in ((1,), (0, 1)))
             model.targets.append(Target({}, base=good / all_ if all_ else None))

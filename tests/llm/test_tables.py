@@ -79,6 +79,19 @@ def test_quality_on_rows_kept_out_of_training(spark):
     assert alone.where("good").count() == len(rows) and json.loads(alone.limit(1).toJSON().first())["quality_score"] == 1.0
 
 
+def test_a_view_teaches_its_surest_rows_as_far_as_it_beats_guessing(spark):
+    rows = [(float(i), None, False) for i in range(1, 101)]
+    rows += [(95.0, 1.0, True)] * 3 + [(5.0, 0.0, True), (5.0, 1.0, True)] + [(50.0, 0.0, False)] * 3
+    scores = spark.createDataFrame(rows, "odds double, label double, aside boolean")
+    found = quality.lesson(scores, "odds", 0.25)
+    assert (found.low, found.high, found.trust) == (13.0, 88.0, (0.0, 0.75))  # three of three rows right against one of two
+    taught = scores.where("label is null").groupBy(found.label(F.col("odds")).alias("taught")).count()
+    assert {r["taught"]: r["count"] for r in taught.collect()} == {1.0: 13, 0.0: 13, None: 74}
+    assert quality.lesson(scores.where("label is not null"), "odds", 0.25) is None
+    level = scores.withColumn("odds", F.lit(0.5))  # a view that knows nothing
+    assert {r[0] for r in level.select(quality.lesson(level, "odds", 0.25).label(F.col("odds"))).collect()} == {None}
+
+
 def test_a_few_abusive_words_in_a_good_text_are_enough(spark, scratch):
     draw = random.Random(6)
     words, abuse = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(4000)], ["zorg", "blarg", "frump", "snark", "gronk"]
