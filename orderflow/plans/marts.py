@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timefmt import ntz_lit
-from orderflow.operators import forecast, marts, segments
+from orderflow.operators import baskets, forecast, marts, segments
 from orderflow.plans.dashboard import SALES_AS_OF
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources import layers as L
@@ -66,3 +66,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of="2025-08-04 00:00:
     """The units each catalogue product is expected to sell in the four weeks from ``as_of``, and what it sold."""
     ensure_utc(spark)
     return forecast.demand_forecast(read_table(spark, data_dir, "prod_orders"), read_table(spark, data_dir, "seed_products"), as_of)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that the customers of each catalogue product most often buy too."""
+    ensure_utc(spark)
+    return baskets.bought_together(read_table(spark, data_dir, "prod_orders"), read_table(spark, data_dir, "seed_products"))

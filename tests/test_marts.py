@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderflow.operators.baskets import bought_together
 from orderflow.operators.fields import payload_fields
 from orderflow.operators.forecast import demand_forecast
 from orderflow.plans import dashboard, loading, marts, streams
@@ -109,3 +110,21 @@ def test_payload_fields(spark):
         ((), "object"): (3, at(1), at(6)), ((), "array"): (1, at(2), at(2)), ((), "invalid"): (3, at(3), at(5)),
         (("a",), "object"): (3, at(1), at(6)), (("a", "b"), "array"): (1, None, None), (("a", "A "), "null"): (1, None, None),
         (("a", "b"), "string"): (1, at(1), at(1)), (("a", "b"), "boolean"): (1, at(6), at(6))}
+
+
+def test_products_bought_together_in_blocks(spark):
+    """Random orders, one customer with the whole catalogue, and rows without a customer or a known product."""
+    draw = random.Random(5)
+    bought = [(draw.randint(1, 40), draw.randint(1, 14)) for _ in range(200)] + [(99, p) for p in range(1, 12)]
+    orders = spark.createDataFrame(bought + bought[:30] + [(None, 1), (3, None)], "customer_id long, product_id long")
+    products = spark.createDataFrame([(p,) for p in range(1, 12)], "product_id long")
+    buyers = {p: {c for c, q in bought if q == p} for p in range(1, 12)}
+    expected = set()
+    for one, here in buyers.items():
+        others = [(-len(here & there) / len(here | there), other, len(here & there)) for other, there in buyers.items() if other != one]
+        for rank, (share, other, common) in enumerate(sorted(o for o in others if o[2] >= 2)[:3], 1):
+            expected.add((one, rank, other, common, -share))
+    for block in (3, 500):
+        found = list(map(tuple, bought_together(orders, products, partners=3, block=block).collect()))
+        assert len(found) == len(expected) and set(found) == expected
+    assert bought_together(orders.limit(0), products).isEmpty()
