@@ -233,8 +233,7 @@ def streaming_payload_issues(spark: SparkSession, data_dir: str, root: str | Non
 def streaming_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running headline figures with exact distinct counts as typed orders stream in."""
     root = _root(spark, root, "streaming_kpis")
-    paths = G.KpiPaths(result=f"{root}/result", seen=f"{root}/state/seen",
-                       history=f"{root}/state/history", checkpoint=f"{root}/checkpoint")
+    paths = G.KpiPaths(result=f"{root}/result", history=f"{root}/state/history", checkpoint=f"{root}/checkpoint")
     G.write_empty_kpis(spark, paths.result)
     runner.run(G.start_running_kpis(spark, _stream_orders(spark, data_dir), paths))
     return spark.read.parquet(paths.result)

@@ -7,12 +7,11 @@ is replaced with the current state, so the table always equals a batch
 aggregation over everything read so far. Orders are accepted however late
 they arrive: there is no watermark, and no key is ever closed or dropped.
 
-Exact distinct counts cannot be streaming aggregates, so the running KPIs
-keep their own state: per batch, the ids not seen before (an anti-join
-against earlier batches) are appended to a ``seen`` table under the batch
-id, and the running totals, the counts of new ids added, are written under
-the batch id too. A retried batch rewrites its own folders and reads only
-earlier batches, so nothing is counted twice.
+Exact distinct counts cannot be streaming aggregates, so the running KPIs drop
+repeated ids with a keyed state store, which looks up only the ids of the
+micro-batch, and add what is left to the totals of the batch before. Totals are
+written under the batch id and the state has a version per batch, so a retried
+batch finds the same new ids and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -98,7 +97,6 @@ def write_zero_issues(spark: SparkSession, path: str) -> None:
 @dataclass
 class KpiPaths:
     result: str
-    seen: str
     history: str
     checkpoint: str
 
@@ -107,44 +105,45 @@ _KPI_SCHEMA = ("batch_id long, total_orders long, total_revenue decimal(38,2), "
                "unique_customers long, unique_products long")
 
 
-def kpi_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: KpiPaths) -> None:
-    """Fold one micro-batch of orders into the running KPIs."""
-    ids = batch.select(F.inline(F.array(
+def kpi_figures(orders: DataFrame) -> DataFrame:
+    """``kind`` and ``total`` of a stream: one ``order`` row per order with its line total, and one row
+    per ``customer`` and ``product`` when its id first occurs."""
+    ids = orders.select(F.inline(F.array(
         F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
         F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("id")),
     ))).filter(F.col("id").isNotNull()).dropDuplicates(["kind", "id"])
-    if path_exists(spark, paths.seen):
-        before = spark.read.parquet(paths.seen).filter(F.col("batch_id") < batch_id).select("kind", "id")
-        ids = ids.join(before, ["kind", "id"], "left_anti")
-    ids.write.mode("overwrite").parquet(f"{paths.seen}/batch_id={batch_id}")
-    fresh = {r["kind"]: r["n"] for r in
-             spark.read.schema("kind string, id long").parquet(f"{paths.seen}/batch_id={batch_id}")
-             .groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    part = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(A.line_total()).alias("rev")).first()
+    totals = orders.select(F.lit("order").alias("kind"), A.line_total().alias("total"))
+    return totals.unionByName(ids.select("kind"), allowMissingColumns=True)
+
+
+def kpi_batch(spark: SparkSession, figures: DataFrame, batch_id: int, paths: KpiPaths) -> None:
+    """Add one micro-batch of ``kpi_figures`` to the running KPIs."""
+    counted = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("order", "customer", "product")]
+    part = figures.agg(*counted, F.sum("total").alias("revenue")).collect()[0]  # the only action: each one would update the state
     prev = None
     if path_exists(spark, paths.history):
         prev = (spark.read.parquet(paths.history).filter(F.col("batch_id") < batch_id)
                 .orderBy(F.col("batch_id").desc()).limit(1).first())
-    total_orders = (prev["total_orders"] if prev else 0) + part["n"]
-    revenues = [r for r in ((prev["total_revenue"] if prev else None), part["rev"]) if r is not None]
-    row = (batch_id, total_orders, sum(revenues) if revenues else None,
-           (prev["unique_customers"] if prev else 0) + fresh.get("customer", 0),
-           (prev["unique_products"] if prev else 0) + fresh.get("product", 0))
+    revenues = [r for r in ((prev["total_revenue"] if prev else None), part["revenue"]) if r is not None]
+    row = (batch_id, (prev["total_orders"] if prev else 0) + part["order"], sum(revenues) if revenues else None,
+           (prev["unique_customers"] if prev else 0) + part["customer"],
+           (prev["unique_products"] if prev else 0) + part["product"])
     current = spark.createDataFrame([row], _KPI_SCHEMA)
     current.write.mode("overwrite").parquet(f"{paths.history}/batch_id={batch_id}")
     current.drop("batch_id").write.mode("overwrite").parquet(paths.result)
 
 
 def start_running_kpis(spark: SparkSession, orders: DataFrame, paths: KpiPaths,
-                       trigger: Trigger = AVAILABLE_NOW, name: str = "streaming_kpis") -> StreamingQuery:
+                       trigger: Trigger = AVAILABLE_NOW, name: str = "streaming_kpis",
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the headline figures of ``orders`` at ``paths.result``; ``state_partitions`` sizes the ids' state of a new checkpoint."""
     def process(batch: DataFrame, batch_id: int) -> None:
         kpi_batch(spark, batch, batch_id, paths)
 
-    writer = (orders.select("customer_id", "product_id", "quantity", "unit_price")
-              .writeStream.foreachBatch(process)
+    writer = (kpi_figures(orders).writeStream.outputMode("append").foreachBatch(process)
               .option("checkpointLocation", paths.checkpoint).queryName(unique_name(name)))
-    return trigger.apply(writer).start()
+    with sized_state(spark, state_partitions):
+        return trigger.apply(writer).start()
 
 
 def write_empty_kpis(spark: SparkSession, path: str) -> None:

@@ -55,8 +55,7 @@ def test_daily_orders_survive_a_restart_without_double_counting(spark, scratch):
 
 def test_running_kpis_count_ids_once_across_batches(spark, scratch):
     src = f"{scratch}/in"
-    paths = G.KpiPaths(result=f"{scratch}/kpis", seen=f"{scratch}/seen", history=f"{scratch}/hist",
-                       checkpoint=f"{scratch}/ck")
+    paths = G.KpiPaths(result=f"{scratch}/kpis", history=f"{scratch}/hist", checkpoint=f"{scratch}/ck")
     G.write_empty_kpis(spark, paths.result)
     assert spark.read.parquet(paths.result).first()["total_revenue"] is None
     add_file(spark, src, typed_rows(0, 12), TYPED_ORDERS, "a")
@@ -208,8 +207,7 @@ def test_processing_time_run_stops_after_idle_window(spark, scratch):
 
 def test_running_kpis_with_a_batch_of_only_known_ids(spark, scratch):
     src = f"{scratch}/in"
-    paths = G.KpiPaths(result=f"{scratch}/kpis", seen=f"{scratch}/seen", history=f"{scratch}/hist",
-                       checkpoint=f"{scratch}/ck")
+    paths = G.KpiPaths(result=f"{scratch}/kpis", history=f"{scratch}/hist", checkpoint=f"{scratch}/ck")
     add_file(spark, src, typed_rows(0, 9), TYPED_ORDERS, "a")
     stream = lambda: spark.readStream.schema(TYPED_ORDERS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     runner.run(G.start_running_kpis(spark, stream(), paths))
@@ -219,6 +217,22 @@ def test_running_kpis_with_a_batch_of_only_known_ids(spark, scratch):
     assert tuple(spark.read.parquet(paths.result).first()) == tuple(expected)
 
 
+def test_a_repeated_batch_counts_ids_and_orders_once(spark, scratch):
+    """A batch that wrote its figures but was not committed runs again after a restart."""
+    src = f"{scratch}/in"
+    paths = G.KpiPaths(result=f"{scratch}/kpis", history=f"{scratch}/hist", checkpoint=f"{scratch}/ck")
+    stream = lambda: spark.readStream.schema(TYPED_ORDERS).parquet(f"{src}/*")
+    for name, first in (("a", 0), ("b", 5)):
+        add_file(spark, src, typed_rows(first, 9), TYPED_ORDERS, name)
+        runner.run(G.start_running_kpis(spark, stream(), paths))
+    before = tuple(spark.read.parquet(paths.result).first())
+    for name in ("1", ".1.crc"):
+        os.remove(f"{paths.checkpoint}/commits/{name}")
+    runner.run(G.start_running_kpis(spark, stream(), paths))
+    expected = A.kpis(spark.read.schema(TYPED_ORDERS).parquet(f"{src}/*")).first()
+    assert tuple(spark.read.parquet(paths.result).first()) == before == tuple(expected)
+
+
 def test_state_partitions_size_a_new_query_only(spark, scratch):
     src = f"{scratch}/in"
     add_file(spark, src, typed_rows(0, 20), TYPED_ORDERS, "a")
