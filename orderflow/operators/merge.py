@@ -53,11 +53,12 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str | Column]) -> Da
 def new_keys_only(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Source rows whose ``key`` does not occur in ``target``.
 
-    Every target key is tested (a repeated id may carry another date, so no
-    time range can be skipped). The anti-join shuffles both sides on the key
-    unless adaptive execution finds the target keys small enough to broadcast.
+    The target is first cut to the keys that the source has. A small source is
+    broadcast for that, so the target, however large, is read but not shuffled;
+    for a large one Spark may add a Bloom filter to the target's scan.
     """
-    return source.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    held = target.select(key).filter(F.col(key).isNotNull()).join(source.select(key), key, "left_semi")
+    return source.join(held, key, "left_anti")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str,

@@ -124,6 +124,12 @@ def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
     return sorted(r[BUCKET] for r in rows)
 
 
+def key_ranges(keys: DataFrame, key: str, buckets: int) -> dict[int, tuple]:
+    """The smallest and largest of ``keys`` in each bucket that holds any."""
+    rows = keys.groupBy(bucket_of(key, buckets).alias(BUCKET)).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    return {r[BUCKET]: (r["low"], r["high"]) for r in rows}
+
+
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: list[int]) -> DataFrame:
     """Rows of the listed buckets; the bucket list becomes a partition filter,
     so the other buckets' files are not even listed for reading."""

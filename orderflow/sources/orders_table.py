@@ -49,6 +49,8 @@ def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[
     """Append, for each order id the table does not hold, its earliest
     accepted row under ``order``.
 
+    Only target ids between the smallest and the largest new one are read: where
+    ids rise with time, Parquet's statistics rule out most of the older files.
     The target's files are listed when the plan is built, so the rows this
     write appends are not part of the anti-join that chose them.
     """
@@ -57,10 +59,11 @@ def insert_new_orders(spark: SparkSession, accepted: DataFrame, order: Sequence[
     buckets = L.bucket_count(spark, path)
     first = earliest_per_key(_fields(accepted, order), KEY, list(order)).cache()
     try:
-        only = L.touched_buckets(first, KEY, buckets)
-        if not only:
+        ranges = L.key_ranges(first, KEY, buckets)
+        if not ranges:
             return
-        existing = L.read_buckets(spark, path, TYPED_ORDERS, only)
+        low, high = min(r[0] for r in ranges.values()), max(r[1] for r in ranges.values())
+        existing = L.read_buckets(spark, path, TYPED_ORDERS, sorted(ranges)).where(F.col(KEY).between(low, high))
         fresh = new_keys_only(first, existing, KEY).select(
             *E.TYPED_FIELDS, ingested_at.cast("timestamp_ntz").alias("ingested_at"))
         L.write_table(fresh, path, "append", KEY)

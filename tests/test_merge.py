@@ -28,6 +28,12 @@ def test_earliest_puts_null_order_values_last(spark):
     assert earliest_per_key(df, "k", ["t"]).first()["v"] == "five"
 
 
+def test_a_large_target_is_not_shuffled_for_a_few_new_keys(spark):
+    found = new_keys_only(spark.range(9_999_998, 10_000_003), spark.range(10_000_000), "id")
+    assert sorted(r["id"] for r in found.collect()) == [10_000_000, 10_000_001, 10_000_002]
+    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_keys_only(spark):
     src = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     tgt = spark.createDataFrame([(2,), (None,)], "k long")
