@@ -28,7 +28,7 @@ from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.storage import stored
+from orderflow.llm.storage import free_name, stored
 
 VIEWS = ("content", "page")
 
@@ -205,20 +205,24 @@ def _fit_target(sample: DataFrame, target: int, rounds: int, share: float) -> Ta
     """Co-trains the views on column ``label_<target>`` of ``sample``."""
     label = F.col(f"label_{target}")
     views: dict[str, View] = {}
+    learnt: dict[str, Lesson | None] = {}
     for _ in range(rounds):
-        seen, lessons = _scored(sample, views, target), {}
+        seen, lessons = sample, dict.fromkeys(VIEWS)
         if views:
-            scores = stored(seen.select(*[f"{v}_odds_{target}" for v in VIEWS], label.alias("label"), "aside"), "quality")
+            seen = stored(_scored(sample, views, target), "quality")
+            scores = seen.select(*[f"{v}_odds_{target}" for v in VIEWS], label.alias("label"), "aside")
             lessons = {v: lesson(scores, f"{v}_odds_{target}", share) for v in VIEWS}
-        fitted = {}
-        for view, other in (VIEWS, VIEWS[::-1]):
+            lessons = {v: taught if taught and any(taught.trust) else None for v, taught in lessons.items()}
+        stale = [(view, other) for view, other in (VIEWS, VIEWS[::-1]) if view not in views or lessons[other] != learnt[view]]
+        if not stale:
+            break  # the same rows would give the same models
+        for view, other in stale:
             rows = seen.where(label.isNotNull() & ~F.col("aside")).select(view, label.alias("label"), F.lit(1.0).alias("trust"))
-            if taught := lessons.get(other):
+            if taught := lessons[other]:
                 others = seen.where(label.isNull()).select(view, taught.label(F.col(f"{other}_odds_{target}")).alias("label"))
                 trust = F.when(F.col("label") == 1, taught.trust[1]).otherwise(taught.trust[0])
                 rows = rows.union(others.withColumn("trust", trust).where("label is not null and trust > 0"))
-            fitted[view] = _fit_view(rows, view)
-        views = fitted
+            views[view], learnt[view] = _fit_view(rows, view), lessons[other]
     aside = _scored(sample.where(label.isNotNull() & F.col("aside")), views, target)
     odds = VectorAssembler(inputCols=[f"{v}_odds_{target}" for v in VIEWS], outputCol="odds").transform(aside)
     odds = stored(odds.select("odds", label.alias("label")), "quality").coalesce(1)
@@ -245,14 +249,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str, terms: dict[str, Column]
     others = docs.select(key).join(labels.select(key), key, "left_anti").withColumns({n: F.lit(None).cast("double") for n in names})
     labelled = known.join(docs.select(key).distinct(), key).orderBy(F.xxhash64(key), key).limit(labelled_rows)
     chosen = labelled.union(others.where(F.pmod(F.xxhash64(key, F.lit(2)), F.lit(unlabelled_one_in)) == 0).distinct())
-    rows = docs.select(F.col(key), *[F.array_distinct(terms[v]).alias(v) for v in VIEWS])
-    rows = rows.join(stored(chosen, "quality"), key).withColumn("aside", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(4)) == 0)
-    sample = stored(rows.select(*VIEWS, *names, "aside"), "quality")
+    classes = free_name(docs, "classes")
+    rows = docs.join(stored(chosen, "quality").select(key, F.struct(*names).alias(classes)), key)  # before the search for terms
+    aside = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(4)) == 0
+    sample = stored(rows.select(*[F.array_distinct(terms[v]).alias(v) for v in VIEWS], f"{classes}.*", aside.alias("aside")), "quality")
     counts = sample.groupBy(*names, "aside").count().collect()
     model = QualityModel(terms, [])
     for i, name in enumerate(names):
-        classes = {(r[name], r["aside"]) for r in counts if r[name] is not None}
-        if len(classes) == 4:
+        if len({(r[name], r["aside"]) for r in counts if r[name] is not None}) == 4:
             model.targets.append(_fit_target(sample, i, rounds, share))
         else:
             good, all_ = (sum(r["count"] for r in counts if r[name] in wanted) for wanted in ((1,), (0, 1)))
