@@ -36,6 +36,27 @@ def test_sales_mart_replaces_only_days_with_new_orders(spark, sf0001, scratch):
     assert fresh.exceptAll(found).isEmpty() and found.exceptAll(fresh).isEmpty()
 
 
+def test_reconciling_replaces_only_days_whose_orders_or_customers_changed(spark, sf0001, scratch):
+    path = f"{scratch}/marts/daily_sales"
+    orders, products, customers = (read_table(spark, sf0001, name) for name in NAMES)
+    marts.refresh_sales_mart(spark, orders, products, customers, path)
+    assert marts.reconcile_sales_mart(spark, orders, products, customers, path) == 0
+    day = F.to_date("sold_at")
+    gone, fewer = (r[0] for r in orders.groupBy(day).count().where("count > 1").orderBy("count", day).limit(2).collect())
+    one = orders.where(day == F.lit(fewer)).agg(F.min("order_id")).first()[0]
+    left = orders.where((day != F.lit(gone)) & ((day != F.lit(fewer)) | (F.col("order_id") != one)))
+    someone = left.join(customers, "customer_id").agg(F.max("customer_id")).first()[0]
+    moved = customers.withColumn("channel", F.when(F.col("customer_id") == someone, "by post").otherwise(F.col("channel")))  # a made-up correction
+    days = {r[0] for r in left.where(F.col("customer_id") == someone).select(day).distinct().collect()} | {gone, fewer}
+    assert marts.reconcile_sales_mart(spark, left, products, moved, path) == len(days)
+    marts.refresh_sales_mart(spark, left, products, moved, f"{scratch}/fresh")
+    found, fresh = marts.read_sales_mart(spark, path), marts.read_sales_mart(spark, f"{scratch}/fresh")
+    assert fresh.exceptAll(found).isEmpty() and found.exceptAll(fresh).isEmpty()
+    assert marts.reconcile_sales_mart(spark, left, products, moved, path) == 0
+    assert marts.reconcile_sales_mart(spark, orders, products, customers, path) == len(days)
+    assert not [name for name in os.listdir(f"{scratch}/marts") if "changes" in name]
+
+
 def test_export_keeps_the_order_of_rows_in_any_time_zone(spark, sf0001, scratch):
     loading.orders_csv_round_trip(spark, sf0001, scratch)
     path = f"{scratch}/export/orders"
