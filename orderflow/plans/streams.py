@@ -158,8 +158,7 @@ def replay_orders(spark: SparkSession, data_dir: str, root: str | None = None,
     root = _root(spark, root, "replay_orders")
     paths = ReplayPaths(export=f"{root}/export/orders", topic=f"{root}/topic/order_events",
                         checkpoint=f"{root}/checkpoints/replay")
-    query = start_replay(spark, read_table(spark, data_dir, "seed_orders"), paths, rows_per_trigger)
-    runner.run(query)
+    runner.run_together(start_replay(spark, read_table(spark, data_dir, "seed_orders"), paths, rows_per_trigger))
     return read_topic_batch(spark, paths.topic).select("key", "value", "partition")
 
 
@@ -173,7 +172,7 @@ def replay_end_to_end(spark: SparkSession, data_dir: str, root: str | None = Non
     replay = start_replay(spark, read_table(spark, data_dir, "seed_orders").select(*SEED_ORDERS.fieldNames()),
                           ReplayPaths(export=f"{root}/export/orders", topic=topic,
                                       checkpoint=f"{root}/checkpoints/replay"), rows_per_trigger)
-    runner.run(replay)
+    runner.run_together(replay)
     run_ingest(spark, read_published_stream(spark, topic), root)
     paths = _promotion_paths(root, target=table_path(tables, "prod_orders"),
                              runs=table_path(tables, "task_history"))

@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from orderflow.functions.timefmt import ISO_MICROS_Z
 
 
+LANE = "lane"
 TIMES = {"timestampNTZFormat": ISO_MICROS_Z}
 
 
-def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None, order: list[str] | None = None) -> None:
+def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None, order: list[str] | None = None,
+               lanes: int | None = None) -> None:
     """Write ``df`` as headed CSV at ``path``, replacing what was there.
 
     ``rows_per_file`` caps the rows of each file, which bounds what a
@@ -27,6 +29,8 @@ def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None, order
 
     With ``order``, rows follow those columns, which are not written, from file to
     file in name order; each file is still written by a task of its own.
+
+    With ``lanes``, the files are dealt over at most so many folders, ``lane=0`` and so on.
     """
     if rows_per_file:
         total = df.count()
@@ -34,9 +38,13 @@ def csv_export(df: DataFrame, path: str, rows_per_file: int | None = None, order
     if order:
         df = df.orderBy(*order).drop(*order)
     cols = [F.round(F.col(f.name), 2).alias(f.name) if f.name == "unit_price" else F.col(f.name) for f in df.schema.fields]
+    if lanes:
+        cols.append(F.pmod(F.spark_partition_id(), F.lit(lanes)).alias(LANE))
     writer = df.select(*cols).write.mode("overwrite").options(header="true", **TIMES)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
+    if lanes:
+        writer = writer.partitionBy(LANE)
     writer.csv(path)
 
 

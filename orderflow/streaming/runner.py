@@ -109,6 +109,17 @@ def run(query: StreamingQuery, trigger: Trigger = AVAILABLE_NOW, timeout_seconds
         raise query.exception()
 
 
+def run_together(queries: list[StreamingQuery]) -> None:
+    """Block until all ``queries`` have ended; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            run(query)
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def progress_row(progress: dict) -> dict:
     """A finished micro-batch: its id, counts, rates and observed metrics."""
     observed = {}

@@ -13,11 +13,12 @@ from orderflow.operators import quality as Q
 from orderflow.plans import streams
 from orderflow.schemas import RAW_EVENTS, SEED_ORDERS, TOPIC_MESSAGES, TYPED_ORDERS
 from orderflow.sources.orders_table import create_orders_table, read_orders
-from orderflow.sources.topic import read_topic_files
+from orderflow.sources.topic import read_topic_batch, read_topic_files
 from orderflow.streaming import aggregates as G
 from orderflow.streaming import runner
 from orderflow.streaming.ingest import read_landed_events, read_landed_rejects
 from orderflow.streaming.promote import PromotionPaths, start_promotion
+from orderflow.streaming.replay import ReplayPaths, start_replay
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -270,3 +271,17 @@ def test_every_batch_is_recorded_beyond_what_spark_remembers(spark, scratch, sf0
     files = len([f for f in os.listdir(f"{scratch}/topic") if f.endswith(".parquet")])
     metrics = streams.ingest_metrics(spark, scratch).collect()
     assert len(metrics) == files > 3 and sum(r["processed"] for r in metrics) == 12
+
+
+def test_replay_publishes_side_by_side(spark, scratch):
+    orders = spark.createDataFrame([(i, 1000, 5, 1, Decimal("1.00"), T0) for i in range(60)], SEED_ORDERS)
+    paths = ReplayPaths(export=f"{scratch}/export", topic=f"{scratch}/topic", checkpoint=f"{scratch}/checkpoint")
+    queries = start_replay(spark, orders, paths, rows_per_trigger=10)
+    runner.run_together(queries)
+    topic = read_topic_batch(spark, paths.topic)
+    assert len(queries) > 1 and topic.count() == topic.select("offset").distinct().count() == topic.select("key").distinct().count() == 60
+
+
+def test_replay_of_no_orders_is_an_empty_topic(spark, scratch):
+    add_file(spark, scratch, [], SEED_ORDERS, "seed_orders.parquet")
+    assert streams.replay_orders(spark, scratch, root=f"{scratch}/run").count() == 0
