@@ -1,6 +1,7 @@
 """Sharding, chat formatting and the quality classifier."""
 
 import json
+import math
 import random
 
 import pytest
@@ -108,3 +109,30 @@ def test_a_few_abusive_words_in_a_good_text_are_enough(spark, scratch):
     good = {r["doc_id"]: r["good"] for r in jobs.document_quality(spark, scratch).collect()}
     toxic, clean = ([good[i] for i, q, t in labels[1400:] if q and t == bad] for bad in (1, 0))
     assert sum(toxic) < 0.05 * len(toxic) and sum(clean) > 0.95 * len(clean)
+
+
+def test_every_document_takes_part_in_training(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'calm', 'loud') as text", "'s' as source")  # made-up texts
+    labels = docs.where("doc_id < 16000").selectExpr("doc_id", "cast(text = 'calm' as int) as label")
+    read = {"labelled": 0, "others": 0}
+    fit = quality._fit_target
+
+    def counted(sample, *rest):
+        read.update(labelled=sample.where("label_0 is not null").count(), others=sample.where("label_0 is null").count())
+        return fit(sample, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_fit_target", counted)
+        quality.train(docs, labels, "doc_id", {"content": quality.content_terms("text"), "page": quality.page_terms(["source"], [])}, rounds=1)
+    assert read == {"labelled": 16_000, "others": 14_000}
+
+
+def test_threshold_equals_brute_force(spark):
+    draw = random.Random(2)
+    rows = [(round(draw.gauss(label, 1), 1), float(label)) for label in (draw.random() < 0.7 for _ in range(500))]
+    scores = spark.createDataFrame(rows, "log_odds double, label double").withColumn("score", 1 / (1 + F.exp(-F.col("log_odds"))))
+    parted = lambda cut: sum(o >= cut for o, good in rows if good) / sum(g for _, g in rows) + sum(o < cut for o, good in rows if not good) / sum(1 - g for _, g in rows)
+    best = max(parted(o) for o, _ in rows)
+    found = quality.best_threshold(scores)
+    assert parted(math.log(found / (1 - found))) == pytest.approx(best)
+    assert quality.best_threshold(scores.withColumn("score", F.lit(0.5))) == 0.0
