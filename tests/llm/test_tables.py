@@ -2,7 +2,9 @@
 
 import json
 import math
+import os
 import random
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +75,10 @@ def test_quality_on_rows_kept_out_of_training(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, label int")
     docs, labels = table.select("doc_id", "text", "source"), table.where("doc_id < 900").select("doc_id", "label")
     terms = {"content": quality.content_terms("text"), "page": quality.page_terms(["source"], ["doc_id"])}
-    scored = quality.train(docs, labels, "doc_id", terms).score(docs).collect()
+    model = quality.train(docs, labels, "doc_id", terms)
+    scored = model.score(docs).collect()
+    again = {r["doc_id"]: r["good"] for r in model.score_trained().collect()}
+    assert again == {r["doc_id"]: r["good"] for r in scored}
     unseen = [r for r in scored if 900 <= r["doc_id"] < 1200]
     assert sum(r["good"] == (r["doc_id"] % 4 != 0) for r in unseen) > 0.98 * len(unseen) and len(scored) == len(rows)
     alone = quality.train(docs, labels.where("label = 1"), "doc_id", terms).score(docs)
@@ -127,6 +132,22 @@ def test_every_document_takes_part_in_training(spark):
     assert read == {"labelled": 16_000, "others": 14_000}
 
 
+def test_terms_take_less_room_than_texts(spark):
+    words = "transform(sequence(1, 300), i -> substr(sha2(concat(id, ' ', i), 256), 1, 20))"
+    docs = spark.range(2000).selectExpr("id as doc_id", f"translate(array_join({words}, ' '), '0123456789', 'ghijklmnop') as text", "'s' as source")  # made-up texts
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as label")
+    sizes = []
+
+    def measured(sample, *rest):
+        sizes.append(sum(os.path.getsize(unquote(urlparse(file).path)) for file in sample.inputFiles()))
+        return quality.Target({}, base=1.0)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_fit_target", measured)
+        quality.train(docs, labels, "doc_id", {"content": quality.content_terms("text"), "page": quality.page_terms(["source"], [])})
+    assert 0 < sizes[0] < 5 * 2000 * 300
+
+
 def test_threshold_equals_brute_force(spark):
     draw = random.Random(2)
     rows = [(round(draw.gauss(label, 1), 1), float(label)) for label in (draw.random() < 0.7 for _ in range(500))]
