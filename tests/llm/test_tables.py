@@ -1,15 +1,17 @@
 """Sharding, chat formatting and the quality classifier."""
 
+import glob
 import json
 import math
 import os
 import random
+from itertools import count
 from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import chat, jobs, quality, sharding
+from orderflow.llm import chat, jobs, quality, sharding, storage
 
 
 def test_shards_are_even_and_numbered_without_gaps(spark):
@@ -157,3 +159,16 @@ def test_threshold_equals_brute_force(spark):
     found = quality.best_threshold(scores)
     assert parted(math.log(found / (1 - found))) == pytest.approx(best)
     assert quality.best_threshold(scores.withColumn("score", F.lit(0.5))) == 0.0
+
+
+def test_training_keeps_no_rows_of_its_regressions_on_disk(spark, scratch):
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'calm', 'loud') as text", "'s' as source")  # made-up texts
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "cast(text = 'calm' as int) as label")
+    terms = {"content": quality.content_terms("text"), "page": quality.page_terms(["source"], [])}
+    runs = count()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "new_run_dir", lambda spark, job: f"{scratch}/{next(runs)}")
+        model = quality.train(docs, labels, "doc_id", terms, rounds=1)
+    tables = [spark.read.parquet(table).columns for table in glob.glob(f"{scratch}/*/table")]
+    assert tables and not [columns for columns in tables if "weighted" in columns]
+    assert model.score_trained().where("good").count() == 200
