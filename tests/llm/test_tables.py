@@ -8,6 +8,7 @@ import random
 from itertools import count
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,3 +173,15 @@ def test_training_keeps_no_rows_of_its_regressions_on_disk(spark, scratch):
     tables = [spark.read.parquet(table).columns for table in glob.glob(f"{scratch}/*/table")]
     assert tables and not [columns for columns in tables if "weighted" in columns]
     assert model.score_trained().where("good").count() == 200
+
+
+def test_terms_are_looked_up_for_a_few_rows_at_a_time():
+    sizes = []
+
+    def counted(rows):
+        sizes.append(len(rows))
+        return rows
+
+    rows = pa.array([[i] * (i % 3) for i in range(2 * quality.ROWS_AT_ONCE + 1)])
+    assert quality._few_at_once(counted)(rows).equals(rows) and sizes == [quality.ROWS_AT_ONCE] * 2 + [1]
+    assert quality._few_at_once(counted)(rows[:0]).equals(rows[:0])
